@@ -10,3 +10,11 @@ The package is organised by role:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions and writer objects of this package that run inside Python tasks are shipped by
+# value, so executors need no installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -20,7 +20,7 @@ from kestrel.functions.cleaning import is_blank
 CELL_COLUMNS = ["rowkey", "family", "qualifier", "value", "version"]
 
 # declared value type of each known qualifier
-DEFAULT_TYPES = {"count": "int", "installs": "int32", "country": "text", "last_pkg": "text", "pkgname": "text"}
+DEFAULT_TYPES = {"count": "int", "installs": "int32", "country": "text", "last_pkg": "text"}
 
 
 def current_cells(cells: DataFrame) -> DataFrame:

@@ -60,6 +60,15 @@ SELECT substr(rowkey, 3) AS device,
 FROM cur GROUP BY rowkey
 """.format(dec=_INT_SQL.format(v="value"))
 
+# DuckDB: every write decoded by its qualifier's declared type.
+CELL_DECODE_TYPED_SQL = """
+SELECT rowkey, family, qualifier, version, CAST(octet_length(value) AS INTEGER) AS width,
+       CASE WHEN qualifier = 'count' THEN {dec}
+            WHEN qualifier = 'installs' AND octet_length(value) = 4 THEN {dec} END AS int_value,
+       CASE WHEN qualifier IN ('country', 'last_pkg') THEN try(decode(value)) END AS text_value
+FROM cell_log
+""".format(dec=_INT_SQL.format(v="value"))
+
 # DuckDB: package row counts as 8-byte cells under 'pkg_' row keys.
 PACKAGE_COUNT_CELLS_SQL = """
 SELECT 'pkg_' || pkgname AS rowkey, 'cf1' AS family, 'count' AS qualifier,

@@ -29,6 +29,9 @@ def _null_like_sql(expr: str) -> str:
             f"OR lower({expr}) = 'null' THEN NULL ELSE {expr} END")
 
 
+# DuckDB: the six declared columns by position.
+POSITIONAL_READ_SQL = "SELECT aid, pkgname, uptime, type, country, gpcategory FROM install_status"
+
 # DuckDB: install rows per device id with the sum of the type column.
 INSTALL_SUM_BY_DEVICE_SQL = """
 SELECT id, CAST(sum(number) AS BIGINT) AS total

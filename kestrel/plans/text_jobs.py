@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import java_split
 from kestrel.operators.numbers import number_tokens, seeded_fold, token_totals, two_level_aggregate
-from kestrel.operators.ranking import top_n_per_group, with_positions
-from kestrel.operators.sinks import write_ordered_text
+from kestrel.operators.ranking import top_k, top_n_per_group, with_positions
+from kestrel.operators.sinks import write_n_files, write_ordered_text
 from kestrel.operators.wordcount import lines_containing, word_counts
 from kestrel.session import job_folder
 from kestrel.sources.tables import read_table
@@ -68,6 +68,15 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY "group" ORDER BY cnt DESC,
 SELECT "group", rank, item, cnt FROM r WHERE rank <= 3
 """
 
+# DuckDB: the first 20 lines in file-name and line order.
+FIRST_TEXT_LINES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY file_name, line_no) AS INTEGER) AS pos, file_name, line_no, line
+FROM (SELECT * FROM text_lines ORDER BY file_name, line_no LIMIT 20)
+"""
+
+# DuckDB: the download logs unchanged.
+LOG_LINES_COMPACT_SQL = "SELECT file_name, line FROM log_lines"
+
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each non-empty space-separated token across all text lines."""
@@ -147,3 +156,17 @@ def log_top3_items_per_node(spark: SparkSession, data_dir: str, n: int = 3,
              .groupBy("group", "item").agg(F.count(F.lit(1)).alias("cnt")))
     top = top_n_per_group(pairs, ["group"], [F.col("cnt").desc(), F.col("item").asc()], n)
     return top.select("group", "rank", "item", "cnt")
+
+
+def first_text_lines(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` lines of the text files in file-name and line order, numbered."""
+    lines = read_table(spark, data_dir, "text_lines").select("file_name", "line_no", "line")
+    return top_k(lines, [F.col("file_name").asc(), F.col("line_no").asc()], n)
+
+
+def log_lines_compact(spark: SparkSession, data_dir: str, files: int = 8, out: str | None = None) -> DataFrame:
+    """The download logs rewritten into exactly ``files`` Parquet files, rows unchanged."""
+    logs = read_table(spark, data_dir, "log_lines").select("file_name", "line")
+    path = out or job_folder(spark, "log_lines_compact")
+    write_n_files(logs, path, files)
+    return spark.read.parquet(path)

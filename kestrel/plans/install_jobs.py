@@ -110,6 +110,15 @@ WHERE pkgname IS NOT NULL GROUP BY pkgname
 """
 
 
+# DuckDB: installs, updates, uninstalls and other reports per report day and package.
+PACKAGE_DAILY_TYPE_COUNTS_SQL = """
+SELECT dt, pkgname, count(*) FILTER (WHERE type = 0) AS installs, count(*) FILTER (WHERE type = 1) AS updates,
+       count(*) FILTER (WHERE type = 2) AS uninstalls,
+       count(*) FILTER (WHERE type IS NULL OR type NOT IN (0, 1, 2)) AS other_reports
+FROM install_status GROUP BY dt, pkgname
+"""
+
+
 def _install(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "install_status")
 
@@ -200,12 +209,29 @@ def install_daily_load_stats(spark: SparkSession, data_dir: str,
     return daily_load_counters(rows, "dt", "uptime")
 
 
-def approx_distinct_devices_per_package(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct devices per package (HyperLogLog++, relative error ``rsd``)."""
+def approx_distinct_devices_per_package(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct devices per package from a HyperLogLog sketch per package.
+
+    The sketch stays a short exact list while a package has few devices and grows to at most
+    2^lg_k registers (about 0.8% relative error at the default), so millions of small packages
+    cost little memory and a hot package costs a fixed amount. Sketches merge across tasks.
+    """
     rows = _install(spark, data_dir).where(F.col("pkgname").isNotNull())
-    return rows.groupBy("pkgname").agg(F.approx_count_distinct("aid", rsd).cast("bigint").alias("devices_est"))
+    sketches = rows.groupBy("pkgname").agg(F.hll_sketch_agg("aid", lg_k).alias("s"))
+    return sketches.select("pkgname", F.hll_sketch_estimate("s").cast("bigint").alias("devices_est"))
 
 
 def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in each input partition of install_status and the partition count."""
     return partition_sizes(_install(spark, data_dir))
+
+
+def package_daily_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report day and package (as written, null a group): installs, updates, uninstalls and
+    reports of any other or missing type, in one partial-then-final aggregation."""
+    rows = _install(spark, data_dir)
+    t = F.col("type")
+    return rows.groupBy("dt", "pkgname").agg(
+        F.count_if(t == 0).alias("installs"), F.count_if(t == 1).alias("updates"),
+        F.count_if(t == 2).alias("uninstalls"),
+        F.count_if(t.isNull() | ~t.isin(0, 1, 2)).alias("other_reports"))

@@ -54,6 +54,13 @@ FROM site_registry s JOIN site_traffic t ON s.md5 = t.md5
 SITE_REGISTRY_SNAPSHOT_SQL = "SELECT site_id, md5, host, url, created_at FROM site_registry"
 
 
+# DuckDB: sites per lower-cased host, with how many are registered more than once by url.
+SITE_HOST_COUNTS_SQL = """
+SELECT lower(host) AS host, count(*) AS sites, count(DISTINCT url) AS distinct_urls
+FROM site_registry GROUP BY lower(host)
+"""
+
+
 def url_md5_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """MD5 of each site url, its unpadded form, and whether the stored md5 matches it."""
     sites = read_table(spark, data_dir, "site_registry")
@@ -119,6 +126,12 @@ def site_registry_snapshot(spark: SparkSession, data_dir: str, out: str | None =
     return copy
 
 
-def site_hosts(sites: DataFrame) -> DataFrame:
-    """Distinct hosts of a site table with their number of sites."""
-    return sites.groupBy("host").agg(F.count(F.lit(1)).alias("sites"))
+def site_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites per host (lower-cased, null a group) and their distinct urls as stored.
+
+    The distinct count runs as two aggregations (by host and url, then by host), so the host
+    holding a large share of sites is combined inside each task rather than gathered whole.
+    """
+    sites = read_table(spark, data_dir, "site_registry").select(F.lower("host").alias("host"), "url")
+    per_url = sites.groupBy("host", "url").agg(F.count(F.lit(1)).alias("n"))
+    return per_url.groupBy("host").agg(F.sum("n").alias("sites"), F.count("url").alias("distinct_urls"))

@@ -105,6 +105,19 @@ def dedupe_versions(cells: DataFrame) -> DataFrame:
             .select(*CELL_COLUMNS))
 
 
+def sorted_unique_cells(cells: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Cells deduplicated per ``(rowkey, family, qualifier, version)`` (greatest value kept) and
+    laid out in store file order.
+
+    The de-duplication combines repeats inside each task before its shuffle; the range shuffle
+    that follows spreads a hot row key over partitions by its versions, and sorting inside each
+    partition puts every file in key order.
+    """
+    n = partitions or int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    unique = dedupe_versions(cells.select(*CELL_COLUMNS))
+    return unique.repartitionByRange(n, *export_order()).sortWithinPartitions(*export_order())
+
+
 def export_order() -> list[F.Column]:
     """Store file order: row key bytes, family, qualifier, newest version first."""
     return [F.col("rowkey").asc(), F.col("family").asc(), F.col("qualifier").asc(), F.col("version").desc()]
@@ -114,14 +127,13 @@ def write_load(cells: DataFrame, store: str, load_id: str, sort: bool = False,
                writers: int | None = None) -> str:
     """Write cells as one load of the store, replacing an earlier load with the same id.
 
-    ``sort=True`` writes key-sorted files (range-partitioned, sorted within each file, so file
-    names follow key order). ``writers`` bounds the number of files written in parallel.
+    ``sort=True`` de-duplicates and writes key-sorted files (range-partitioned, sorted within each
+    file, so file names follow key order). ``writers`` bounds the number of files written in parallel.
     """
     path = f"{store.rstrip('/')}/load={load_id}"
     out = cells.select(*CELL_COLUMNS)
     if sort:
-        n = writers or int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartitionByRange(n, *export_order()).sortWithinPartitions(*export_order())
+        out = sorted_unique_cells(out, writers)
     elif writers:
         out = out.repartition(writers)
     out.write.mode("overwrite").parquet(path)

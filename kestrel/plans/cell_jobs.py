@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.cells import decode_int, decode_int32, decode_utf8, encode_int64, encode_utf8
 from kestrel.operators.batched_writer import ParquetFolderWriter, deliver_in_batches
-from kestrel.operators.cells import (current_cells, decode_typed, dedupe_versions, device_rows, key_range,
+from kestrel.operators.cells import (current_cells, decode_typed, device_rows, key_range,
                                      read_store, row_values, rows_to_cells, write_load)
 from kestrel.operators.ranking import with_positions
 from kestrel.session import job_folder
@@ -132,12 +132,14 @@ def package_count_cells(spark: SparkSession, data_dir: str, prefix: str = "pkg_"
 
 
 def install_cells(rows: DataFrame) -> DataFrame:
-    """Device cells of install rows: ``u_<aid>`` with ``cf1:pkgname`` and ``cf1:country`` at ``uptime``."""
+    """Device cells of install rows: ``u_<aid>`` with ``cf1:pkgname`` and ``cf1:country`` at ``uptime``.
+
+    Repeated writes of a cell version are kept here; loading with ``sort=True`` removes them.
+    """
     dev = device_rows(rows)
-    cells = rows_to_cells(dev, F.concat(F.lit("u_"), F.col("aid")), "cf1",
-                          {"pkgname": encode_utf8("pkgname"), "country": encode_utf8("country")},
-                          F.col("uptime"))
-    return dedupe_versions(cells)
+    return rows_to_cells(dev, F.concat(F.lit("u_"), F.col("aid")), "cf1",
+                         {"pkgname": encode_utf8("pkgname"), "country": encode_utf8("country")},
+                         F.col("uptime"))
 
 
 def install_bulk_export(spark: SparkSession, data_dir: str, store: str | None = None,

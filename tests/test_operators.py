@@ -157,3 +157,30 @@ def test_row_hooks_equal_native(spark):
     keep = {1, 2, 3}
     got = custom.map_column(custom.filter_rows(df, lambda t: t.isin(keep), ["t"]), lambda s: s.str.len() * 10, ["p"], "x", "bigint")
     assert sorted((r.t, r.x) for r in got.collect()) == [(1, 20), (2, 20), (3, 20)]
+
+
+def read_parts_in_name_order(folder: str, fmt: str):
+    files = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    if fmt == "text":
+        return [line for f in files for line in open(os.path.join(folder, f), encoding="utf-8", newline="\n").read().split("\n")[:-1]]
+    return [row for f in files for row in pq.read_table(os.path.join(folder, f)).to_pylist()]
+
+
+def test_sorted_word_files_are_ordered_across_parts(spark, small_dir, tmp_path):
+    from kestrel.plans import text_jobs
+    out = str(tmp_path / "words")
+    ranked = text_jobs.sorted_word_count_files(spark, small_dir, out=out)
+    want = [f"{r.word}\t{r.cnt}" for r in sorted(ranked.collect(), key=lambda r: r.pos)]
+    assert read_parts_in_name_order(out, "text") == want
+    text_jobs.sorted_word_count_files(spark, small_dir, out=out)
+    assert read_parts_in_name_order(out, "text") == want
+
+
+def test_bulk_export_files_are_key_sorted(spark, odd_dir, tmp_path):
+    from kestrel.plans import cell_jobs
+    store = str(tmp_path / "store")
+    cells = cell_jobs.install_bulk_export(spark, odd_dir, store=store)
+    rows = read_parts_in_name_order(f"{store}/load=bulk", "parquet")
+    keys = [(r["rowkey"].encode(), r["family"], r["qualifier"], -r["version"]) for r in rows]
+    assert keys == sorted(keys)
+    assert len(keys) == len(set(keys)) == cells.count()

@@ -67,3 +67,16 @@ def top_n_per_group(df: DataFrame, group: list[str], order: list[Column], n: int
     w = Window.partitionBy(*group).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
             .where(F.col(rank_col) <= n))
+
+
+def top_n_lists(df: DataFrame, group: list[str], order: list[Column], n: int, values: list[str],
+                list_col: str = "top") -> DataFrame:
+    """One row per group with its first ``n`` rows in ``order`` as a list of ``values`` structs.
+
+    Only the n survivors of each group are collected, so a group's list is bounded by ``n`` no
+    matter how many rows the group holds.
+    """
+    ranked = top_n_per_group(df, group, order, n, "_rank")
+    items = F.sort_array(F.collect_list(F.struct(F.col("_rank"), *[F.col(v) for v in values])))
+    return ranked.groupBy(*group).agg(items.alias("_items")).select(
+        *group, F.transform("_items", lambda s: s.dropFields("_rank")).alias(list_col))

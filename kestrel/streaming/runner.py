@@ -20,6 +20,11 @@ def run_until_caught_up(writer: DataStreamWriter) -> None:
         raise query.exception()
 
 
+def start_every(writer: DataStreamWriter, seconds: int):
+    """Start a stream that runs a micro-batch every ``seconds`` of processing time; returns the query."""
+    return writer.trigger(processingTime=f"{int(seconds)} seconds").start()
+
+
 def batch_partition_writer(out: str, fn: Callable[[DataFrame, int], DataFrame | None],
                            partition_by: tuple[str, ...] = (), fmt: str = "parquet",
                            skip_empty: bool = False) -> Callable[[DataFrame, int], None]:

@@ -49,3 +49,10 @@ def recent_files(lines: DataFrame, start, max_age_days: int, suffix: str | None
     if suffix:
         cond = cond & F.col("file_name").endswith(suffix)
     return lines.where(cond)
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines from a TCP socket as a stream with one ``line`` column (for tests and demos only:
+    the socket source keeps no offsets, so it cannot recover after a failure)."""
+    raw = spark.readStream.format("socket").option("host", host).option("port", port).load()
+    return raw.select(F.col("value").alias("line"))

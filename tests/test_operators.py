@@ -3,8 +3,10 @@ positional reads, batched delivery and caller functions."""
 
 from __future__ import annotations
 
+import dataclasses
 import os
 import random
+import typing
 
 import pyarrow.parquet as pq
 import pytest
@@ -184,3 +186,44 @@ def test_bulk_export_files_are_key_sorted(spark, odd_dir, tmp_path):
     keys = [(r["rowkey"].encode(), r["family"], r["qualifier"], -r["version"]) for r in rows]
     assert keys == sorted(keys)
     assert len(keys) == len(set(keys)) == cells.count()
+
+
+def test_top_n_lists_are_bounded_and_ordered(spark):
+    from kestrel.operators.ranking import top_n_lists
+    rows = [("n1", f"p{i}", c) for i, c in enumerate([5, 9, 9, 1, 7])] + [("n2", "q", 3)]
+    df = spark.createDataFrame(rows, "node string, item string, cnt bigint")
+    got = {r.node: [(x.item, x.cnt) for x in r.top]
+           for r in top_n_lists(df, ["node"], [F.col("cnt").desc(), F.col("item").asc()], 3, ["item", "cnt"]).collect()}
+    assert got == {"n1": [("p1", 9), ("p2", 9), ("p4", 7)], "n2": [("q", 3)]}
+
+
+@dataclasses.dataclass
+class Supplier:
+    key: int
+    name: typing.Optional[str]
+    size: typing.Annotated[int, "int32"]
+
+
+def test_record_schema_from_dataclass(spark):
+    from kestrel.sources.records import as_records, schema_of
+
+    assert schema_of(Supplier).simpleString() == "struct<key:bigint,name:string,size:int>"
+    df = spark.createDataFrame([(3, "s", "x", 7)], "size int, name string, extra string, key int")
+    assert tuple(as_records(df, Supplier).first()) == (3, "s", 7)
+
+
+def test_read_lines_keeps_carriage_returns(spark, tmp_path):
+    from kestrel.sources.text import read_lines
+    (tmp_path / "a.txt").write_bytes(b"x y\r\nz\n")
+    (tmp_path / "b.csv").write_bytes(b"skip\n")
+    got = read_lines(spark, str(tmp_path), "*.txt").collect()
+    assert sorted(r.line for r in got) == ["x y\r", "z"]
+
+
+def test_typed_payloads_round_trip(spark):
+    from kestrel.sources.topics import typed_messages, typed_payloads
+    df = spark.createDataFrame([(1, "one"), (2, None)], "value int, name string")
+    msgs = typed_payloads(df).select("*", F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"))
+    decoded, bad = typed_messages(msgs)
+    assert sorted((r.value, r.name) for r in decoded.collect()) == [(1, "one"), (2, None)]
+    assert bad.count() == 0

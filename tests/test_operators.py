@@ -209,7 +209,7 @@ def test_record_schema_from_dataclass(spark):
 
     assert schema_of(Supplier).simpleString() == "struct<key:bigint,name:string,size:int>"
     df = spark.createDataFrame([(3, "s", "x", 7)], "size int, name string, extra string, key int")
-    assert tuple(as_records(df, Supplier).first()) == (3, "s", 7)
+    assert tuple(as_records(df, Supplier).first()) == (7, "s", 3)
 
 
 def test_read_lines_keeps_carriage_returns(spark, tmp_path):

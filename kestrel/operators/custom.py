@@ -32,7 +32,24 @@ def filter_rows(df: DataFrame, predicate: Callable[..., pd.Series], inputs: list
     return df.where(F.coalesce(udf(*[F.col(c) for c in inputs]), F.lit(False)))
 
 
-def generate_rows(df: DataFrame, generator_cls, args: list[str], keep: list[str]) -> DataFrame:
+def generate_rows(df: DataFrame, fn: Callable[..., list], args: list[str], keep: list[str],
+                  schema: str) -> DataFrame:
+    """Turn each row into any number of rows with the caller's per-row function.
+
+    ``fn(*values)`` returns a list of tuples matching ``schema`` (a struct DDL such as
+    ``"i int, token string"``). Rows reach Python in Arrow batches, and the returned lists are
+    exploded by Spark, so only the caller's function itself runs per row.
+    """
+    element = "array<struct<" + ",".join(":".join(part.strip().split(None, 1)) for part in schema.split(",")) + ">>"
+
+    def apply(*columns: pd.Series) -> pd.Series:
+        return pd.Series([fn(*vals) or [] for vals in zip(*columns)])
+
+    udf = pandas_udf(apply, element)
+    return df.select(*keep, F.inline(udf(*[F.col(c) for c in args])))
+
+
+def generate_rows_udtf(df: DataFrame, generator_cls, args: list[str], keep: list[str]) -> DataFrame:
     """Turn each row into any number of rows with a Python UDTF class, joined laterally.
 
     ``generator_cls`` is a UDTF (a class with ``eval`` yielding tuples, decorated with
@@ -57,42 +74,47 @@ def map_partitions(df: DataFrame, setup: Callable[[], object],
     return df.mapInPandas(run, schema)
 
 
-def aggregate_with(df: DataFrame, key: str, value: str, partial: Callable[[pd.Series], object],
-                   merge: Callable[[pd.Series], object], result_type: str = "bigint",
-                   output: str = "result") -> DataFrame:
+def aggregate_with(df: DataFrame, key: str, value: str, partial: Callable, merge: Callable,
+                   result_type: str = "bigint", output: str = "result", grouped: bool = False) -> DataFrame:
     """Aggregate ``value`` per ``key`` with the caller's partial and merge functions.
 
     Like Spark's own partial aggregation: every Arrow batch is reduced to one partial per key
-    (``partial``, in a vectorised pandas ``groupby``) before anything is shuffled, so a hot key
-    contributes one small row per batch instead of all its rows. Partials are then hash-shuffled
-    by key and combined with ``merge``. ``merge`` of partials must equal ``partial`` of all values.
+    (``partial``, in a pandas ``groupby``) before anything is shuffled, so a hot key contributes
+    one small row per batch instead of all its rows. Partials are then hash-shuffled by key and
+    combined with ``merge``. ``merge`` of partials must equal ``partial`` of all values.
+
+    By default the functions take one key's values (``pd.Series -> scalar``). With
+    ``grouped=True`` they take a pandas ``SeriesGroupBy`` and return one value per key (for
+    example ``lambda g: g.sum()``), which runs vectorised over all keys of a batch at once.
     """
     key_type = df.schema[key].dataType.simpleString()
     part_schema = f"`{key}` {key_type}, _part {result_type}"
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield _reduce_by_key(batch, key, value, partial, "_part")
+            yield _reduce_by_key(batch, key, value, partial, "_part", grouped)
 
     def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = [b for b in batches if len(b)]
         if parts:
-            yield _reduce_by_key(pd.concat(parts, ignore_index=True), key, "_part", merge, output)
+            yield _reduce_by_key(pd.concat(parts, ignore_index=True), key, "_part", merge, output, grouped)
 
     parts = df.select(key, value).mapInPandas(partials, part_schema)
     return parts.repartition(key).mapInPandas(merged, f"`{key}` {key_type}, `{output}` {result_type}")
 
 
-def _reduce_by_key(batch: pd.DataFrame, key: str, value: str, fn, output: str) -> pd.DataFrame:
+def _reduce_by_key(batch: pd.DataFrame, key: str, value: str, fn, output: str, grouped: bool) -> pd.DataFrame:
     """``fn`` over ``value`` per distinct ``key`` of a pandas frame; null keys form one group."""
     if batch.empty:
         return pd.DataFrame({key: [], output: []})
     nulls = batch[key].isna()
-    out = batch[~nulls].groupby(key, sort=False)[value].agg(fn).reset_index()
+    groups = batch[~nulls].groupby(key, sort=False)[value]
+    out = (fn(groups) if grouped else groups.agg(fn)).reset_index()
     out.columns = [key, output]
     if nulls.any():
-        out = pd.concat([out, pd.DataFrame({key: [None], output: [fn(batch.loc[nulls, value])]})],
-                        ignore_index=True)
+        rest = batch.loc[nulls, value]
+        value_of_nulls = fn(rest.groupby(pd.Series(0, index=rest.index))).iloc[0] if grouped else fn(rest)
+        out = pd.concat([out, pd.DataFrame({key: [None], output: [value_of_nulls]})], ignore_index=True)
     return out
 
 

@@ -63,27 +63,29 @@ def row_function(spark: SparkSession, data_dir: str, kept_types: tuple[int, ...]
     return custom.map_column(rows, lambda s: s.str.len() + offset, ["pkgname"], "pkgname_score", "bigint")
 
 
+def line_tokens(line: str) -> list:
+    """``(index, token)`` pairs of a line split on U+0020 with Java rules."""
+    if line is None:
+        return []
+    if line == "":
+        return [(0, "")]
+    trimmed = line.rstrip(" ")
+    return list(enumerate(trimmed.split(" "))) if trimmed else []
+
+
 @udtf(returnType="token_index: int, token: string", useArrow=True)
 class LineTokens:
-    """Tokens of a line split on U+0020 with Java rules, each with its index."""
+    """The same tokens as ``line_tokens``, as a table function for SQL lateral joins."""
 
     def eval(self, line: str):
-        if line is None:
-            return
-        if line == "":
-            yield 0, ""
-            return
-        trimmed = line.rstrip(" ")
-        if trimmed == "":
-            return
-        for i, tok in enumerate(trimmed.split(" ")):
-            yield i, tok
+        yield from line_tokens(line)
 
 
 def generator_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text line turned into one row per token by a Python generator (UDTF)."""
+    """Each text line turned into one row per token by a caller's Python function."""
     lines = read_table(spark, data_dir, "text_lines").select("file_name", "line_no", "line")
-    return custom.generate_rows(lines, LineTokens, ["line"], ["file_name", "line_no"])
+    return custom.generate_rows(lines, line_tokens, ["line"], ["file_name", "line_no"],
+                                "token_index int, token string")
 
 
 def _log_splitter():
@@ -115,8 +117,8 @@ def partition_function(spark: SparkSession, data_dir: str) -> DataFrame:
 def aggregate_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of install type per device with caller-given partial and merge functions."""
     rows = read_table(spark, data_dir, "install_status").where(F.col("type").isNotNull())
-    return custom.aggregate_with(rows, "aid", "type", lambda v: int(v.sum()), lambda p: int(p.sum()),
-                                 "bigint", output="total")
+    return custom.aggregate_with(rows, "aid", "type", lambda g: g.sum(), lambda g: g.sum(),
+                                 "bigint", output="total", grouped=True)
 
 
 def state_function(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -43,8 +43,8 @@ def build_session(master: str | None = None, app_name: str = "kestrel",
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset (local runs and tests)
-    is a fresh local folder created and registered.
+    Reads ``spark.checkpoint.dir`` from the session. Only a local-mode session without it (local
+    runs and tests) gets a fresh local folder; on a cluster the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -55,6 +55,8 @@ def shared_folder(spark: SparkSession) -> str:
     if current:
         # the context appends its own id to the checkpoint folder; use the parent
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="kestrel-")
     spark.sparkContext.setCheckpointDir(local)
     return local

@@ -103,6 +103,23 @@ def same_batch_cogroup(counts_stream: DataFrame, dict_stream: DataFrame, out: st
                             "code STRING, counts ARRAY<BIGINT>, names ARRAY<STRING>, batch_id BIGINT")
 
 
+def same_batch_join(counts_stream: DataFrame, dict_stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Per micro-batch, token counts inner-joined with dictionary rows arriving in that batch:
+    ``batch_id, code, cnt, name``; a code on one side only gives nothing."""
+    tagged = (counts_stream.select(F.lit("count").alias("side"), F.col("token").alias("code"),
+                                   F.lit(None).cast("string").alias("name"))
+              .unionByName(dict_stream.select(F.lit("dict").alias("side"), "code", "name")))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.where(F.col("side") == "count").groupBy("code").agg(F.count(F.lit(1)).alias("cnt"))
+        names = batch.where(F.col("side") == "dict").select("code", "name")
+        counts.join(names, "code").select(F.lit(batch_id).cast("bigint").alias("batch_id"), "code", "cnt", "name") \
+            .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    run_until_caught_up(tagged.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
+    return records_or_empty(counts_stream.sparkSession, out, "code STRING, cnt BIGINT, name STRING, batch_id BIGINT")
+
+
 def records_or_empty(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """Read per-batch output, or an empty frame when no batch wrote anything."""
     try:

@@ -97,29 +97,29 @@ def windowed_running_totals(ticks: DataFrame, tick_seconds: int = TICK_SECONDS,
 def hourly_files(stream: DataFrame, out: str, checkpoint: str, tick_seconds: int = TICK_SECONDS) -> DataFrame:
     """Write each non-empty micro-batch's ``word<TAB>count`` lines under ``out/hour=<yyyyMMddHH>``.
 
-    Every (tick, batch) gets its own part folder, and rewriting a batch replaces exactly its parts,
-    so a replay never duplicates lines. Returns ``hour, tick_start, word, cnt`` read back from the files.
+    Each batch writes one part per hour it touches (``hour=H/batch=B``, one file: rows are
+    grouped by hour before the write), with one line per (tick, word); rewriting a batch replaces exactly its parts, so a replay never duplicates
+    lines. The same rows, with their ticks, are kept as Parquet under ``out/_rows`` and returned
+    as ``hour, tick_start, word, cnt``.
     """
-    def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-        t = tick_counts(batch, tick_seconds)
-        return t.select(F.concat_ws("\t", "word", F.col("cnt").cast("string")).alias("value"),
-                        hour_label("tick_start").alias("hour"),
-                        F.unix_seconds("tick_start").alias("tick"),
-                        F.lit(batch_id).cast("bigint").alias("batch"))
-
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        (per_batch(batch, batch_id).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("hour", "tick", "batch").text(out))
+        rows = (tick_counts(batch, tick_seconds).withColumn("hour", hour_label("tick_start"))
+                .withColumn("batch", F.lit(batch_id).cast("bigint")).persist())
+        try:
+            (rows.select(F.concat_ws("\t", "word", F.col("cnt").cast("string")).alias("value"), "hour", "batch")
+             .repartition("hour")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("hour", "batch").text(out))
+            rows.select("hour", "tick_start", "word", "cnt").write.mode("overwrite") \
+                .parquet(f"{out}/_rows/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
 
     run_until_caught_up(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
-    spark = stream.sparkSession
-    back = (spark.read.schema("value STRING, hour STRING, tick BIGINT, batch BIGINT")
-            .option("lineSep", "\n").text(out))
-    parts = F.split(F.col("value"), "\t(?=[0-9]+$)")
-    rows = back.select("hour", F.timestamp_seconds("tick").alias("tick_start"),
-                       parts[0].alias("word"), parts[1].cast("bigint").alias("cnt"))
+    rows = stream.sparkSession.read.schema("hour STRING, tick_start TIMESTAMP, word STRING, cnt BIGINT") \
+        .parquet(f"{out}/_rows")
     return merged(rows, ["hour", "tick_start", "word"])
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from kestrel.sources import topics
 from kestrel.sources.dictionary import dictionary_at
 from kestrel.streaming.sources import TEXT_LINE_SCHEMA, table_stream, text_folder_stream
-from kestrel.streaming.topic_streams import RefreshingDictionary, match_batches, running_totals, same_batch_cogroup
+from kestrel.streaming.topic_streams import (RefreshingDictionary, match_batches, running_totals, same_batch_cogroup,
+                                             same_batch_join)
 from kestrel.streaming.word_streams import hourly_files, running_counts, windowed_running_totals
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -103,6 +104,16 @@ def test_same_batch_cogroup_forgets_between_batches(spark, tmp_path):
     assert got == [(0, "CN", [], ["中国"]), (1, "CN", [1], [])]
 
 
+def test_same_batch_join_pairs_only_within_a_batch(spark, tmp_path):
+    recs, dicts = str(tmp_path / "records"), str(tmp_path / "dict")
+    drop_records(spark, recs, "r0", ["CN CN US"])
+    spark.createDataFrame([("CN", "中国"), ("CN", "China")], "code string, name string").write.parquet(f"{dicts}/d0")
+    counts = topics.code_tokens(table_stream(spark, f"{recs}/*", RECORD_SCHEMA))
+    names = table_stream(spark, f"{dicts}/*", "code string, name string")
+    got = sorted(tuple(r) for r in same_batch_join(counts, names, str(tmp_path / "out"), str(tmp_path / "ckpt")).collect())
+    assert got == [("CN", 2, "China", 0), ("CN", 2, "中国", 0)]
+
+
 def test_hourly_files_rewrite_is_idempotent(spark, tmp_path):
     incoming, out = str(tmp_path / "in"), str(tmp_path / "out")
     drop_lines(spark, incoming, "f0", ["x y x", ""], seconds=3)

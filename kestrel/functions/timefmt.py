@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +38,15 @@ def utc_date_of_millis(millis) -> Column:
     """The UTC calendar date of an epoch-milliseconds value."""
     days = F.floor(_col(millis) / F.lit(86400000)).cast("int")
     return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
+def utc_instant(value) -> Column:
+    """A timestamp literal for a moment given as text or ``datetime``; text and naive datetimes
+    are read as UTC, so the result does not depend on the session time zone. Columns pass through."""
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value.strip().replace("Z", "+00:00"))
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value)

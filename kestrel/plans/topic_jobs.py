@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.timefmt import tick_start
+from kestrel.functions.timefmt import tick_start, utc_instant
 from kestrel.operators.joins import broadcast_if_small
 from kestrel.session import job_folder
 from kestrel.sources import topics
@@ -206,7 +206,7 @@ def topic_dictionary_match_running(spark: SparkSession, data_dir: str, reload_se
 def dictionary_arrivals(dict_lines: DataFrame, tick_seconds: int, start: str = STREAM_START) -> DataFrame:
     """Dictionary entries with the tick in which their file arrives (older files in the first tick)."""
     ents = entries(dict_lines)
-    first = F.lit(start).cast("timestamp")
+    first = utc_instant(start)
     arrival = F.greatest(F.col("modified_at"), first)
     return ents.select(tick_start(arrival, tick_seconds).alias("tick_start"), "code", "name", "file_name", "line_no")
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import java_split
+from kestrel.functions.timefmt import utc_instant
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -19,8 +20,9 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
 
 
 def present_at(lines: DataFrame, as_of) -> DataFrame:
-    """Lines of files present at ``as_of``: modified at or before it, not yet removed."""
-    t = F.lit(as_of).cast("timestamp") if not hasattr(as_of, "_jc") else as_of
+    """Lines of files present at ``as_of`` (UTC text, datetime or column): modified at or before
+    it, not yet removed."""
+    t = utc_instant(as_of)
     return lines.where((F.col("modified_at") <= t) & (F.col("removed_at").isNull() | (F.col("removed_at") > t)))
 
 

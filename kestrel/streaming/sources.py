@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions.timefmt import utc_instant
+
 TEXT_LINE_SCHEMA = "file_name STRING, line_no INT, arrival_ts TIMESTAMP, line STRING"
 
 
@@ -44,7 +46,7 @@ def text_folder_stream(spark: SparkSession, folder: str, suffix: str = "txt",
 
 def recent_files(lines: DataFrame, start, max_age_days: int, suffix: str | None = None) -> DataFrame:
     """Lines of files arriving at most ``max_age_days`` before ``start`` (and ending in ``suffix``)."""
-    t0 = F.lit(start).cast("timestamp")
+    t0 = utc_instant(start)
     cond = F.col("arrival_ts") >= t0 - F.expr(f"INTERVAL {int(max_age_days)} DAYS")
     if suffix:
         cond = cond & F.col("file_name").endswith(suffix)

@@ -112,3 +112,21 @@ def test_writing_job_matches_sql(spark, folder, job, sql, tmp_path):
 @pytest.mark.parametrize("job,sql", STREAM_CASES, ids=_ids(STREAM_CASES))
 def test_stream_job_matches_sql(spark, small_dir, job, sql, tmp_path):
     assert_matches_sql(job(spark, small_dir, out=str(tmp_path / "run")), duck_for(small_dir), sql)
+
+
+TIME_CASES = [
+    (install_jobs.hourly_install_counts, install_jobs.HOURLY_INSTALL_COUNTS_SQL),
+    (install_jobs.install_daily_load_stats, install_jobs.INSTALL_DAILY_LOAD_STATS_SQL),
+    (topic_jobs.country_dictionary_load, topic_jobs.COUNTRY_DICTIONARY_SQL),
+    (topic_jobs.topic_dictionary_match_per_batch, topic_jobs.MATCH_PER_BATCH_SQL),
+    (topic_jobs.stream_dictionary_cogroup, topic_jobs.STREAM_COGROUP_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", TIME_CASES, ids=_ids(TIME_CASES))
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir, job, sql):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_matches_sql(job(spark, small_dir), duck_for(small_dir), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

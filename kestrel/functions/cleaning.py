@@ -28,9 +28,3 @@ def clean_null_like(text) -> Column:
     """The value, or null when it is null-like; other values are left untouched."""
     s = _col(text)
     return F.when(~is_null_like(s), s)
-
-
-def as_text(col, data_type) -> Column:
-    """A column rendered as text: integers in plain decimal, strings as they are."""
-    c = _col(col)
-    return c if data_type.simpleString() == "string" else c.cast("string")

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.cleaning import clean_null_like, is_blank
+from kestrel.functions.cleaning import clean_null_like
 from kestrel.functions.timefmt import hour_label_from_millis
-from kestrel.operators.joins import broadcast_if_small
+from kestrel.operators.joins import lookup
 from kestrel.operators.profiles import daily_load_counters, emptiness, partition_sizes, value_counts
 from kestrel.operators.sinks import write_formats
 from kestrel.session import job_folder
@@ -191,10 +191,8 @@ def install_country_report(spark: SparkSession, data_dir: str, as_of: str = DEFA
     Counting happens first, so the lookup joins one row per country to a broadcast dictionary.
     """
     counts = _install(spark, data_dir).groupBy("country").agg(F.count(F.lit(1)).alias("rows"))
-    names = broadcast_if_small(dictionary_at(read_table(spark, data_dir, "country_dict"), as_of)
-                               .select("code", "name"))
-    return (counts.join(names, counts["country"] == names["code"], "left")
-            .select("country", "name", "rows"))
+    names = dictionary_at(read_table(spark, data_dir, "country_dict"), as_of).select("code", "name")
+    return lookup(counts, names, "country", "code").select("country", "name", "rows")
 
 
 def install_daily_load_stats(spark: SparkSession, data_dir: str,

@@ -8,7 +8,6 @@ reading with ``.schema(...)`` instead would silently give all nulls for unmatche
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (DataType, IntegerType, LongType, ShortType, ByteType, StringType,
                                StructField, StructType)
 

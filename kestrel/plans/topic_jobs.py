@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.timefmt import tick_start, utc_instant
 from kestrel.operators.joins import broadcast_if_small
+from kestrel.operators.matching import (dictionary_arrivals, match_counts, match_flags, timed_match_flags,
+                                       token_tick_counts)
 from kestrel.session import job_folder
 from kestrel.sources import topics
-from kestrel.sources.dictionary import dictionary_at, entries, validity_by_code
+from kestrel.sources.dictionary import dictionary_at
 from kestrel.sources.tables import read_table
 
 STREAM_START = "2026-03-01 00:00:00"
@@ -161,18 +162,6 @@ def topic_union_read(spark: SparkSession, data_dir: str, starting_offsets: dict
     return topics.as_text(recs)
 
 
-def match_flags(tokens: DataFrame, codes: DataFrame) -> DataFrame:
-    """Tokens with ``matched``: whether the token equals a dictionary code (codes held once each)."""
-    small = broadcast_if_small(codes.select(F.col("code").alias("_code")).distinct())
-    return tokens.join(small, tokens["token"] == small["_code"], "left") \
-        .withColumn("matched", F.col("_code").isNotNull()).drop("_code")
-
-
-def match_counts(flags: DataFrame, by: list[str]) -> DataFrame:
-    return flags.groupBy(*by).agg(F.count_if("matched").alias("matched"),
-                                  F.count_if(~F.col("matched")).alias("unmatched"))
-
-
 def topic_dictionary_match_per_batch(spark: SparkSession, data_dir: str, at: str = STREAM_START,
                                      tick_seconds: int = 5) -> DataFrame:
     """Matched and unmatched token counts per 5-second tick, dictionary taken once at ``at``."""
@@ -181,20 +170,6 @@ def topic_dictionary_match_per_batch(spark: SparkSession, data_dir: str, at: str
     return match_counts(match_flags(toks, codes), ["tick_start"])
 
 
-def timed_match_flags(tokens: DataFrame, dict_lines: DataFrame, period_seconds: int) -> DataFrame:
-    """Tokens flagged against the dictionary as it stood at the start of their record's period.
-
-    The dictionary is reduced to one row per code with the spans when the code was defined, so
-    the broadcast side has one row per code and the check is a lookup plus an array test.
-    """
-    spans = broadcast_if_small(validity_by_code(dict_lines).withColumnRenamed("code", "_code"))
-    at = tick_start("timestamp", period_seconds)
-    joined = tokens.withColumn("_at", at).join(spans, F.col("token") == F.col("_code"), "left")
-    covered = F.exists(F.coalesce(F.col("spans"), F.array()),
-                       lambda s: (s["start"] <= F.col("_at")) & (s["end"].isNull() | (s["end"] > F.col("_at"))))
-    return joined.withColumn("matched", covered).drop("_code", "spans", "_at")
-
-
 def topic_dictionary_match_running(spark: SparkSession, data_dir: str, reload_seconds: int = 10) -> DataFrame:
     """Matched and unmatched totals over all records, each checked against the dictionary of its
     ``reload_seconds`` period."""
@@ -203,20 +178,6 @@ def topic_dictionary_match_running(spark: SparkSession, data_dir: str, reload_se
     return flags.agg(F.count_if("matched").alias("matched"), F.count_if(~F.col("matched")).alias("unmatched"))
 
 
-def dictionary_arrivals(dict_lines: DataFrame, tick_seconds: int, start: str = STREAM_START) -> DataFrame:
-    """Dictionary entries with the tick in which their file arrives (older files in the first tick)."""
-    ents = entries(dict_lines)
-    first = utc_instant(start)
-    arrival = F.greatest(F.col("modified_at"), first)
-    return ents.select(tick_start(arrival, tick_seconds).alias("tick_start"), "code", "name", "file_name", "line_no")
-
-
-def token_tick_counts(records: DataFrame, tick_seconds: int) -> DataFrame:
-    """Occurrences of each token per tick."""
-    toks = topics.code_tokens(records, tick_seconds)
-    return toks.groupBy("tick_start", F.col("token").alias("code")).agg(F.count(F.lit(1)).alias("cnt"))
-
-
 def stream_dictionary_cogroup(spark: SparkSession, data_dir: str, tick_seconds: int = 10) -> DataFrame:
     """Per tick and code: that tick's token count (a one-element list, or empty) and the names of
     dictionary lines arriving in the same tick (in file and line order, or empty)."""

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.plans.topic_jobs import match_counts, match_flags
+from kestrel.operators.matching import match_counts, match_flags
 from kestrel.sources import topics
 from kestrel.streaming.runner import run_until_caught_up
 

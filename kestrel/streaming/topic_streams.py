@@ -13,7 +13,7 @@ import time
 from typing import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.matching import match_counts, match_flags
@@ -53,29 +53,51 @@ class RefreshingDictionary:
         return self.current
 
 
+MATCH_SCHEMA = "matched BIGINT, unmatched BIGINT, matched_total BIGINT, unmatched_total BIGINT, batch_id BIGINT"
+
+
 def match_batches(records: DataFrame, dictionary: RefreshingDictionary, out: str, checkpoint: str) -> DataFrame:
-    """Matched and unmatched token counts of each non-empty micro-batch, stored by batch id.
+    """Matched and unmatched token counts of each non-empty micro-batch, with totals since the start.
 
-    Returns ``batch_id, matched, unmatched`` once the stream has caught up.
+    Each batch writes one row under ``out/batch_id=<id>`` (a replay overwrites it). The totals
+    carry forward from the previous batch's row, kept on the driver and recovered from ``out``
+    when the stream restarts, so each batch does a fixed amount of work however long the stream
+    has run. Returns ``matched, unmatched, matched_total, unmatched_total, batch_id``.
     """
+    spark = records.sparkSession
+    last = {"batch_id": -1, "matched_total": 0, "unmatched_total": 0}
+    previous = records_or_empty(spark, out, MATCH_SCHEMA).orderBy(F.col("batch_id").desc()).limit(1).collect()
+    if previous:
+        last.update(previous[0].asDict())
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        if batch_id <= last["batch_id"]:
+            base = records_or_empty(spark, out, MATCH_SCHEMA).where(F.col("batch_id") < batch_id) \
+                .orderBy(F.col("batch_id").desc()).limit(1).collect()
+            before = base[0].asDict() if base else {"matched_total": 0, "unmatched_total": 0}
+        else:
+            before = last
         toks = topics.code_tokens(batch)
         flags = match_flags(toks, dictionary.get().select("code"))
-        counts = match_counts(flags.withColumn("batch_id", F.lit(batch_id).cast("bigint")), ["batch_id"])
-        counts.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        counts = match_counts(flags, []).first()
+        row = {"matched": counts["matched"], "unmatched": counts["unmatched"],
+               "matched_total": before["matched_total"] + counts["matched"],
+               "unmatched_total": before["unmatched_total"] + counts["unmatched"], "batch_id": batch_id}
+        spark.createDataFrame([row], MATCH_SCHEMA).drop("batch_id").write.mode("overwrite") \
+            .parquet(f"{out}/batch_id={batch_id}")
+        if batch_id >= last["batch_id"]:
+            last.update(row)
 
     run_until_caught_up(records.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
-    spark = records.sparkSession
-    return spark.read.schema("matched BIGINT, unmatched BIGINT, batch_id BIGINT").parquet(out)
+    return spark.read.schema(MATCH_SCHEMA).parquet(out)
 
 
 def running_totals(per_batch: DataFrame) -> DataFrame:
-    """Totals since the start after each batch (one row per batch, so the window is small)."""
-    upto = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    return per_batch.select("batch_id", F.sum("matched").over(upto).alias("matched"),
-                            F.sum("unmatched").over(upto).alias("unmatched"))
+    """Totals since the start as reported after each batch."""
+    return per_batch.select("batch_id", F.col("matched_total").alias("matched"),
+                            F.col("unmatched_total").alias("unmatched"))
 
 
 def same_batch_cogroup(counts_stream: DataFrame, dict_stream: DataFrame, out: str, checkpoint: str) -> DataFrame:

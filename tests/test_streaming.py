@@ -141,3 +141,15 @@ def test_text_folder_stream_reads_only_suffix(spark, tmp_path):
     got = spark.read.parquet(out)
     assert [r.line for r in got.collect()] == ["p q"]
     assert got.where(F.col("file_name") == "a.txt").count() == 1
+
+
+def test_running_match_totals_continue_after_restart(spark, tmp_path):
+    folder, out, ckpt = str(tmp_path / "records"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    codes = spark.createDataFrame([("CN", "China")], "code string, name string")
+    cache = RefreshingDictionary(lambda t: codes, 10)
+    stream = lambda: table_stream(spark, f"{folder}/*", RECORD_SCHEMA, max_files_per_trigger=1)
+    drop_records(spark, folder, "r0", ["CN US"])
+    match_batches(stream(), cache, out, ckpt)
+    drop_records(spark, folder, "r1", ["CN CN"])
+    got = match_batches(stream(), cache, out, ckpt)
+    assert [tuple(r) for r in running_totals(got).orderBy("batch_id").collect()] == [(0, 1, 1), (1, 3, 1)]

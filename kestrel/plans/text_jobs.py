@@ -74,6 +74,19 @@ SELECT CAST(row_number() OVER (ORDER BY file_name, line_no) AS INTEGER) AS pos,
 FROM (SELECT * FROM text_lines ORDER BY file_name, line_no LIMIT 20)
 """
 
+# DuckDB: requests, error requests, bytes and max latency per edge node and UTC hour of well-formed log lines.
+NODE_HOURLY_TRAFFIC_SQL = r"""
+WITH f AS (SELECT CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                       ELSE string_split(rtrim(line, ' '), ' ') END AS p FROM log_lines),
+ok AS (SELECT * FROM f WHERE len(p) >= 7 AND regexp_matches(p[1], '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:'))
+SELECT p[2] AS node, substr(p[1], 1, 4) || substr(p[1], 6, 2) || substr(p[1], 9, 2) || substr(p[1], 12, 2) AS hour,
+       count(*) AS requests,
+       count(*) FILTER (WHERE regexp_matches(p[4], '^[45][0-9][0-9]$')) AS error_requests,
+       CAST(sum(CASE WHEN regexp_matches(p[6], '^[0-9]{1,18}$') THEN CAST(p[6] AS BIGINT) END) AS BIGINT) AS bytes,
+       max(CASE WHEN regexp_matches(p[7], '^[0-9]{1,18}$') THEN CAST(p[7] AS BIGINT) END) AS max_latency_ms
+FROM ok GROUP BY 1, 2
+"""
+
 # DuckDB: the download logs unchanged.
 LOG_LINES_COMPACT_SQL = "SELECT file_name, line FROM log_lines"
 
@@ -170,3 +183,32 @@ def log_lines_compact(spark: SparkSession, data_dir: str, files: int = 8, out: s
     path = out or job_folder(spark, "log_lines_compact")
     write_n_files(logs, path, files)
     return spark.read.parquet(path)
+
+
+def _digits(field):
+    """A field of 1 to 18 ASCII digits as a number, else null."""
+    return F.when(field.rlike(r"^[0-9]{1,18}\z"), field.cast("bigint"))
+
+
+def node_hourly_traffic(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
+    """Per edge node (field 1) and UTC hour of the request time (field 0): requests, error
+    requests (status 4xx/5xx), total bytes (field 5) and the largest latency in ms (field 6).
+
+    Lines with fewer than 7 fields or without an ISO time in field 0 are set aside and counted as
+    ``rejected_lines`` through ``observation``; non-numeric byte or latency fields are left out of
+    the sums but the request still counts.
+    """
+    logs = read_table(spark, data_dir, "log_lines").select(java_split(F.col("line")).alias("f"))
+    when = F.col("f")[0]
+    well_formed = (F.size("f") >= 7) & when.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:")
+    obs = observation or Observation("node_hourly_traffic_rejected")
+    logs = logs.observe(obs, F.count_if(~well_formed).alias("rejected_lines"))
+    hour = F.concat(F.substring(when, 1, 4), F.substring(when, 6, 2), F.substring(when, 9, 2), F.substring(when, 12, 2))
+    rows = logs.where(well_formed).select(F.col("f")[1].alias("node"), hour.alias("hour"),
+                                          F.col("f")[3].alias("status"), _digits(F.col("f")[5]).alias("bytes"),
+                                          _digits(F.col("f")[6]).alias("latency"))
+    return rows.groupBy("node", "hour").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status").rlike(r"^[45][0-9][0-9]\z")).alias("error_requests"),
+        F.sum("bytes").cast("bigint").alias("bytes"),
+        F.max("latency").alias("max_latency_ms"))

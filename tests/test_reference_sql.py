@@ -15,6 +15,7 @@ CASES = [
     (text_jobs.filtered_line_word_count, text_jobs.FILTERED_LINE_WORD_COUNT_SQL),
     (text_jobs.log_top3_items_per_node, text_jobs.LOG_TOP3_SQL),
     (text_jobs.first_text_lines, text_jobs.FIRST_TEXT_LINES_SQL),
+    (text_jobs.node_hourly_traffic, text_jobs.NODE_HOURLY_TRAFFIC_SQL),
     (install_jobs.install_status_positional_read, install_jobs.POSITIONAL_READ_SQL),
     (install_jobs.install_sum_by_device, install_jobs.INSTALL_SUM_BY_DEVICE_SQL),
     (install_jobs.distinct_package_names, install_jobs.DISTINCT_PACKAGE_NAMES_SQL),

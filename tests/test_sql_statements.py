@@ -1,5 +1,5 @@
-"""Every job with a SQL statement of its result returns exactly the rows of that statement, on the smallest sample and on the
-sample with nulls, repeated rows and repeated keys."""
+"""Every job with a SQL statement of its result returns exactly the rows of that statement, on
+the smallest sample and on the sample with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 

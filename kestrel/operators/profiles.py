@@ -53,7 +53,7 @@ def daily_load_counters(rows: DataFrame, day_col: str, millis_col: str) -> DataF
     """
     cols = rows.columns
     groups = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    day = F.to_date(F.col(day_col), "yyyyMMdd")
+    day = F.try_to_date(F.col(day_col), "yyyyMMdd")
     late = F.col(millis_col).isNotNull() & (utc_date_of_millis(F.col(millis_col)) < day)
     return groups.groupBy(day_col).agg(
         F.sum("_n").alias("rows"),

@@ -30,7 +30,7 @@ def brute_totals(folder: str):
     return total, valid, bad
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "odd", "sf0.1"])
 def folder(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 

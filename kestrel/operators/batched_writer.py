@@ -7,11 +7,11 @@ it at the end; the job returns one receipt row per partition.
 
 from __future__ import annotations
 
-import os
 import uuid
 from typing import Iterator, Protocol
 
 import pyarrow as pa
+import pyarrow.fs as pafs
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -28,30 +28,36 @@ class Connection(Protocol):
 class ParquetFolderWriter:
     """A writer that stores each partition's rows as one Parquet file in a shared folder.
 
-    Each ``put`` becomes one row group. The file is written under a temporary name and renamed
-    when the partition closes, so a retried task replaces its own file instead of adding one.
+    ``folder`` is a local path or a URI that Arrow can open (``hdfs://``, ``s3://``, ...).
+    Each ``put`` becomes one row group. The file is written under a temporary name and moved into
+    place when the partition closes, so a retried task replaces its own file instead of adding one.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
 
     def open(self, partition: int, schema: pa.Schema) -> Connection:
-        os.makedirs(self.folder, exist_ok=True)
-        return _ParquetConnection(self.folder, partition, schema)
+        if "://" in self.folder:
+            fs, base = pafs.FileSystem.from_uri(self.folder)
+        else:
+            fs, base = pafs.LocalFileSystem(), self.folder
+        fs.create_dir(base, recursive=True)
+        return _ParquetConnection(fs, base, partition, schema)
 
 
 class _ParquetConnection:
-    def __init__(self, folder: str, partition: int, schema: pa.Schema):
-        self.final = os.path.join(folder, f"part-{partition:05d}.parquet")
-        self.temp = os.path.join(folder, f".part-{partition:05d}-{uuid.uuid4().hex}.tmp")
-        self.writer = pq.ParquetWriter(self.temp, schema)
+    def __init__(self, fs: pafs.FileSystem, folder: str, partition: int, schema: pa.Schema):
+        self.fs = fs
+        self.final = f"{folder.rstrip('/')}/part-{partition:05d}.parquet"
+        self.temp = f"{folder.rstrip('/')}/.part-{partition:05d}-{uuid.uuid4().hex}.tmp"
+        self.writer = pq.ParquetWriter(self.temp, schema, filesystem=fs)
 
     def put(self, rows: pa.Table) -> None:
         self.writer.write_table(rows)
 
     def close(self) -> None:
         self.writer.close()
-        os.replace(self.temp, self.final)
+        self.fs.move(self.temp, self.final)
 
 
 def deliver_in_batches(df: DataFrame, writer, batch_size: int = 1000) -> DataFrame:

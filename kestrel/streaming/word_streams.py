@@ -62,18 +62,30 @@ def stream_window_counts(stream: DataFrame, out: str, checkpoint: str, length_se
     return merged(parts, ["window_start", "word"])
 
 
-def running_counts(stream: DataFrame, out: str, checkpoint: str, keep_empty: bool = True) -> DataFrame:
+def running_counts(stream: DataFrame, out: str, checkpoint: str, keep_empty: bool = True,
+                   mode: str = "complete") -> DataFrame:
     """Running total per word, kept as streaming state in ``checkpoint``.
 
-    In complete mode every micro-batch emits all words seen so far; the sink keeps the latest
-    emission. Restarting with the same ``checkpoint`` resumes the state and the source offsets, so
-    no input is lost or counted twice. Large vocabularies call for the RocksDB state store.
+    ``mode='complete'``: every micro-batch emits all words seen so far and the sink keeps the
+    latest emission. ``mode='update'``: each micro-batch emits only the words it changed, stored by
+    batch id, and the current totals are the latest emission per word; for large vocabularies this
+    writes far less per batch. Restarting with the same ``checkpoint`` resumes the state and the
+    source offsets, so no input is lost or counted twice. Large state calls for the RocksDB store.
     """
     counts = tokens(stream, keep_empty=keep_empty).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(snapshot_writer(out))
-              .option("checkpointLocation", checkpoint))
+    spark = stream.sparkSession
+    if mode == "complete":
+        sink = snapshot_writer(out)
+    elif mode == "update":
+        sink = batch_partition_writer(out, lambda b, i: b)
+    else:
+        raise ValueError("mode must be 'complete' or 'update'")
+    writer = counts.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     run_until_caught_up(writer)
-    return stream.sparkSession.read.parquet(out)
+    if mode == "complete":
+        return spark.read.parquet(out)
+    updates = read_partials(spark, out, "word STRING, cnt BIGINT")
+    return updates.groupBy("word").agg(F.max_by("cnt", "batch_id").alias("cnt"))
 
 
 def replayed_batches(ticks: DataFrame, tick_seconds: int = TICK_SECONDS, span: int = 4) -> DataFrame:

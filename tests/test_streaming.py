@@ -39,6 +39,18 @@ def test_running_count_survives_restarts(spark, tmp_path):
     assert state(running_counts(stream(), out, ckpt)) == {"a": 3, "b": 2, "c": 1}
 
 
+def test_update_mode_matches_complete_mode(spark, tmp_path):
+    incoming = str(tmp_path / "in")
+    stream = lambda: table_stream(spark, f"{incoming}/*", TEXT_LINE_SCHEMA, max_files_per_trigger=1)
+    drop_lines(spark, incoming, "b0", ["a a b", ""])
+    drop_lines(spark, incoming, "b1", ["a c"])
+    complete = state(running_counts(stream(), str(tmp_path / "o1"), str(tmp_path / "c1")))
+    drop_lines(spark, incoming, "b2", ["b"])
+    update = state(running_counts(stream(), str(tmp_path / "o2"), str(tmp_path / "c2"), mode="update"))
+    assert complete == {"a": 3, "b": 1, "c": 1, "": 1}
+    assert update == {"a": 3, "b": 2, "c": 1, "": 1}
+
+
 def test_windowed_running_totals_count_four_times(spark):
     for last, expected in enumerate([1, 2, 3, 4, 4]):
         rows = [(T0, "a", 1)] + [(T0 + dt.timedelta(seconds=5 * b), "z", 1) for b in range(1, last + 1)]

@@ -1,4 +1,4 @@
-"""Joins: checked broadcast lookups, dictionary membership and cogroup."""
+"""Joins: lookups against small tables, broadcast only after a size check."""
 
 from __future__ import annotations
 
@@ -27,18 +27,3 @@ def lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     """
     small = broadcast_if_small(dim, max_rows)
     return facts.join(small, facts[fact_key] == small[dim_key], "left")
-
-
-def cogroup(left: DataFrame, right: DataFrame, keys: list[str], left_values: str, right_values: str,
-            left_as: str, right_as: str) -> DataFrame:
-    """For each key on either side, both sides' value lists; a missing side gives ``[]``.
-
-    Each side is first collapsed to one row per key (``collect_list`` after a shuffle by key),
-    then the two are full-outer joined on the key.
-    """
-    lg = left.groupBy(*keys).agg(F.collect_list(left_values).alias(left_as))
-    rg = right.groupBy(*keys).agg(F.collect_list(right_values).alias(right_as))
-    joined = lg.join(rg, keys, "full")
-    return joined.select(*keys,
-                         F.coalesce(left_as, F.array().cast(lg.schema[left_as].dataType)).alias(left_as),
-                         F.coalesce(right_as, F.array().cast(rg.schema[right_as].dataType)).alias(right_as))

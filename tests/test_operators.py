@@ -1,4 +1,4 @@
-"""Operators on small rows built here: positions, top-k, per-group top-n, cogroup, cells,
+"""Operators on small rows built here: positions, top-k, per-group top-n, cells,
 positional reads, batched delivery and caller functions."""
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import custom
 from kestrel.operators.batched_writer import ParquetFolderWriter, deliver_in_batches
 from kestrel.operators.cells import current_cells, key_range, read_store, write_load
-from kestrel.operators.joins import broadcast_if_small, cogroup
+from kestrel.operators.joins import broadcast_if_small
 from kestrel.operators.profiles import daily_load_counters, emptiness
 from kestrel.operators.ranking import top_k, top_n_per_group, with_positions
 from kestrel.operators.wordcount import word_counts
@@ -45,13 +45,6 @@ def test_top_n_ties_take_smallest_items(spark):
     assert sorted((r.group, r.rank, r.item) for r in got) == [("g", 1, "a"), ("g", 2, "b"), ("g", 3, "c"), ("h", 1, "z")]
 
 
-def test_cogroup_missing_side_is_empty(spark):
-    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "k int, v string")
-    right = spark.createDataFrame([(2, "x"), (3, "y")], "k int, w string")
-    got = {r.k: (sorted(r.vs), sorted(r.ws)) for r in cogroup(left, right, ["k"], "v", "w", "vs", "ws").collect()}
-    assert got == {1: (["a", "b"], []), 2: (["c"], ["x"]), 3: ([], ["y"])}
-
-
 def test_word_counts_drop_or_keep_empty(spark):
     # made-up lines with doubled, leading and trailing spaces
     lines = spark.createDataFrame([(" a  b ",), ("",), ("   ",), ("a",)], "line string")

@@ -30,12 +30,15 @@ def text_lines_stream(spark: SparkSession, data_dir: str, max_files_per_trigger:
 
 
 def text_folder_stream(spark: SparkSession, folder: str, suffix: str = "txt",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, max_age_days: int = 30) -> DataFrame:
     """Lines of text files dropped into ``folder`` whose names end in ``suffix`` (case-sensitive).
 
-    Each line carries ``file_name`` and ``arrival_ts`` (the file's modification time).
+    Each line carries ``file_name`` and ``arrival_ts`` (the file's modification time). Files up to
+    ``max_age_days`` older than the newest file seen are still picked up (Spark's default is 7
+    days); ``recent_files`` applies the exact age rule against the stream start.
     """
-    reader = spark.readStream.option("pathGlobFilter", f"*{suffix}")
+    reader = (spark.readStream.option("pathGlobFilter", f"*{suffix}")
+              .option("maxFileAge", f"{int(max_age_days)}d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.text(folder)

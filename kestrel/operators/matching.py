@@ -21,6 +21,7 @@ def match_flags(tokens: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def match_counts(flags: DataFrame, by: list[str]) -> DataFrame:
+    """``matched`` and ``unmatched`` token counts per ``by`` keys (all tokens when ``by`` is empty)."""
     return flags.groupBy(*by).agg(F.count_if("matched").alias("matched"),
                                   F.count_if(~F.col("matched")).alias("unmatched"))
 

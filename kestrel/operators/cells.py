@@ -113,9 +113,10 @@ def sorted_unique_cells(cells: DataFrame, partitions: int | None = None) -> Data
     that follows spreads a hot row key over partitions by its versions, and sorting inside each
     partition puts every file in key order.
     """
-    n = partitions or int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     unique = dedupe_versions(cells.select(*CELL_COLUMNS))
-    return unique.repartitionByRange(n, *export_order()).sortWithinPartitions(*export_order())
+    ranged = (unique.repartitionByRange(partitions, *export_order()) if partitions
+              else unique.repartitionByRange(*export_order()))
+    return ranged.sortWithinPartitions(*export_order())
 
 
 def export_order() -> list[F.Column]:
@@ -128,7 +129,8 @@ def write_load(cells: DataFrame, store: str, load_id: str, sort: bool = False,
     """Write cells as one load of the store, replacing an earlier load with the same id.
 
     ``sort=True`` de-duplicates and writes key-sorted files (range-partitioned, sorted within each
-    file, so file names follow key order). ``writers`` bounds the number of files written in parallel.
+    file, so file names follow key order; without ``writers`` adaptive execution sizes the files).
+    ``writers`` bounds the number of files written in parallel.
     """
     path = f"{store.rstrip('/')}/load={load_id}"
     out = cells.select(*CELL_COLUMNS)

@@ -17,9 +17,13 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 3
 
 
 def range_sorted(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
-    """Range-partition on ``order`` and sort inside partitions: partition i precedes i + 1."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    """Range-partition on ``order`` and sort inside partitions: partition i precedes i + 1.
+
+    Without ``partitions`` adaptive execution sizes the ranges from the data (merging only
+    neighbouring ranges, so the order across partitions holds).
+    """
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*order)
 
 
 def with_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",

@@ -85,12 +85,16 @@ def decode_typed(cells: DataFrame, types: dict[str, str] | None = None) -> DataF
 
 def rows_to_cells(rows: DataFrame, rowkey: F.Column, family: str, qualifiers: dict[str, F.Column],
                   version: F.Column) -> DataFrame:
-    """Unpivot rows into cells: one cell per non-null qualifier value of each row."""
-    entries = F.array(*[F.struct(F.lit(name).alias("qualifier"), value.alias("value"))
+    """Unpivot rows into cells: one cell per non-null qualifier value of each row.
+
+    The family travels inside the exploded entries, so it stays a column rather than a folded
+    constant and later range partitioning on the cell key lines up with grouping on it.
+    """
+    entries = F.array(*[F.struct(F.lit(family).alias("family"), F.lit(name).alias("qualifier"), value.alias("value"))
                         for name, value in qualifiers.items()])
     return (rows.select(rowkey.alias("rowkey"), version.alias("version"), F.explode(entries).alias("e"))
             .where(F.col("e.value").isNotNull())
-            .select("rowkey", F.lit(family).alias("family"), "e.qualifier", "e.value", "version"))
+            .select("rowkey", "e.family", "e.qualifier", "e.value", "version"))
 
 
 def device_rows(rows: DataFrame, aid: str = "aid", uptime: str = "uptime") -> DataFrame:
@@ -107,16 +111,17 @@ def dedupe_versions(cells: DataFrame) -> DataFrame:
 
 def sorted_unique_cells(cells: DataFrame, partitions: int | None = None) -> DataFrame:
     """Cells deduplicated per ``(rowkey, family, qualifier, version)`` (greatest value kept) and
-    laid out in store file order.
+    laid out in store file order, with one range shuffle.
 
-    The de-duplication combines repeats inside each task before its shuffle; the range shuffle
-    that follows spreads a hot row key over partitions by its versions, and sorting inside each
-    partition puts every file in key order.
+    Range partitioning on the four key columns already brings equal cells together, so the
+    de-duplication runs after that single exchange; a hot row key is spread over partitions by
+    its versions, and sorting inside each partition puts every file in key order.
     """
-    unique = dedupe_versions(cells.select(*CELL_COLUMNS))
-    ranged = (unique.repartitionByRange(partitions, *export_order()) if partitions
-              else unique.repartitionByRange(*export_order()))
-    return ranged.sortWithinPartitions(*export_order())
+    keyed = cells.select(*CELL_COLUMNS)
+    ranged = (keyed.repartitionByRange(partitions, *export_order()) if partitions
+              else keyed.repartitionByRange(*export_order()))
+    unique = ranged.groupBy("rowkey", "family", "qualifier", "version").agg(F.max("value").alias("value"))
+    return unique.select(*CELL_COLUMNS).sortWithinPartitions(*export_order())
 
 
 def export_order() -> list[F.Column]:

@@ -46,16 +46,21 @@ def seeded_fold(tokens: DataFrame, seed: int, buckets: int) -> DataFrame:
     return tokens.agg((total + F.lit(seed * (buckets + 1)).cast("bigint")).alias("folded"))
 
 
-def two_level_aggregate(tokens: DataFrame, seed: int, buckets: int, bucket_keys: list[str]) -> DataFrame:
+def two_level_aggregate(tokens: DataFrame, seed: int, buckets: int, bucket_keys: list[str] | None = None,
+                        bucket_col: str | None = None) -> DataFrame:
     """Add within buckets, then multiply ``seed + bucket sum`` across buckets, times ``seed``.
 
-    Buckets come from a hash of ``bucket_keys`` (never from the physical layout), so the result is
-    reproducible. Per-bucket sums are combined before the shuffle; the product runs over at most
-    ``buckets`` rows. It is exact as ``DECIMAL(38,0)`` and null once it no longer fits;
-    ``product_log10`` and ``product_sign`` still describe it then.
+    Buckets come from ``bucket_col`` (values 0..buckets-1) or from a hash of ``bucket_keys`` —
+    never from the physical layout — so the result is reproducible. Per-bucket sums are combined
+    before the shuffle; the product runs over at most ``buckets`` rows, empty buckets included.
+    It is exact as ``DECIMAL(38,0)`` and null once it no longer fits; ``product_log10`` and
+    ``product_sign`` still describe it then.
     """
     spark = tokens.sparkSession
-    bucket = F.pmod(F.xxhash64(*bucket_keys), F.lit(buckets)).cast("int")
+    if bucket_col is not None:
+        bucket = F.col(bucket_col).cast("int")
+    else:
+        bucket = F.pmod(F.xxhash64(*bucket_keys), F.lit(buckets)).cast("int")
     sums = (tokens.where(F.col("value").isNotNull())
             .groupBy(bucket.alias("bucket")).agg(F.sum("value").cast("bigint").alias("bucket_sum")))
     every = spark.range(buckets).select(F.col("id").cast("int").alias("bucket"))

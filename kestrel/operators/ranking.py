@@ -84,3 +84,19 @@ def top_n_lists(df: DataFrame, group: list[str], order: list[Column], n: int, va
     items = F.sort_array(F.collect_list(F.struct(F.col("_rank"), *[F.col(v) for v in values])))
     return ranked.groupBy(*group).agg(items.alias("_items")).select(
         *group, F.transform("_items", lambda s: s.dropFields("_rank")).alias(list_col))
+
+
+def with_previous(df: DataFrame, key: str, order: list[Column], cols: list[str], prefix: str = "prev_") -> DataFrame:
+    """Add, for each row, ``cols`` of the row just before it within the same ``key`` in ``order``.
+
+    A window partitioned by ``key`` would put a key holding a large share of all rows into one
+    task. Instead rows are numbered globally in ``(key, order)`` (range-partitioned, see
+    ``with_positions``) and each row is joined to the row one position earlier; the join key is
+    unique, so no key is ever gathered in one place. The first row of each key gets nulls.
+    """
+    ranked = with_positions(df, [F.col(key).asc(), *order], "_pos")
+    before = ranked.select((F.col("_pos") + 1).alias("_pos"), F.col(key).alias("_prev_key"),
+                           *[F.col(c).alias(prefix + c) for c in cols])
+    joined = ranked.join(before, "_pos", "left")
+    same = F.col("_prev_key") == F.col(key)
+    return joined.select(*df.columns, *[F.when(same, F.col(prefix + c)).alias(prefix + c) for c in cols])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.cleaning import clean_null_like
 from kestrel.functions.timefmt import hour_label_from_millis
 from kestrel.operators.joins import lookup
+from kestrel.operators.ranking import with_previous
 from kestrel.operators.profiles import daily_load_counters, emptiness, partition_sizes, value_counts
 from kestrel.operators.sinks import write_formats
 from kestrel.session import job_folder
@@ -24,9 +25,12 @@ DEFAULT_AS_OF = "2026-03-15 00:00:00"
 _INSTALL_COLUMNS = ["aid", "pkgname", "uptime", "type", "country", "gpcategory", "dt"]
 
 
+def _is_null_like_sql(expr: str) -> str:
+    return f"({expr} IS NULL OR regexp_matches({expr}, '^[\\x00-\\x20]*$') OR lower({expr}) = 'null')"
+
+
 def _null_like_sql(expr: str) -> str:
-    return (f"CASE WHEN {expr} IS NULL OR regexp_matches({expr}, '^[\\x00-\\x20]*$') "
-            f"OR lower({expr}) = 'null' THEN NULL ELSE {expr} END")
+    return f"CASE WHEN {_is_null_like_sql(expr)} THEN NULL ELSE {expr} END"
 
 
 # DuckDB: the six declared columns by position.
@@ -119,6 +123,15 @@ FROM install_status GROUP BY dt, pkgname
 """
 
 
+# DuckDB: consecutive reports of a device (by uptime, then country) whose country differs.
+DEVICE_COUNTRY_CHANGES_SQL = """
+WITH r AS (SELECT aid, uptime, country FROM install_status
+           WHERE uptime IS NOT NULL AND NOT {aid_null} AND NOT {country_null}),
+l AS (SELECT *, lag(country) OVER (PARTITION BY aid ORDER BY uptime, country) AS prev FROM r)
+SELECT aid, uptime, prev AS from_country, country AS to_country FROM l WHERE prev IS NOT NULL AND prev <> country
+""".format(aid_null=_is_null_like_sql("aid"), country_null=_is_null_like_sql("country"))
+
+
 def _install(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "install_status")
 
@@ -233,3 +246,16 @@ def package_daily_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(t == 0).alias("installs"), F.count_if(t == 1).alias("updates"),
         F.count_if(t == 2).alias("uninstalls"),
         F.count_if(t.isNull() | ~t.isin(0, 1, 2)).alias("other_reports"))
+
+
+def device_country_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports whose country differs from the same device's previous report (by uptime, then
+    country), with both codes as written. Rows with a null-like device or country, or no uptime,
+    are left out. The busiest device is handled like any other (see ``with_previous``)."""
+    rows = _install(spark, data_dir).where(F.col("uptime").isNotNull()).select(
+        clean_null_like("aid").alias("aid"), "uptime", clean_null_like("country").alias("country"))
+    rows = rows.where(F.col("aid").isNotNull() & F.col("country").isNotNull())
+    paired = with_previous(rows, "aid", [F.col("uptime").asc(), F.col("country").asc()], ["country"])
+    changed = paired.where(F.col("prev_country").isNotNull() & (F.col("prev_country") != F.col("country")))
+    return changed.select("aid", "uptime", F.col("prev_country").alias("from_country"),
+                          F.col("country").alias("to_country"))

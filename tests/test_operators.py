@@ -220,3 +220,22 @@ def test_typed_payloads_round_trip(spark):
     decoded, bad = typed_messages(msgs)
     assert sorted((r.value, r.name) for r in decoded.collect()) == [(1, "one"), (2, None)]
     assert bad.count() == 0
+
+
+def test_previous_row_with_a_hot_key(spark):
+    from kestrel.operators.ranking import with_previous
+    rnd = random.Random(5)
+    # one key holds a third of the rows, so it spans several range partitions
+    rows = [("hot" if i % 3 == 0 else f"k{rnd.randrange(40)}", i, rnd.choice("abc")) for i in range(1200)]
+    df = spark.createDataFrame(rows, "k string, t int, v string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r.k, r.t): r.prev_v for r in with_previous(df, "k", [F.col("t").asc()], ["v"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    want = {}
+    for k in {r[0] for r in rows}:
+        seq = sorted((t, v) for kk, t, v in rows if kk == k)
+        for i, (t, v) in enumerate(seq):
+            want[(k, t)] = seq[i - 1][1] if i else None
+    assert got == want

@@ -1,4 +1,4 @@
-"""Worked values of the original programs, and properties that must hold for any input."""
+"""Known results for small inputs, and properties that must hold for any input."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from kestrel.operators.numbers import seeded_fold, two_level_aggregate
 from kestrel.operators.ranking import top_k, with_positions
 from kestrel.operators.wordcount import word_counts
 
-# the eight integers of the original demo, in four slices
+# eight integers in four slices, with results worked out by hand
 SLICES = [[1, 2], [3, 4], [4, 5], [6, 7]]
 
 

@@ -190,6 +190,20 @@ def _digits(field):
     return F.when(field.rlike(r"^[0-9]{1,18}\z"), field.cast("bigint"))
 
 
+def _well_formed_logs(spark: SparkSession, data_dir: str, observation: Observation | None, name: str) -> DataFrame:
+    """Download-log lines with 7+ fields and an ISO time in field 0, as ``node, hour, status, bytes,
+    latency``; other lines are counted as ``rejected_lines`` through the observation."""
+    logs = read_table(spark, data_dir, "log_lines").select(java_split(F.col("line")).alias("f"))
+    when = F.col("f")[0]
+    well_formed = (F.size("f") >= 7) & when.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:")
+    obs = observation or Observation(name)
+    logs = logs.observe(obs, F.count_if(~well_formed).alias("rejected_lines"))
+    hour = F.concat(F.substring(when, 1, 4), F.substring(when, 6, 2), F.substring(when, 9, 2), F.substring(when, 12, 2))
+    return logs.where(well_formed).select(F.col("f")[1].alias("node"), hour.alias("hour"),
+                                          F.col("f")[3].alias("status"), _digits(F.col("f")[5]).alias("bytes"),
+                                          _digits(F.col("f")[6]).alias("latency"))
+
+
 def node_hourly_traffic(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
     """Per edge node (field 1) and UTC hour of the request time (field 0): requests, error
     requests (status 4xx/5xx), total bytes (field 5) and the largest latency in ms (field 6).
@@ -198,17 +212,24 @@ def node_hourly_traffic(spark: SparkSession, data_dir: str, observation: Observa
     ``rejected_lines`` through ``observation``; non-numeric byte or latency fields are left out of
     the sums but the request still counts.
     """
-    logs = read_table(spark, data_dir, "log_lines").select(java_split(F.col("line")).alias("f"))
-    when = F.col("f")[0]
-    well_formed = (F.size("f") >= 7) & when.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:")
-    obs = observation or Observation("node_hourly_traffic_rejected")
-    logs = logs.observe(obs, F.count_if(~well_formed).alias("rejected_lines"))
-    hour = F.concat(F.substring(when, 1, 4), F.substring(when, 6, 2), F.substring(when, 9, 2), F.substring(when, 12, 2))
-    rows = logs.where(well_formed).select(F.col("f")[1].alias("node"), hour.alias("hour"),
-                                          F.col("f")[3].alias("status"), _digits(F.col("f")[5]).alias("bytes"),
-                                          _digits(F.col("f")[6]).alias("latency"))
+    rows = _well_formed_logs(spark, data_dir, observation, "node_hourly_traffic_rejected")
     return rows.groupBy("node", "hour").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status").rlike(r"^[45][0-9][0-9]\z")).alias("error_requests"),
         F.sum("bytes").cast("bigint").alias("bytes"),
         F.max("latency").alias("max_latency_ms"))
+
+
+def node_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000,
+                           observation: Observation | None = None) -> DataFrame:
+    """Approximate p50, p95 and p99 download latency (ms) per edge node and UTC hour.
+
+    Lines are taken as in ``node_hourly_traffic``; only numeric latencies count. Each estimate is
+    an observed latency whose rank is within ``n / accuracy`` of the exact quantile's rank. The
+    quantile sketches merge across tasks, so a busy node is summarised in parallel.
+    """
+    rows = _well_formed_logs(spark, data_dir, observation, "node_latency_rejected").where(F.col("latency").isNotNull())
+    q = F.percentile_approx("latency", [0.5, 0.95, 0.99], accuracy)
+    return (rows.groupBy("node", "hour").agg(F.count(F.lit(1)).alias("samples"), q.alias("q"))
+            .select("node", "hour", "samples", F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p95_ms"),
+                    F.col("q")[2].alias("p99_ms")))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import collections
 import math
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -86,3 +88,33 @@ def test_partition_profile_covers_all_rows(spark, folder):
     rows = pq.read_metadata(os.path.join(folder, "install_status.parquet")).num_rows
     assert sum(r.rows for r in prof) == rows
     assert all(r.partitions == len(prof) for r in prof)
+
+
+def java_fields(line: str) -> list:
+    if line == "":
+        return [""]
+    trimmed = line.rstrip(" ")
+    return trimmed.split(" ") if trimmed else []
+
+
+def test_latency_quantiles_within_rank_error(spark, folder):
+    lines = pq.read_table(os.path.join(folder, "log_lines.parquet"), columns=["line"]).column("line").to_pylist()
+    groups = collections.defaultdict(list)
+    for line in lines:
+        parts = java_fields(line)
+        if len(parts) < 7 or not re.match(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:", parts[0]):
+            continue
+        if re.fullmatch(r"[0-9]{1,18}", parts[6]):
+            t = parts[0]
+            groups[(parts[1], t[0:4] + t[5:7] + t[8:10] + t[11:13])].append(int(parts[6]))
+    got = {(r.node, r.hour): r for r in text_jobs.node_latency_quantiles(spark, folder).collect()}
+    assert got.keys() == groups.keys()
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        row = got[key]
+        assert row.samples == n
+        for q, est in ((0.5, row.p50_ms), (0.95, row.p95_ms), (0.99, row.p99_ms)):
+            first = values.index(est)
+            last = n - 1 - values[::-1].index(est)
+            assert first - n / 10000 - 1 <= q * n <= last + n / 10000 + 1

@@ -117,6 +117,15 @@ STREAM_JOIN_SQL = "WITH " + _DICT_PARSE + "," + _RECORDS + "," + _ARRIVALS + """
 SELECT c.tick_start, c.code, c.cnt, a.name FROM cnt c JOIN arr a ON c.tick_start = a.tick_start AND c.code = a.code
 """
 
+# DuckDB: per assigned install-code partition, records, offsets and unread records (nothing committed).
+TOPIC_PARTITION_LAG_SQL = """
+SELECT topic, partition, count(DISTINCT "offset") AS records, min("offset") AS first_offset,
+       max("offset") AS last_offset, CAST(NULL AS BIGINT) AS committed, count(DISTINCT "offset") AS unread
+FROM topic_messages
+WHERE topic IN ('install-codes-a', 'install-codes-b', 'install-codes-c') AND partition BETWEEN 0 AND 7
+GROUP BY topic, partition
+"""
+
 # DuckDB: one keyless message per log line.
 TOPIC_PUBLISH_SQL = "SELECT 'download-logs' AS topic, CAST(NULL AS BLOB) AS key, encode(line) AS value FROM log_lines"
 
@@ -214,3 +223,23 @@ def topic_publish(spark: SparkSession, data_dir: str, topic: str = "download-log
     if servers:
         topics.publish(msgs, servers)
     return msgs
+
+
+def topic_partition_lag(spark: SparkSession, data_dir: str, committed: dict | None = None) -> DataFrame:
+    """Per assigned install-code partition: distinct records, first and last offset, the committed
+    offset given in ``committed`` (``{topic: {partition: offset}}``, the next offset to read) and
+    how many records at or after it are still unread (all of them when nothing is committed)."""
+    recs = topics.install_code_records(read_table(spark, data_dir, "topic_messages")).select(
+        "topic", "partition", "offset")
+    marks = [(t, int(p), int(o)) for t, parts in (committed or {}).items() for p, o in parts.items()]
+    if marks:
+        given = spark.createDataFrame(marks, "topic string, partition int, committed bigint")
+        # one row per assigned partition at most, so the broadcast side is bounded by the assignment
+        recs = recs.join(F.broadcast(given), ["topic", "partition"], "left")
+    else:
+        recs = recs.withColumn("committed", F.lit(None).cast("bigint"))
+    unread = F.col("committed").isNull() | (F.col("offset") >= F.col("committed"))
+    return recs.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"), F.max("committed").alias("committed"),
+        F.count_if(unread).alias("unread"))

@@ -239,3 +239,15 @@ def test_previous_row_with_a_hot_key(spark):
         for i, (t, v) in enumerate(seq):
             want[(k, t)] = seq[i - 1][1] if i else None
     assert got == want
+
+
+def test_partition_lag_counts_from_committed_offsets(spark, small_dir):
+    from kestrel.plans import topic_jobs
+    base = {(r.topic, r.partition): r for r in topic_jobs.topic_partition_lag(spark, small_dir).collect()}
+    topic, part = sorted(base)[0]
+    mid = (base[(topic, part)].first_offset + base[(topic, part)].last_offset) // 2
+    got = {(r.topic, r.partition): r for r in
+           topic_jobs.topic_partition_lag(spark, small_dir, {topic: {part: mid}}).collect()}
+    assert got[(topic, part)].committed == mid
+    assert 0 < got[(topic, part)].unread < base[(topic, part)].unread
+    assert all(got[k].unread == base[k].unread for k in base if k != (topic, part))

@@ -52,6 +52,7 @@ CASES = [
     (topic_jobs.stream_dictionary_join, topic_jobs.STREAM_JOIN_SQL),
     (topic_jobs.typed_message_decode, topic_jobs.TYPED_MESSAGE_DECODE_SQL),
     (topic_jobs.topic_publish, topic_jobs.TOPIC_PUBLISH_SQL),
+    (topic_jobs.topic_partition_lag, topic_jobs.TOPIC_PARTITION_LAG_SQL),
     (custom_jobs.row_function, custom_jobs.ROW_FUNCTION_SQL),
     (custom_jobs.generator_function, custom_jobs.GENERATOR_FUNCTION_SQL),
     (custom_jobs.partition_function, custom_jobs.PARTITION_FUNCTION_SQL),

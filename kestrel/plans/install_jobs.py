@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.cleaning import clean_null_like
-from kestrel.functions.timefmt import hour_label_from_millis
+from kestrel.functions.timefmt import hour_label_from_millis, utc_date_of_millis
 from kestrel.operators.joins import lookup
-from kestrel.operators.ranking import with_previous
 from kestrel.operators.profiles import daily_load_counters, emptiness, partition_sizes, value_counts
+from kestrel.operators.ranking import with_previous
 from kestrel.operators.sinks import write_formats
 from kestrel.session import job_folder
 from kestrel.sources.dictionary import dictionary_at
@@ -132,6 +132,19 @@ SELECT aid, uptime, prev AS from_country, country AS to_country FROM l WHERE pre
 """.format(aid_null=_is_null_like_sql("aid"), country_null=_is_null_like_sql("country"))
 
 
+# DuckDB: installs per package and UTC install day, and those whose next event of the same device
+# and package is an uninstall within 7 days.
+PACKAGE_CHURN_SQL = """
+WITH e AS (SELECT DISTINCT aid, pkgname, uptime, type FROM install_status
+           WHERE aid IS NOT NULL AND pkgname IS NOT NULL AND uptime IS NOT NULL AND type IN (0, 2)),
+n AS (SELECT *, lead(type) OVER w AS next_type, lead(uptime) OVER w AS next_uptime FROM e
+      WINDOW w AS (PARTITION BY aid, pkgname ORDER BY uptime, type))
+SELECT pkgname, strftime(make_timestamp(uptime * 1000), '%Y-%m-%d') AS install_day, count(*) AS installs,
+       count(*) FILTER (WHERE next_type = 2 AND next_uptime - uptime <= 7 * 86400000) AS churned
+FROM n WHERE type = 0 GROUP BY 1, 2
+"""
+
+
 def _install(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "install_status")
 
@@ -259,3 +272,25 @@ def device_country_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     changed = paired.where(F.col("prev_country").isNotNull() & (F.col("prev_country") != F.col("country")))
     return changed.select("aid", "uptime", F.col("prev_country").alias("from_country"),
                           F.col("country").alias("to_country"))
+
+
+def package_churn_by_day(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Installs per package and UTC install day, and how many were churned: the next install or
+    uninstall event of the same device and package (by uptime, installs first on ties) is an
+    uninstall at most ``days`` later.
+
+    Exact repeats are collapsed first. The "next event" comes from ``with_previous`` over the
+    reversed order, so a busy device or package is never gathered in one task.
+    """
+    rows = (_install(spark, data_dir)
+            .where(F.col("aid").isNotNull() & F.col("pkgname").isNotNull() & F.col("uptime").isNotNull()
+                   & F.col("type").isin(0, 2))
+            .select("aid", "pkgname", "uptime", "type").distinct()
+            .withColumn("_device_package", F.struct("aid", "pkgname")))
+    paired = with_previous(rows, "_device_package", [F.col("uptime").desc(), F.col("type").desc()],
+                           ["type", "uptime"], prefix="next_")
+    installs = paired.where(F.col("type") == 0)
+    churned = (F.col("next_type") == 2) & (F.col("next_uptime") - F.col("uptime") <= F.lit(days * 86400000))
+    day = F.date_format(utc_date_of_millis(F.col("uptime")), "yyyy-MM-dd")
+    return installs.groupBy("pkgname", day.alias("install_day")).agg(
+        F.count(F.lit(1)).alias("installs"), F.count_if(churned).alias("churned"))

@@ -27,6 +27,7 @@ CASES = [
     (install_jobs.install_daily_load_stats, install_jobs.INSTALL_DAILY_LOAD_STATS_SQL),
     (install_jobs.package_daily_type_counts, install_jobs.PACKAGE_DAILY_TYPE_COUNTS_SQL),
     (install_jobs.device_country_changes, install_jobs.DEVICE_COUNTRY_CHANGES_SQL),
+    (install_jobs.package_churn_by_day, install_jobs.PACKAGE_CHURN_SQL),
     (site_jobs.site_host_counts, site_jobs.SITE_HOST_COUNTS_SQL),
     (cell_jobs.cell_latest_values, cell_jobs.CELL_LATEST_VALUES_SQL),
     (cell_jobs.cell_full_scan, cell_jobs.CELL_FULL_SCAN_SQL),

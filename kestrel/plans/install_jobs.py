@@ -294,3 +294,26 @@ def package_churn_by_day(spark: SparkSession, data_dir: str, days: int = 7) -> D
     day = F.date_format(utc_date_of_millis(F.col("uptime")), "yyyy-MM-dd")
     return installs.groupBy("pkgname", day.alias("install_day")).agg(
         F.count(F.lit(1)).alias("installs"), F.count_if(churned).alias("churned"))
+
+
+def install_update_lag(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per package: installs, how many were next followed by an update of the same device and
+    package (by uptime, then type), and the approximate median and 90th percentile of that delay
+    in milliseconds (each an observed delay within ``n / accuracy`` of the exact rank).
+
+    Exact repeats are collapsed first; events of any type 0, 1 or 2 break the pairing, so an
+    uninstall or reinstall before the update means that install was not updated.
+    """
+    rows = (_install(spark, data_dir)
+            .where(F.col("aid").isNotNull() & F.col("pkgname").isNotNull() & F.col("uptime").isNotNull()
+                   & F.col("type").isin(0, 1, 2))
+            .select("aid", "pkgname", "uptime", "type").distinct()
+            .withColumn("_device_package", F.struct("aid", "pkgname")))
+    paired = with_previous(rows, "_device_package", [F.col("uptime").desc(), F.col("type").desc()],
+                           ["type", "uptime"], prefix="next_")
+    installs = paired.where(F.col("type") == 0)
+    lag = F.when(F.col("next_type") == 1, F.col("next_uptime") - F.col("uptime"))
+    q = F.percentile_approx(lag, [0.5, 0.9], accuracy)
+    return (installs.groupBy("pkgname")
+            .agg(F.count(F.lit(1)).alias("installs"), F.count(lag).alias("updated"), q.alias("q"))
+            .select("pkgname", "installs", "updated", F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p90_ms")))

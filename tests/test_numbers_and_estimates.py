@@ -118,3 +118,36 @@ def test_latency_quantiles_within_rank_error(spark, folder):
             first = values.index(est)
             last = n - 1 - values[::-1].index(est)
             assert first - n / 10000 - 1 <= q * n <= last + n / 10000 + 1
+
+
+def test_install_update_lag_against_brute_force(spark, folder):
+    rows = pq.read_table(os.path.join(folder, "install_status.parquet"),
+                         columns=["aid", "pkgname", "uptime", "type"]).to_pylist()
+    events = {(r["aid"], r["pkgname"], r["uptime"], r["type"]) for r in rows
+              if r["aid"] is not None and r["pkgname"] is not None and r["uptime"] is not None
+              and r["type"] in (0, 1, 2)}
+    by_key = collections.defaultdict(list)
+    for aid, pkg, up, t in events:
+        by_key[(aid, pkg)].append((up, t))
+    installs = collections.Counter()
+    lags = collections.defaultdict(list)
+    for (aid, pkg), seq in by_key.items():
+        seq.sort()
+        for i, (up, t) in enumerate(seq):
+            if t == 0:
+                installs[pkg] += 1
+                if i + 1 < len(seq) and seq[i + 1][1] == 1:
+                    lags[pkg].append(seq[i + 1][0] - up)
+    got = {r.pkgname: r for r in install_jobs.install_update_lag(spark, folder).collect()}
+    assert set(got) == set(installs)
+    for pkg, n in installs.items():
+        row = got[pkg]
+        assert (row.installs, row.updated) == (n, len(lags[pkg]))
+        values = sorted(lags[pkg])
+        if not values:
+            assert row.p50_ms is None and row.p90_ms is None
+            continue
+        for q, est in ((0.5, row.p50_ms), (0.9, row.p90_ms)):
+            first = values.index(est)
+            last = len(values) - 1 - values[::-1].index(est)
+            assert first - len(values) / 10000 - 1 <= q * len(values) <= last + len(values) / 10000 + 1

@@ -17,7 +17,7 @@ from kestrel.operators import custom
 from kestrel.operators.wordcount import tokens
 from kestrel.session import job_folder
 from kestrel.sources.tables import read_table
-from kestrel.streaming.runner import run_until_caught_up
+from kestrel.streaming.runner import read_or_empty, run_until_caught_up
 from kestrel.streaming.sources import text_lines_stream
 
 # DuckDB: install rows of the kept types with the package name length plus the captured offset.
@@ -134,6 +134,6 @@ def state_function(spark: SparkSession, data_dir: str, out: str | None = None) -
 
     run_until_caught_up(updates.writeStream.outputMode("update").foreachBatch(keep)
                         .option("checkpointLocation", f"{base}/checkpoint"))
-    emitted = spark.read.parquet(f"{base}/updates")
+    emitted = read_or_empty(spark, f"{base}/updates", "key STRING, total BIGINT, batch_id BIGINT")
     latest = emitted.groupBy("key").agg(F.max_by("total", "batch_id").alias("total"))
     return latest.select(F.col("key").alias("word"), "total")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 
@@ -53,3 +54,11 @@ def snapshot_writer(out: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
     return write
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """Read a stream's output, or an empty frame of ``schema`` when no batch has written yet."""
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

@@ -12,13 +12,12 @@ import datetime as dt
 import time
 from typing import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.matching import match_counts, match_flags
 from kestrel.sources import topics
-from kestrel.streaming.runner import run_until_caught_up
+from kestrel.streaming.runner import read_or_empty, run_until_caught_up
 
 
 class RefreshingDictionary:
@@ -66,7 +65,7 @@ def match_batches(records: DataFrame, dictionary: RefreshingDictionary, out: str
     """
     spark = records.sparkSession
     last = {"batch_id": -1, "matched_total": 0, "unmatched_total": 0}
-    previous = records_or_empty(spark, out, MATCH_SCHEMA).orderBy(F.col("batch_id").desc()).limit(1).collect()
+    previous = read_or_empty(spark, out, MATCH_SCHEMA).orderBy(F.col("batch_id").desc()).limit(1).collect()
     if previous:
         last.update(previous[0].asDict())
 
@@ -74,7 +73,7 @@ def match_batches(records: DataFrame, dictionary: RefreshingDictionary, out: str
         if batch.isEmpty():
             return
         if batch_id <= last["batch_id"]:
-            base = records_or_empty(spark, out, MATCH_SCHEMA).where(F.col("batch_id") < batch_id) \
+            base = read_or_empty(spark, out, MATCH_SCHEMA).where(F.col("batch_id") < batch_id) \
                 .orderBy(F.col("batch_id").desc()).limit(1).collect()
             before = base[0].asDict() if base else {"matched_total": 0, "unmatched_total": 0}
         else:
@@ -91,7 +90,7 @@ def match_batches(records: DataFrame, dictionary: RefreshingDictionary, out: str
             last.update(row)
 
     run_until_caught_up(records.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
-    return spark.read.schema(MATCH_SCHEMA).parquet(out)
+    return read_or_empty(spark, out, MATCH_SCHEMA)
 
 
 def running_totals(per_batch: DataFrame) -> DataFrame:
@@ -121,7 +120,7 @@ def same_batch_cogroup(counts_stream: DataFrame, dict_stream: DataFrame, out: st
             .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     run_until_caught_up(tagged.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
-    return records_or_empty(counts_stream.sparkSession, out,
+    return read_or_empty(counts_stream.sparkSession, out,
                             "code STRING, counts ARRAY<BIGINT>, names ARRAY<STRING>, batch_id BIGINT")
 
 
@@ -139,12 +138,4 @@ def same_batch_join(counts_stream: DataFrame, dict_stream: DataFrame, out: str,
             .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     run_until_caught_up(tagged.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
-    return records_or_empty(counts_stream.sparkSession, out, "code STRING, cnt BIGINT, name STRING, batch_id BIGINT")
-
-
-def records_or_empty(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """Read per-batch output, or an empty frame when no batch wrote anything."""
-    try:
-        return spark.read.schema(schema).parquet(out)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return read_or_empty(counts_stream.sparkSession, out, "code STRING, cnt BIGINT, name STRING, batch_id BIGINT")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.timefmt import hour_label, tick_start
 from kestrel.operators.wordcount import tokens, word_counts
-from kestrel.streaming.runner import batch_partition_writer, run_until_caught_up, snapshot_writer
+from kestrel.streaming.runner import batch_partition_writer, read_or_empty, run_until_caught_up, snapshot_writer
 
 TICK_SECONDS = 5
 TICK_SCHEMA = "tick_start TIMESTAMP, word STRING, cnt BIGINT"
@@ -45,7 +45,7 @@ def run_partials(stream: DataFrame, fn, out: str, checkpoint: str) -> None:
 
 
 def read_partials(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema + ", batch_id BIGINT").parquet(out)
+    return read_or_empty(spark, out, schema + ", batch_id BIGINT")
 
 
 def stream_tick_counts(stream: DataFrame, out: str, checkpoint: str, tick_seconds: int = TICK_SECONDS) -> DataFrame:
@@ -83,7 +83,7 @@ def running_counts(stream: DataFrame, out: str, checkpoint: str, keep_empty: boo
     writer = counts.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     run_until_caught_up(writer)
     if mode == "complete":
-        return spark.read.parquet(out)
+        return read_or_empty(spark, out, "word STRING, cnt BIGINT")
     updates = read_partials(spark, out, "word STRING, cnt BIGINT")
     return updates.groupBy("word").agg(F.max_by("cnt", "batch_id").alias("cnt"))
 
@@ -130,8 +130,7 @@ def hourly_files(stream: DataFrame, out: str, checkpoint: str, tick_seconds: int
             rows.unpersist()
 
     run_until_caught_up(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
-    rows = stream.sparkSession.read.schema("hour STRING, tick_start TIMESTAMP, word STRING, cnt BIGINT") \
-        .parquet(f"{out}/_rows")
+    rows = read_or_empty(stream.sparkSession, f"{out}/_rows", "hour STRING, tick_start TIMESTAMP, word STRING, cnt BIGINT")
     return merged(rows, ["hour", "tick_start", "word"])
 
 

@@ -251,3 +251,11 @@ def test_partition_lag_counts_from_committed_offsets(spark, small_dir):
     assert got[(topic, part)].committed == mid
     assert 0 < got[(topic, part)].unread < base[(topic, part)].unread
     assert all(got[k].unread == base[k].unread for k in base if k != (topic, part))
+
+
+def test_orderings_on_empty_input(spark):
+    from kestrel.operators.ranking import with_previous
+    empty = spark.createDataFrame([], "k string, t int, v string")
+    assert with_positions(empty, [F.col("t").asc()]).count() == 0
+    assert with_previous(empty, "k", [F.col("t").asc()], ["v"]).count() == 0
+    assert top_k(empty, [F.col("t").asc()], 3).count() == 0

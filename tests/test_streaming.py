@@ -165,3 +165,14 @@ def test_running_match_totals_continue_after_restart(spark, tmp_path):
     drop_records(spark, folder, "r1", ["CN CN"])
     got = match_batches(stream(), cache, out, ckpt)
     assert [tuple(r) for r in running_totals(got).orderBy("batch_id").collect()] == [(0, 1, 1), (1, 3, 1)]
+
+
+def test_streams_without_data_give_empty_results(spark, tmp_path):
+    from kestrel.streaming.word_streams import stream_distinct_per_hour, stream_tick_counts
+    incoming = str(tmp_path / "in")
+    spark.createDataFrame([], TEXT_LINE_SCHEMA).write.parquet(f"{incoming}/empty")
+    stream = lambda: table_stream(spark, f"{incoming}/*", TEXT_LINE_SCHEMA)
+    assert stream_tick_counts(stream(), str(tmp_path / "o1"), str(tmp_path / "c1")).count() == 0
+    assert running_counts(stream(), str(tmp_path / "o2"), str(tmp_path / "c2")).count() == 0
+    assert hourly_files(stream(), str(tmp_path / "o3"), str(tmp_path / "c3")).count() == 0
+    assert stream_distinct_per_hour(stream(), str(tmp_path / "o4"), str(tmp_path / "c4")).count() == 0

@@ -111,17 +111,22 @@ def dedupe_versions(cells: DataFrame) -> DataFrame:
 
 def sorted_unique_cells(cells: DataFrame, partitions: int | None = None) -> DataFrame:
     """Cells deduplicated per ``(rowkey, family, qualifier, version)`` (greatest value kept) and
-    laid out in store file order, with one range shuffle.
+    laid out in store file order, with one range shuffle and one sort.
 
     Range partitioning on the four key columns already brings equal cells together, so the
     de-duplication runs after that single exchange; a hot row key is spread over partitions by
-    its versions, and sorting inside each partition puts every file in key order.
+    its versions. Grouping on the bitwise complement of the version makes the grouping order
+    (ascending keys) the file order (newest version first), so the sort that feeds the grouping
+    also orders the files.
     """
-    keyed = cells.select(*CELL_COLUMNS)
-    ranged = (keyed.repartitionByRange(partitions, *export_order()) if partitions
-              else keyed.repartitionByRange(*export_order()))
-    unique = ranged.groupBy("rowkey", "family", "qualifier", "version").agg(F.max("value").alias("value"))
-    return unique.select(*CELL_COLUMNS).sortWithinPartitions(*export_order())
+    # ~v reverses the order of every 64-bit value without the overflow that -v has at the minimum
+    keyed = cells.select("rowkey", "family", "qualifier", "value", F.bitwise_not("version").alias("_neg_version"))
+    order = [F.col("rowkey").asc(), F.col("family").asc(), F.col("qualifier").asc(), F.col("_neg_version").asc()]
+    ranged = keyed.repartitionByRange(partitions, *order) if partitions else keyed.repartitionByRange(*order)
+    unique = (ranged.groupBy("rowkey", "family", "qualifier", "_neg_version")
+              .agg(F.max("value").alias("value"))
+              .sortWithinPartitions(*order))
+    return unique.select("rowkey", "family", "qualifier", "value", F.bitwise_not("_neg_version").alias("version"))
 
 
 def export_order() -> list[F.Column]:

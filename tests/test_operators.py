@@ -259,3 +259,12 @@ def test_orderings_on_empty_input(spark):
     assert with_positions(empty, [F.col("t").asc()]).count() == 0
     assert with_previous(empty, "k", [F.col("t").asc()], ["v"]).count() == 0
     assert top_k(empty, [F.col("t").asc()], 3).count() == 0
+
+
+def test_sorted_cells_handle_extreme_versions(spark):
+    from kestrel.operators.cells import sorted_unique_cells
+    versions = [-2**63, -1, 0, 5, 2**63 - 1]
+    rows = [("r", "cf1", "q", bytearray(b"\x01"), v) for v in versions] + [("r", "cf1", "q", bytearray(b"\x02"), 5)]
+    df = spark.createDataFrame(rows, "rowkey string, family string, qualifier string, value binary, version bigint")
+    got = [(r.version, bytes(r.value)) for r in sorted_unique_cells(df, 1).collect()]
+    assert got == [(2**63 - 1, b"\x01"), (5, b"\x02"), (0, b"\x01"), (-1, b"\x01"), (-2**63, b"\x01")]

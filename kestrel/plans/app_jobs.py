@@ -82,9 +82,12 @@ def app_num_plus_one(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_name_like(spark: SparkSession, data_dir: str, pattern: str = "%lum%", view: str = "apps") -> DataFrame:
-    """Records whose name matches a SQL LIKE pattern, queried through a named temporary view."""
+    """Records whose name matches a SQL LIKE pattern (``%`` any run, ``_`` one character, no
+    escape character: a backslash matches itself), queried through a named temporary view."""
     _records(spark, data_dir).createOrReplaceTempView(view)
-    return spark.sql(f"SELECT pkname, country, gpcategory, num FROM {view} WHERE pkname LIKE :pattern",
+    # Spark escapes with a backslash unless told otherwise; name a control character the pattern lacks
+    escape = next(c for c in map(chr, range(1, 32)) if c not in pattern)
+    return spark.sql(f"SELECT pkname, country, gpcategory, num FROM {view} WHERE pkname LIKE :pattern ESCAPE '{escape}'",
                      args={"pattern": pattern})
 
 

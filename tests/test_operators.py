@@ -268,3 +268,11 @@ def test_sorted_cells_handle_extreme_versions(spark):
     df = spark.createDataFrame(rows, "rowkey string, family string, qualifier string, value binary, version bigint")
     got = [(r.version, bytes(r.value)) for r in sorted_unique_cells(df, 1).collect()]
     assert got == [(2**63 - 1, b"\x01"), (5, b"\x02"), (0, b"\x01"), (-1, b"\x01"), (-2**63, b"\x01")]
+
+
+def test_name_pattern_has_no_escape_character(spark, small_dir):
+    from kestrel.plans import app_jobs
+    names = {r.pkname for r in app_jobs.app_name_like(spark, small_dir, pattern="%").collect()}
+    assert names
+    assert app_jobs.app_name_like(spark, small_dir, pattern="%\\%").count() == \
+        sum(1 for n in names if n is not None and n.endswith("\\"))

@@ -272,7 +272,8 @@ def test_sorted_cells_handle_extreme_versions(spark):
 
 def test_name_pattern_has_no_escape_character(spark, small_dir):
     from kestrel.plans import app_jobs
-    names = {r.pkname for r in app_jobs.app_name_like(spark, small_dir, pattern="%").collect()}
+    names = [r.pkname for r in app_jobs.app_name_like(spark, small_dir, pattern="%").collect()]
     assert names
     assert app_jobs.app_name_like(spark, small_dir, pattern="%\\%").count() == \
-        sum(1 for n in names if n is not None and n.endswith("\\"))
+        sum(1 for n in names if n.endswith("\\"))
+    assert app_jobs.app_name_like(spark, small_dir, pattern="%.%").count() == sum(1 for n in names if "." in n)

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, StructType
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
@@ -40,7 +41,7 @@ def generate_rows(df: DataFrame, fn: Callable[..., list], args: list[str], keep:
     ``"i int, token string"``). Rows reach Python in Arrow batches, and the returned lists are
     exploded by Spark, so only the caller's function itself runs per row.
     """
-    element = "array<struct<" + ",".join(":".join(part.strip().split(None, 1)) for part in schema.split(",")) + ">>"
+    element = ArrayType(StructType.fromDDL(schema))
 
     def apply(*columns: pd.Series) -> pd.Series:
         return pd.Series([fn(*vals) or [] for vals in zip(*columns)])

@@ -277,3 +277,10 @@ def test_name_pattern_has_no_escape_character(spark, small_dir):
     assert app_jobs.app_name_like(spark, small_dir, pattern="%\\%").count() == \
         sum(1 for n in names if n.endswith("\\"))
     assert app_jobs.app_name_like(spark, small_dir, pattern="%.%").count() == sum(1 for n in names if "." in n)
+
+
+def test_generator_with_nested_output_types(spark):
+    df = spark.createDataFrame([("a b",), ("",)], "line string")
+    got = custom.generate_rows(df, lambda s: [(t, {t: len(t)}) for t in s.split(" ")] if s else [], ["line"], ["line"],
+                               "token string, sizes map<string,int>")
+    assert sorted((r.token, r.sizes) for r in got.collect()) == [("a", {"a": 1}), ("b", {"b": 1})]

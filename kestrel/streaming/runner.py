@@ -42,10 +42,8 @@ def batch_partition_writer(out: str, fn: Callable[[DataFrame, int], DataFrame |
             return
         w = result.write.mode("overwrite")
         if partition_by:
-            w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-            w.format(fmt).save(f"{out}/batch_id={batch_id}")
-        else:
-            w.format(fmt).save(f"{out}/batch_id={batch_id}")
+            w = w.partitionBy(*partition_by)
+        w.format(fmt).save(f"{out}/batch_id={batch_id}")
     return write
 
 

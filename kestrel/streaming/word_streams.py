@@ -45,6 +45,7 @@ def run_partials(stream: DataFrame, fn, out: str, checkpoint: str) -> None:
 
 
 def read_partials(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """All per-batch partial rows written under ``out``, with their ``batch_id``."""
     return read_or_empty(spark, out, schema + ", batch_id BIGINT")
 
 

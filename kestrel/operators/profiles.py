@@ -45,14 +45,13 @@ def partition_sizes(df: DataFrame) -> DataFrame:
     return sizes.withColumn("partitions", F.count(F.lit(1)).over(Window.partitionBy()))
 
 
-def daily_load_counters(rows: DataFrame, day_col: str, millis_col: str) -> DataFrame:
-    """Per day: rows, repeated rows (rows minus distinct rows) and rows dated before their day.
+def repeat_groups(rows: DataFrame) -> DataFrame:
+    """Equal rows collapsed with their multiplicity ``_n`` (nulls compare equal)."""
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
 
-    One pass: rows are first grouped on all columns (equal rows collapse with their multiplicity,
-    nulls comparing equal), then the groups are summed per day.
-    """
-    cols = rows.columns
-    groups = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+
+def counters_from_groups(groups: DataFrame, day_col: str, millis_col: str) -> DataFrame:
+    """Per day: rows, repeated rows (rows minus distinct rows) and rows dated before their day."""
     day = F.try_to_date(F.col(day_col), "yyyyMMdd")
     late = F.col(millis_col).isNotNull() & (utc_date_of_millis(F.col(millis_col)) < day)
     return groups.groupBy(day_col).agg(
@@ -60,3 +59,29 @@ def daily_load_counters(rows: DataFrame, day_col: str, millis_col: str) -> DataF
         F.sum(F.col("_n") - 1).alias("repeated_rows"),
         F.sum(F.when(late, F.col("_n")).otherwise(0)).alias("late_rows"),
     )
+
+
+def daily_load_counters(rows: DataFrame, day_col: str, millis_col: str) -> DataFrame:
+    """Per day: rows, repeated rows (rows minus distinct rows) and rows dated before their day.
+
+    One pass: rows are first grouped on all columns (equal rows collapse with their multiplicity,
+    nulls comparing equal), then the groups are summed per day.
+    """
+    return counters_from_groups(repeat_groups(rows), day_col, millis_col)
+
+
+def load_with_counters(rows: DataFrame, out: str, day_col: str, millis_col: str, counters_out: str) -> DataFrame:
+    """Write ``rows`` partitioned by ``day_col`` to ``out`` and, from the same pass over the input,
+    the per-day counters to ``counters_out``; returns the counters.
+
+    The input is read once into groups of equal rows (kept for the two writes and released after);
+    the loaded table gets every row back, repeats included.
+    """
+    groups = repeat_groups(rows).persist()
+    try:
+        restored = groups.select(*rows.columns, F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_k"))
+        restored.drop("_k").write.mode("overwrite").partitionBy(day_col).parquet(out)
+        counters_from_groups(groups, day_col, millis_col).write.mode("overwrite").parquet(counters_out)
+    finally:
+        groups.unpersist()
+    return rows.sparkSession.read.parquet(counters_out)

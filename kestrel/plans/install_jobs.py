@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.cleaning import clean_null_like
 from kestrel.functions.timefmt import hour_label_from_millis, utc_date_of_millis
 from kestrel.operators.joins import lookup
-from kestrel.operators.profiles import daily_load_counters, emptiness, partition_sizes, value_counts
+from kestrel.operators.profiles import emptiness, load_with_counters, partition_sizes, value_counts
 from kestrel.operators.ranking import with_previous
 from kestrel.operators.sinks import write_formats
 from kestrel.session import job_folder
@@ -221,16 +221,18 @@ def install_country_report(spark: SparkSession, data_dir: str, as_of: str = DEFA
     return lookup(counts, names, "country", "code").select("country", "name", "rows")
 
 
-def install_daily_load_stats(spark: SparkSession, data_dir: str,
+def install_daily_load_stats(spark: SparkSession, data_dir: str, out: str | None = None,
                              observation: Observation | None = None) -> DataFrame:
-    """Per report day: rows, repeated rows and late rows, counted in the same pass as the load.
+    """Load install_status into a table partitioned by report day and return, as a side result of
+    the same pass, per day: rows, repeated rows and late rows (uptime on an earlier UTC date).
 
     With an ``observation``, the load's overall row count is also reported as ``rows``.
     """
     rows = _install(spark, data_dir)
     if observation is not None:
         rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
-    return daily_load_counters(rows, "dt", "uptime")
+    base = out or job_folder(spark, "install_daily_load")
+    return load_with_counters(rows, f"{base}/table", "dt", "uptime", f"{base}/counters")
 
 
 def approx_distinct_devices_per_package(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:

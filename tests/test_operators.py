@@ -20,6 +20,7 @@ from kestrel.operators.profiles import daily_load_counters, emptiness
 from kestrel.operators.ranking import top_k, top_n_per_group, with_positions
 from kestrel.operators.wordcount import word_counts
 from kestrel.sources.install_status import by_position
+from kestrel.sources.tables import read_table
 
 
 def test_positions_are_a_total_order(spark):
@@ -284,3 +285,13 @@ def test_generator_with_nested_output_types(spark):
     got = custom.generate_rows(df, lambda s: [(t, {t: len(t)}) for t in s.split(" ")] if s else [], ["line"], ["line"],
                                "token string, sizes map<string,int>")
     assert sorted((r.token, r.sizes) for r in got.collect()) == [("a", {"a": 1}), ("b", {"b": 1})]
+
+
+def test_load_keeps_every_row_and_reports_counters(spark, odd_dir, tmp_path):
+    from kestrel.plans import install_jobs
+    counters = {r.dt: r for r in install_jobs.install_daily_load_stats(spark, odd_dir, out=str(tmp_path)).collect()}
+    loaded = spark.read.parquet(str(tmp_path / "table"))
+    source = read_table(spark, odd_dir, "install_status")
+    assert loaded.count() == source.count() == sum(r.rows for r in counters.values())
+    assert loaded.exceptAll(source.select(*loaded.columns)).count() == 0
+    assert source.select(*loaded.columns).exceptAll(loaded).count() == 0

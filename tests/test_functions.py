@@ -136,3 +136,11 @@ def test_hour_labels_and_ticks(spark):
 def test_other_widths_are_null(spark, width):
     df = spark.createDataFrame([(bytearray(b"\x01" * width),)], "b binary")
     assert df.select(decode_int("b").alias("i")).first().i is None
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet="+-0123456789１٣.aX \t", min_size=0, max_size=12), min_size=1, max_size=15))
+def test_int32_rule_matches_brute_force(spark, tokens):
+    rows = one_col(spark, tokens).select("s", int32_value("s").alias("v")).collect()
+    for r in rows:
+        assert r.v == python_int32(r.s), r.s

@@ -61,3 +61,14 @@ def test_no_python_in_native_jobs(spark, small_dir, job):
     plan = plan_of(job(spark, small_dir))
     assert not any(node in plan for node in PYTHON_NODES)
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_bulk_export_shuffles_and_sorts_once(spark, small_dir):
+    from kestrel.operators.cells import sorted_unique_cells
+    cells = sorted_unique_cells(cell_jobs.install_cells(read_table(spark, small_dir, "install_status")))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        cells.explain()
+    physical = buf.getvalue()
+    assert physical.count("Exchange rangepartitioning") == 1 and "hashpartitioning" not in physical
+    assert physical.count("Sort [") == 1

@@ -11,6 +11,7 @@ A vocabulary is a rank file with one line per token: the token in base64, a spac
 from __future__ import annotations
 
 import base64
+import os
 from collections.abc import Iterator
 from itertools import chain
 
@@ -148,6 +149,11 @@ class Encoder:
         return b"".join(map(self.vocabulary.tokens.__getitem__, ids))
 
 
+def default_rank_path() -> str:
+    """The vocabulary for many languages in the folder that TOKENIZER_DIR names."""
+    return "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def rank_file(spark: SparkSession, path: str) -> bytes:
     """Content of a rank file, read through Spark so that any file system will do."""
     return bytes(spark.read.format("binaryFile").load(path).first()["content"])
@@ -190,11 +196,8 @@ def decode_ids(encoded: DataFrame, ranks: bytes, ids_col: str = "token_ids", tex
 
 def document_tokens(spark: SparkSession, data_dir: str, rank_path: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its ids and of the bytes they decode to."""
-    import os
-
-    path = rank_path or "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = encode_texts(docs, rank_file(spark, path), decoded_col="decoded")
+    encoded = encode_texts(docs, rank_file(spark, rank_path or default_rank_path()), decoded_col="decoded")
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

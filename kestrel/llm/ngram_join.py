@@ -65,16 +65,17 @@ def set_keys(grams: np.ndarray, percent: int) -> np.ndarray:
 
 
 def count_vector(grams: np.ndarray) -> np.ndarray:
-    """Elements per group, in a power of two of groups, at least half as many as elements."""
+    """Elements per group in single bytes, in a power of two of groups, at least half as many as elements."""
     bits = max(5, int(len(grams) // 2).bit_length())
-    return np.minimum(np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits),
-                      65535).astype(np.uint16)
+    while (counts := np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)).max() > 255:
+        bits += 1
+    return counts.astype(np.uint8)
 
 
 def _folded(vectors: list[np.ndarray]) -> np.ndarray:
     """Vectors of different lengths brought to the shortest by adding up neighbouring groups."""
     width = min(map(len, vectors))
-    return np.stack([v if len(v) == width else v.reshape(width, -1).sum(axis=1) for v in vectors])
+    return np.stack([v.reshape(width, -1).sum(axis=1, dtype=np.uint16) for v in vectors])
 
 
 def _set_hash(grams: np.ndarray) -> int:
@@ -175,7 +176,7 @@ def _candidate_pairs(percent: int, rest: bool):
     """
     def of_group(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         nodes, sizes = table["node"].to_numpy(), table["n_shingles"].to_numpy()
-        points = _folded([np.frombuffer(x, np.uint16) for x in table["counts"].to_pylist()])
+        points = _folded([np.frombuffer(x, np.uint8) for x in table["counts"].to_pylist()])
         component = table["component"].to_numpy() if rest else None
         a, b, most = pairs_within(points, sizes, percent, component)
         swap = nodes[a] > nodes[b]
@@ -260,16 +261,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     nodes = (profiles.join(candidates, "node", "left_semi").groupBy("node")
              .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"),
                   F.first("counts").alias("counts")).checkpoint())
-    members = _in_blocks(groups).join(nodes.drop("id"), "node")
 
-    def pairs(members: DataFrame, rest: bool) -> DataFrame:
-        return (members.repartition("group", "block").sortWithinPartitions("group", "block")
+    def pairs(groups: DataFrame, rest: bool) -> DataFrame:
+        return (_in_blocks(groups).join(nodes.drop("id"), "node").repartition("group", "block").sortWithinPartitions("group", "block")
                 .mapInArrow(_candidate_pairs(percent, rest), "a long, b long").distinct())
 
-    first = _verify(pairs(members, False).checkpoint(), docs, nodes, size, percent).checkpoint()
+    first = _verify(pairs(groups, False).checkpoint(), docs, nodes, size, percent).checkpoint()
     near = connected_components(first.where("linked"))
-    grouped = members.join(near.checkpoint(), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    left = pairs(grouped, True).join(first, ["a", "b"], "left_anti").checkpoint()
+    named = groups.join(near.checkpoint(), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = named.groupBy("group").agg((F.min("component") < F.max("component")).alias("split")).where("split")
+    left = pairs(named.join(split.select("group"), "group", "left_semi").checkpoint(), True).join(first, ["a", "b"], "left_anti").checkpoint()
     second = _verify(left, docs, nodes, size, percent).where("linked").checkpoint()
     links = first.where("linked").unionByName(second).select("a", "b")
     linked = connected_components(links) if not second.isEmpty() else near

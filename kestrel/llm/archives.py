@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import uuid
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
@@ -111,7 +112,7 @@ def _read(spark: SparkSession, path: str, records: Callable[[BinaryIO], Iterator
         for batch in batches:
             for content in batch.column(0):
                 data = content.as_buffer()
-                file = pa.BufferReader(data)
+                file = io.BufferedReader(pa.BufferReader(data))
                 rows, held = [], 0
                 for record in records(gzip.GzipFile(fileobj=file) if data.slice(0, 2).to_pybytes() == b"\x1f\x8b" else file):
                     rows.append({name: record[name] for name in schema.names})

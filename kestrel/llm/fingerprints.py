@@ -40,7 +40,7 @@ def _samples(word: Column, log_weights: list[Column], number: int) -> list[Colum
     for log_weight in log_weights:
         level = F.floor(log_weight / r + b)
         score = F.greatest(F.lit(-1000.0), F.least(F.lit(1000.0), log_c - r * (level - b + 1))) * float(1 << 20)
-        identity = F.xxhash64(word, level).bitwiseAND(F.lit((1 << 32) - 1))
+        identity = word.bitwiseXOR(F.shiftleft(level, 8)).bitwiseAND(F.lit((1 << 32) - 1))
         out.append(F.shiftleft(score.cast("long"), 32).bitwiseOR(identity))
     return out
 
@@ -53,9 +53,8 @@ def fingerprints(texts: DataFrame, keys: list[str], text_cols: list[str], sample
     partitioned by some of the keys already, nothing is shuffled.
     """
     texts = texts.select(*keys, F.posexplode(F.array(*text_cols)).alias("version", "text"))
-    found = F.filter(F.split(F.lower("text"), r"[ \t-\r]+"), lambda w: w != "")
-    words = texts.select(*keys, "version", F.explode_outer(found).alias("word"))
-    counts = [F.sum(((F.col("version") == i) & F.col("word").isNotNull()).cast("int")).alias(f"n{i}")
+    words = texts.select(*keys, "version", F.explode_outer(F.split(F.lower("text"), r"[ \t-\r]+")).alias("word"))
+    counts = [F.sum(((F.col("version") == i) & (F.coalesce("word", F.lit("")) != "")).cast("int")).alias(f"n{i}")
               for i in range(len(text_cols))]
     weights = words.select(*keys, "version", "word", F.xxhash64("word").alias("term")).groupBy(*keys, "term").agg(*counts)
     logs = [F.when(F.col(f"n{i}") > 0, F.log(F.greatest(F.col(f"n{i}"), F.lit(1)).cast("double")))

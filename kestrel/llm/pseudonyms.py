@@ -27,7 +27,8 @@ _IP = r"(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))"
 _DATE = (r"(?P<date>(?<![\w.,/-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})"
          r"(?![\w/-]|[.,]\d))")
 _SSN = r"(?P<national_id>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
-_PHONE = (r"(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
+_PHONE = (r"(?P<phone>(?<![\w+])(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+          r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
           r"|\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|\d{3}(?P<gap>[.-])\d{3}(?P=gap)\d{4})(?!\w))")
 _CARD = (r"(?P<card>(?<!\w)(?:\d{13,19}|\d{4}(?P<by>[ -])\d{4}(?P=by)\d{4}(?P=by)\d{4}"
          r"|\d{4}(?P<by6>[ -])\d{6}(?P=by6)\d{5})(?!\w))")

@@ -21,8 +21,9 @@ def java_split(text, sep: str = " ") -> Column:
     ``[]``. Spark's own ``split`` keeps the trailing empties, so they are trimmed first.
     """
     s = _col(text)
-    quoted = "\\Q" + sep + "\\E"
-    trimmed = F.regexp_replace(s, quoted + "+\\z", "")
+    # a single character, escaped if need be, is split on without a regular expression
+    quoted = sep if sep.isalnum() or sep.isspace() else "\\" + sep
+    trimmed = F.rtrim(s, F.lit(sep))
     return (F.when(s == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, quoted)))

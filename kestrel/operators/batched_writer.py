@@ -7,6 +7,7 @@ it at the end; the job returns one receipt row per partition.
 
 from __future__ import annotations
 
+import re
 import uuid
 from typing import Iterator, Protocol
 
@@ -37,8 +38,8 @@ class ParquetFolderWriter:
         self.folder = folder
 
     def open(self, partition: int, schema: pa.Schema) -> Connection:
-        if "://" in self.folder:
-            fs, base = pafs.FileSystem.from_uri(self.folder)
+        if ":/" in self.folder:   # Hadoop writes file:/path, Arrow reads file:///path
+            fs, base = pafs.FileSystem.from_uri(re.sub("^file:/+", "file:///", self.folder))
         else:
             fs, base = pafs.LocalFileSystem(), self.folder
         fs.create_dir(base, recursive=True)
@@ -59,12 +60,18 @@ class _ParquetConnection:
         self.writer.close()
         self.fs.move(self.temp, self.final)
 
+    def abort(self) -> None:
+        self.writer.close()
+        self.fs.delete_file(self.temp)
+
 
 def deliver_in_batches(df: DataFrame, writer, batch_size: int = 1000) -> DataFrame:
     """Send every row of ``df`` to ``writer`` and return ``partition, rows, calls`` receipts.
 
     ``writer.open(partition, schema)`` is called once per partition; each ``put`` receives at most
     ``batch_size`` rows; ``close`` runs after the partition's last row.
+    After an error a connection's ``abort`` is called instead, or ``close`` if it has none. Reading the
+    receipts delivers the rows, so save them before reading them more than once.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be positive")
@@ -83,20 +90,25 @@ def deliver_in_batches(df: DataFrame, writer, batch_size: int = 1000) -> DataFra
             calls += 1
             rows += table.num_rows
 
-        for batch in batches:
-            if conn is None:
-                conn = writer.open(partition, batch.schema)
-            pending.append(batch)
-            held += batch.num_rows
-            while held >= batch_size:
-                table = pa.Table.from_batches(pending)
-                flush(table.slice(0, batch_size))
-                rest = table.slice(batch_size)
-                pending = rest.to_batches()
-                held = rest.num_rows
-        if conn is not None:
+        try:
+            for batch in batches:
+                if conn is None:
+                    conn = writer.open(partition, batch.schema)
+                pending.append(batch)
+                held += batch.num_rows
+                while held >= batch_size:
+                    table = pa.Table.from_batches(pending)
+                    flush(table.slice(0, batch_size))
+                    rest = table.slice(batch_size)
+                    pending = rest.to_batches()
+                    held = rest.num_rows
             if held:
                 flush(pa.Table.from_batches(pending))
+        except BaseException:
+            if conn is not None:
+                getattr(conn, "abort", conn.close)()
+            raise
+        if conn is not None:
             conn.close()
         yield pa.RecordBatch.from_pydict(
             {"partition": [partition], "rows": [rows], "calls": [calls]},

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from decimal import MAX_EMAX, Decimal, localcontext
+from functools import reduce
+from operator import mul
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,8 +58,7 @@ def two_level_aggregate(tokens: DataFrame, seed: int, buckets: int, bucket_keys:
     Buckets come from ``bucket_col`` (values 0..buckets-1) or from a hash of ``bucket_keys`` —
     never from the physical layout — so the result is reproducible. Per-bucket sums are combined
     before the shuffle; the product runs over at most ``buckets`` rows, empty buckets included.
-    It is exact as ``DECIMAL(38,0)`` and null once it no longer fits; ``product_log10`` and
-    ``product_sign`` still describe it then.
+    ``product`` is exact at any size, as text; ``product_log10`` and ``product_sign`` describe it too.
     """
     spark = tokens.sparkSession
     if bucket_col is not None:
@@ -64,17 +68,11 @@ def two_level_aggregate(tokens: DataFrame, seed: int, buckets: int, bucket_keys:
     sums = (tokens.where(F.col("value").isNotNull())
             .groupBy(bucket.alias("bucket")).agg(F.sum("value").cast("bigint").alias("bucket_sum")))
     every = spark.range(buckets).select(F.col("id").cast("int").alias("bucket"))
-    per_bucket = (every.join(sums, "bucket", "left")
-                  .select("bucket", (F.lit(seed) + F.coalesce("bucket_sum", F.lit(0))).cast("decimal(38,0)").alias("factor")))
-    factors = F.collect_list("factor")
-    start = F.lit(seed).cast("decimal(38,0)")
-    product = F.aggregate(factors, start, lambda acc, x: F.try_multiply(acc, x))
-    return per_bucket.agg(
-        F.lit(buckets).alias("buckets"),
-        F.lit(seed).cast("bigint").alias("seed"),
-        product.alias("product"),
-        (F.log10(F.abs(F.lit(seed))) + F.sum(F.log10(F.abs("factor")))).alias("product_log10"),
-        F.when(F.count_if(F.col("factor") == 0) > 0, 0)
-        .otherwise(F.when(F.pmod(F.count_if(F.col("factor") < 0) + F.lit(1 if seed < 0 else 0), F.lit(2)) == 1, -1)
-                   .otherwise(1)).alias("product_sign"),
-    )
+    per_bucket = every.join(sums, "bucket", "left").select(F.coalesce("bucket_sum", F.lit(0)).alias("sum")).collect()
+    factors = [seed, *[seed + row["sum"] for row in per_bucket]]   # one number per bucket
+    with localcontext(prec=20 * len(factors) + 20, Emax=MAX_EMAX):
+        product = reduce(mul, map(Decimal, factors))
+    log10 = None if product == 0 else sum(math.log10(abs(f)) for f in factors)
+    sign = (product > 0) - (product < 0)
+    return spark.createDataFrame([(buckets, seed, f"{product:f}", log10, sign)],
+                                 "buckets int, seed bigint, product string, product_log10 double, product_sign int")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -39,10 +39,9 @@ def value_counts(df: DataFrame, column: str, cnt: str = "cnt") -> DataFrame:
 
 
 def partition_sizes(df: DataFrame) -> DataFrame:
-    """``partition_id, rows, partitions``: rows in each partition of ``df`` and how many partitions hold rows."""
+    """``partition_id, rows, partitions``: rows in each partition that has any, and the number of all partitions."""
     sizes = df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("rows"))
-    # one row per partition, so this window covers a table bounded by the partition count
-    return sizes.withColumn("partitions", F.count(F.lit(1)).over(Window.partitionBy()))
+    return sizes.withColumn("partitions", F.lit(df.rdd.getNumPartitions()).cast("bigint"))
 
 
 def repeat_groups(rows: DataFrame) -> DataFrame:
@@ -80,7 +79,8 @@ def load_with_counters(rows: DataFrame, out: str, day_col: str, millis_col: str,
     groups = repeat_groups(rows).persist()
     try:
         restored = groups.select(*rows.columns, F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_k"))
-        restored.drop("_k").write.mode("overwrite").partitionBy(day_col).parquet(out)
+        # a static overwrite also removes days that the input no longer has
+        restored.drop("_k").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(day_col).parquet(out)
         counters_from_groups(groups, day_col, millis_col).write.mode("overwrite").parquet(counters_out)
     finally:
         groups.unpersist()

@@ -57,12 +57,15 @@ def _records(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) ->
 
 def app_json_load(spark: SparkSession, data_dir: str, quarantine_out: str | None = None,
                   print_schema: bool = True) -> DataFrame:
-    """Typed app records with their file name; malformed lines are written to a quarantine folder."""
+    """Typed app records with their file name; malformed lines are written to a quarantine folder.
+
+    The schema printed is the one inferred from the records, with fields that the result leaves out.
+    """
     lines = read_table(spark, data_dir, "app_json")
     recs, bad = app_json.load(lines)
     bad.write.mode("overwrite").parquet(quarantine_out or job_folder(spark, "app_json_quarantine"))
     if print_schema:
-        recs.printSchema()
+        print(app_json.inferred_schema(app_json.classify_lines(lines)))
     return recs
 
 

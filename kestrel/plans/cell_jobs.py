@@ -16,8 +16,9 @@ from kestrel.operators.batched_writer import ParquetFolderWriter, deliver_in_bat
 from kestrel.operators.cells import (current_cells, decode_typed, device_rows, key_range,
                                      read_store, row_values, rows_to_cells, write_load)
 from kestrel.operators.ranking import with_positions
-from kestrel.session import job_folder
+from kestrel.session import job_folder, shared_folder
 from kestrel.sources.tables import read_table
+from kestrel.streaming.runner import read_or_empty
 
 # DuckDB: current value of every cell (greatest version, then greatest value).
 CELL_LATEST_VALUES_SQL = """
@@ -204,15 +205,16 @@ def cell_batched_write(spark: SparkSession, data_dir: str, batch_size: int = 100
     """Deliver site cells to a writer, one connection per partition, ``batch_size`` cells per call.
 
     Without a ``writer`` the cells go to Parquet files in ``out`` (one file per partition), and the
-    delivered cells are read back from there.
+    delivered cells are read back from there. With one, the result is its receipts; they are saved
+    first, so reading them delivers nothing again.
     """
     cells = site_cells(read_table(spark, data_dir, "site_registry"))
     folder = out or job_folder(spark, "cell_batched_write", fresh=True)
-    receipts = deliver_in_batches(cells, writer or ParquetFolderWriter(folder), batch_size)
-    receipts.agg(F.sum("rows")).collect()
-    if writer is not None:
-        return receipts
-    return spark.read.parquet(folder).select("rowkey", "family", "qualifier", "value", "version")
+    shared_folder(spark)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)     # the folder as Spark itself would find it
+    whole = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    receipts = deliver_in_batches(cells, writer or ParquetFolderWriter(whole), batch_size).checkpoint()
+    return receipts if writer is not None else read_or_empty(spark, folder, cells.schema)
 
 
 def device_profile_from_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ line), number files of the same shape (``number_lines``) and download logs (``lo
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +80,9 @@ FROM (SELECT * FROM text_lines ORDER BY file_name, line_no LIMIT 20)
 NODE_HOURLY_TRAFFIC_SQL = r"""
 WITH f AS (SELECT CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
                        ELSE string_split(rtrim(line, ' '), ' ') END AS p FROM log_lines),
-ok AS (SELECT * FROM f WHERE len(p) >= 7 AND regexp_matches(p[1], '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:'))
+ok AS (SELECT * FROM f WHERE len(p) >= 7 AND regexp_matches(p[1], '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:')
+       AND p[2] <> '' AND regexp_matches(p[3], '^[A-Z]+$') AND regexp_matches(p[4], '^[1-5][0-9][0-9]$')
+       AND regexp_matches(p[6], '^[0-9]{1,18}$') AND regexp_matches(p[7], '^[0-9]{1,18}$'))
 SELECT p[2] AS node, substr(p[1], 1, 4) || substr(p[1], 6, 2) || substr(p[1], 9, 2) || substr(p[1], 12, 2) AS hour,
        count(*) AS requests,
        count(*) FILTER (WHERE regexp_matches(p[4], '^[45][0-9][0-9]$')) AS error_requests,
@@ -191,11 +195,18 @@ def _digits(field):
 
 
 def _well_formed_logs(spark: SparkSession, data_dir: str, observation: Observation | None, name: str) -> DataFrame:
-    """Download-log lines with 7+ fields and an ISO time in field 0, as ``node, hour, status, bytes,
-    latency``; other lines are counted as ``rejected_lines`` through the observation."""
+    """Download-log lines as ``node, hour, status, bytes, latency``.
+
+    A doubled space shifts the fields after it, so time, node, method, status, bytes and latency must all
+    look right; other lines are counted as ``rejected_lines`` through the observation.
+    """
     logs = read_table(spark, data_dir, "log_lines").select(java_split(F.col("line")).alias("f"))
     when = F.col("f")[0]
-    well_formed = (F.size("f") >= 7) & when.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:")
+    field = partial(F.get, "f")
+    well_formed = F.coalesce(
+        (F.size("f") >= 7) & field(0).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:") & (field(1) != "")
+        & field(2).rlike(r"^[A-Z]+\z") & field(3).rlike(r"^[1-5][0-9][0-9]\z")
+        & _digits(field(5)).isNotNull() & _digits(field(6)).isNotNull(), F.lit(False))
     obs = observation or Observation(name)
     logs = logs.observe(obs, F.count_if(~well_formed).alias("rejected_lines"))
     hour = F.concat(F.substring(when, 1, 4), F.substring(when, 6, 2), F.substring(when, 9, 2), F.substring(when, 12, 2))
@@ -208,9 +219,8 @@ def node_hourly_traffic(spark: SparkSession, data_dir: str, observation: Observa
     """Per edge node (field 1) and UTC hour of the request time (field 0): requests, error
     requests (status 4xx/5xx), total bytes (field 5) and the largest latency in ms (field 6).
 
-    Lines with fewer than 7 fields or without an ISO time in field 0 are set aside and counted as
-    ``rejected_lines`` through ``observation``; non-numeric byte or latency fields are left out of
-    the sums but the request still counts.
+    Lines whose fields are missing, shifted or malformed are set aside and counted as
+    ``rejected_lines`` through ``observation``.
     """
     rows = _well_formed_logs(spark, data_dir, observation, "node_hourly_traffic_rejected")
     return rows.groupBy("node", "hour").agg(

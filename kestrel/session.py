@@ -31,7 +31,13 @@ def build_session(master: str | None = None, app_name: str = "kestrel",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
+    if not (master or "").startswith("local") and not shuffle_partitions:
+        # shuffles start with many small partitions, which adaptive execution merges to a good size
+        conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = "8192"
+        conf["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

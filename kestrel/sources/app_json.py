@@ -21,28 +21,44 @@ INTEGER_FIELDS = ("num",)
 _JSON_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+\z"
 
 
+def one_json_object(text):
+    """``text`` as a ``VARIANT`` when it holds exactly one JSON object, else null.
+
+    The parser stops after the first value, so the text is put into a list in front of a marker: if
+    anything follows the object, the marker is not the second element.
+    """
+    body = F.regexp_replace(text, _JSON_SPACE, "")
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end of text"]')))
+    alone = F.try_variant_get(pair, "$[1]", "string") == "end of text"
+    return F.when(body.startswith("{") & alone, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def _field_type(v, name: str):
-    return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
+    return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
 
 
 def json_field_string(v, name: str):
     """The field as text when it is a JSON string, else null."""
-    return F.when(_field_type(v, name) == "STRING", F.variant_get(v, f"$.{name}", "string"))
+    return F.when(_field_type(v, name) == "STRING", F.try_variant_get(v, f"$.{name}", "string"))
 
 
 def json_field_integer(v, name: str):
     """The field when it is a JSON integer that fits 64 bits, else null (strings and fractions too)."""
-    return F.when(_field_type(v, name) == "BIGINT", F.variant_get(v, f"$.{name}", "bigint"))
+    return F.when(_field_type(v, name) == "BIGINT", F.try_variant_get(v, f"$.{name}", "bigint"))
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``kind`` (``record``, ``blank`` or ``malformed``) and the parsed ``doc`` to each line."""
-    body = F.regexp_replace(F.col(line_col), _JSON_SPACE, "")
-    doc = F.try_parse_json(body)
     kind = (F.when(is_blank(F.col(line_col)), F.lit("blank"))
-            .when(body.startswith("{") & doc.isNotNull(), F.lit("record"))
+            .when(F.col("doc").isNotNull(), F.lit("record"))
             .otherwise(F.lit("malformed")))
-    return lines.withColumn("doc", doc).withColumn("kind", kind)
+    return lines.withColumn("doc", one_json_object(F.col(line_col))).withColumn("kind", kind)
+
+
+def inferred_schema(classified: DataFrame) -> str:
+    """The schema that all records together have, extra fields included, as a DDL string."""
+    found = classified.where(F.col("kind") == "record").agg(F.schema_of_variant_agg("doc")).first()[0]
+    return found or "OBJECT<>"
 
 
 def records(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

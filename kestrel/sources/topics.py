@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import java_split
 from kestrel.functions.timefmt import tick_start
+from kestrel.sources.app_json import one_json_object
 
 INSTALL_CODE_TOPICS = ("install-codes-a", "install-codes-b", "install-codes-c")
 TYPED_TOPIC = "typed-records"
@@ -91,17 +92,16 @@ def typed_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     recs = records.where(F.col("topic") == TYPED_TOPIC).dropDuplicates(["partition", "offset"]) \
         .where(F.col("value").isNotNull())
     text = F.col("value").cast("string")
-    body = F.regexp_replace(text, r"^[ \t\n\r]+|[ \t\n\r]+\z", "")
-    doc = F.when(F.is_valid_utf8(text) & body.startswith("{"), F.try_parse_json(body))
+    doc = F.when(F.is_valid_utf8(text), one_json_object(text))
     parsed = recs.withColumn("doc", doc)
-    v_type = F.schema_of_variant(F.variant_get("doc", "$.value", "variant"))
-    n_type = F.schema_of_variant(F.variant_get("doc", "$.name", "variant"))
-    value = F.variant_get("doc", "$.value", "bigint")
+    v_type = F.schema_of_variant(F.try_variant_get("doc", "$.value", "variant"))
+    n_type = F.schema_of_variant(F.try_variant_get("doc", "$.name", "variant"))
+    value = F.try_variant_get("doc", "$.value", "bigint")
     decoded = (parsed.where(F.col("doc").isNotNull())
                .select("partition", "offset",
                        F.when((v_type == "BIGINT") & value.between(-2147483648, 2147483647), value.cast("int"))
                        .alias("value"),
-                       F.when(n_type == "STRING", F.variant_get("doc", "$.name", "string")).alias("name")))
+                       F.when(n_type == "STRING", F.try_variant_get("doc", "$.name", "string")).alias("name")))
     bad = parsed.where(F.col("doc").isNull()).select("topic", "partition", "offset")
     return decoded, bad
 

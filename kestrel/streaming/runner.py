@@ -7,6 +7,7 @@ from typing import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 
 def run_until_caught_up(writer: DataStreamWriter) -> None:
@@ -54,9 +55,11 @@ def snapshot_writer(out: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
-    """Read a stream's output, or an empty frame of ``schema`` when no batch has written yet."""
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType, fmt: str = "parquet") -> DataFrame:
+    """Read a folder of results, or an empty frame of ``schema`` when nothing has been written there."""
     try:
         return spark.read.schema(schema).format(fmt).load(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)

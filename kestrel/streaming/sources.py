@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.timefmt import utc_instant
 
+_ANY_AGE = "36500d"  # otherwise Spark passes over files a week older than the newest one
 TEXT_LINE_SCHEMA = "file_name STRING, line_no INT, arrival_ts TIMESTAMP, line STRING"
 
 
 def table_stream(spark: SparkSession, folder: str, schema: str, name_glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` (optionally only names matching ``name_glob``).
+    """Stream the Parquet files of ``folder``, a path or pattern (optionally only names matching ``name_glob``).
 
-    Each file is picked up once; the checkpoint records which files were processed.
+    Each file is picked up once, however old it is; the checkpoint records which files were processed.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
@@ -25,20 +26,21 @@ def table_stream(spark: SparkSession, folder: str, schema: str, name_glob: str |
 
 
 def text_lines_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``text_lines`` table of a data folder as a stream of lines."""
-    return table_stream(spark, data_dir, TEXT_LINE_SCHEMA, "text_lines.parquet", max_files_per_trigger)
+    """The ``text_lines`` table of a data folder, one file or a folder of them, as a stream of lines."""
+    # a path must hold a pattern for a stream to accept a single file as well as a folder
+    return table_stream(spark, f"{data_dir.rstrip('/')}/text_lines.parque[t]", TEXT_LINE_SCHEMA,
+                        max_files_per_trigger=max_files_per_trigger)
 
 
 def text_folder_stream(spark: SparkSession, folder: str, suffix: str = "txt",
-                       max_files_per_trigger: int | None = None, max_age_days: int = 30) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of text files dropped into ``folder`` whose names end in ``suffix`` (case-sensitive).
 
-    Each line carries ``file_name`` and ``arrival_ts`` (the file's modification time). Files up to
-    ``max_age_days`` older than the newest file seen are still picked up (Spark's default is 7
-    days); ``recent_files`` applies the exact age rule against the stream start.
+    Each line carries ``file_name`` and ``arrival_ts`` (the file's modification time). Files of any
+    age are picked up; ``recent_files`` drops those that are too old at the stream start.
     """
     reader = (spark.readStream.option("pathGlobFilter", f"*{suffix}")
-              .option("maxFileAge", f"{int(max_age_days)}d"))
+              .option("maxFileAge", _ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.text(folder)

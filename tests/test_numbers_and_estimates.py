@@ -57,7 +57,7 @@ def test_two_level_aggregate_single_bucket_is_exact(spark, folder):
 
 def test_two_level_aggregate_counts_empty_buckets(spark, folder):
     many = text_jobs.two_level_aggregate_job(spark, folder, seed=7, buckets=10000).first()
-    assert many.buckets == 10000 and many.product is None and many.product_log10 > 10000 * math.log10(7) - 1
+    assert many.buckets == 10000 and abs(len(many.product) - many.product_log10) < 2 and many.product_log10 > 10000 * math.log10(7) - 1
 
 
 def test_strict_parsing_fails_on_malformed(spark, folder):
@@ -90,23 +90,17 @@ def test_partition_profile_covers_all_rows(spark, folder):
     assert all(r.partitions == len(prof) for r in prof)
 
 
-def java_fields(line: str) -> list:
-    if line == "":
-        return [""]
-    trimmed = line.rstrip(" ")
-    return trimmed.split(" ") if trimmed else []
+# time, node, method, status, package, bytes and latency, one space between them
+LOG_LINE = re.compile(r"(\d{4})-(\d\d)-(\d\d)T(\d\d):[^ ]* ([^ ]+) [A-Z]+ [1-5]\d\d [^ ]* \d{1,18} (\d{1,18})(?: .*)?",
+                      re.ASCII | re.DOTALL)
 
 
 def test_latency_quantiles_within_rank_error(spark, folder):
     lines = pq.read_table(os.path.join(folder, "log_lines.parquet"), columns=["line"]).column("line").to_pylist()
     groups = collections.defaultdict(list)
     for line in lines:
-        parts = java_fields(line)
-        if len(parts) < 7 or not re.match(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:", parts[0]):
-            continue
-        if re.fullmatch(r"[0-9]{1,18}", parts[6]):
-            t = parts[0]
-            groups[(parts[1], t[0:4] + t[5:7] + t[8:10] + t[11:13])].append(int(parts[6]))
+        if m := LOG_LINE.fullmatch(line or ""):
+            groups[m[5], "".join(m.groups()[:4])].append(int(m[6]))
     got = {(r.node, r.hour): r for r in text_jobs.node_latency_quantiles(spark, folder).collect()}
     assert got.keys() == groups.keys()
     for key, values in groups.items():

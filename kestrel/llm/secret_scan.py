@@ -173,7 +173,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     plain = ["assign", "access", "hex"]
     found = scan_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
     found = found.withColumn("plain", F.filter("secrets", lambda s: s["kind"].isin(plain)))
-    counts = [F.size(F.filter("plain", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in plain]
+    kinds = F.transform("plain", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in plain]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("plain")), 256).alias("base_sha256"),
                         span_list(F.col("secrets")).alias("spans"))

@@ -70,6 +70,17 @@ def test_secret_columns(docs):
     assert secret_scan.scan_secrets(empty(docs)).count() == 0
 
 
+def test_secrets_counted_by_kind(spark, tmp_path):
+    # made-up secrets
+    texts = ["é token=abcdefghijkl secret: 123456789012", f"AKIA{'Z9' * 8} {'ab' * 8}", None, ""]
+    rows = list(enumerate(texts))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: r for r in secret_scan.document_secrets(spark, str(tmp_path)).collect()}
+    assert [tuple(got[i])[1:4] for i in range(4)] == [(2, 0, 0), (0, 1, 1), (0, 0, 0), (0, 0, 0)]
+    assert got[0]["spans"] == "assign:2:20,assign:21:41"
+    assert all(r["base_sha256"] == hashlib.sha256(r["spans"].encode()).hexdigest() for r in got.values())
+
+
 # --- archives ------------------------------------------------------------------------------------
 
 def test_arc_versions_become_warc(spark, tmp_path):

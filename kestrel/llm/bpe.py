@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ from kestrel.sources.tables import read_table
 
 # Pieces of text that are encoded separately: contractions, words, numbers, other signs, blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_KEPT_PIECES = 500_000  # encodings of pieces that a task remembers
+_KEPT_PIECES = 500_000  # encodings of pieces that a process remembers
 _KEPT_PAIRS = 1_000_000
 _NEVER = 1 << 60        # above every rank
 _ROWS = 1000            # texts encoded before their ids leave the task
@@ -149,6 +150,12 @@ class Encoder:
         return b"".join(map(self.vocabulary.tokens.__getitem__, ids))
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(ranks: bytes) -> Encoder:
+    """The encoder of this process: tasks that follow one another share what it remembers."""
+    return Encoder(read_ranks(ranks))
+
+
 def default_rank_path() -> str:
     """The vocabulary for many languages in the folder that TOKENIZER_DIR names."""
     return "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -172,7 +179,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col:
     kept = [f for f in docs.schema if f.name not in (text_col, ids_col, decoded_col)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(read_ranks(ranks))
+        encoder = worker_encoder(ranks)
         for batch in batches:
             for part in (batch.slice(i, _ROWS) for i in range(0, len(batch), _ROWS)):
                 ids = encoder.encode([text or "" for text in part.column(len(kept)).to_pylist()])
@@ -188,7 +195,7 @@ def decode_ids(encoded: DataFrame, ranks: bytes, ids_col: str = "token_ids", tex
     """Adds ``text_col``, the text of the ids; null ids give null, bytes that are no UTF-8 become U+FFFD."""
     @F.pandas_udf("string")
     def text(ids):
-        encoder = Encoder(read_ranks(ranks))
+        encoder = worker_encoder(ranks)
         return ids.map(lambda x: None if x is None else encoder.decode(x).decode(errors="replace"))
 
     return encoded.withColumn(text_col, text(F.col(ids_col)))

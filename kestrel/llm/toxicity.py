@@ -8,10 +8,13 @@ quoted or reported rather than used. A logistic model weighs what was found.
 
 from __future__ import annotations
 
+import heapq
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +27,19 @@ _LEAST_FUZZY = 5        # shorter terms are matched without edits
 _KEPT_WORDS = 500_000   # words whose match a task remembers
 _ROWS = 1000
 _SEEN_AGAIN = 0.3       # what a toxic text counts for after one more of its terms has been picked
-_LETTERS = [chr(c) for c in range(0x250) if chr(c).isalpha() and chr(c).islower()]
 # words that report what someone else said
 REPORTING = {"said", "says", "quote", "quoted", "quotes", "wrote", "called", "calls", "term", "word", "slur",
              "sagte", "zitat", "nannte", "dit", "citation", "mot", "dijo", "cita", "palabra"}
 _QUOTES = re.compile("[\"“”„«»]")
 
 
+def _is_quoted(text: str, places: list[re.Match], i: int) -> bool:
+    """Whether word ``i`` of a text stands in quotation marks or near a word that reports."""
+    near = places[max(0, i - _WINDOW):i + _WINDOW + 1]
+    before, after = text[near[0].start():places[i].start()], text[places[i].end():near[-1].end() + 1]
+    return (len(_QUOTES.findall(before)) % 2 == 1 and bool(_QUOTES.search(after))) or any(w[0] in REPORTING for w in near)
+
+
 class TermAutomaton:
     """Matches whole words against a lexicon with at most one edit; states are built when first reached."""
 
@@ -115,12 +124,8 @@ class ToxicityMeter:
         places, out = list(_WORD.finditer(text)), []
         for i, m in enumerate(places):
             edits = self._found.get(m[0])
-            if edits is None:
-                continue
-            near = places[max(0, i - _WINDOW):i + _WINDOW + 1]
-            before, after = text[near[0].start():m.start()], text[m.end():near[-1].end() + 1]
-            quoted = len(_QUOTES.findall(before)) % 2 == 1 and bool(_QUOTES.search(after))
-            out.append((m.start(), m.end(), edits, quoted or any(w[0] in REPORTING for w in near)))
+            if edits is not None:
+                out.append((m.start(), m.end(), edits, _is_quoted(text, places, i)))
         return out
 
     def measures(self, texts: pa.Array) -> np.ndarray:
@@ -134,55 +139,77 @@ class ToxicityMeter:
         return np.array(out, np.float64).reshape(-1, 4)
 
 
-def _longest_alike(term: str, counts: dict[str, int]) -> str:
-    """``term`` with the letters added that follow it in every text."""
-    while longer := next((t for c in _LETTERS if counts.get(t := term + c) == counts[term]), None):
-        term = longer
-    return term
-
-
-def learn_terms(sample: DataFrame, max_terms: int = 5000, least_gain: float = 2.0) -> list[str]:
-    """Word beginnings of 4 to 12 letters that mark toxic texts and hardly occur in others.
-
-    ``sample`` has columns text and toxic; equal texts count once. Terms are picked one by one, each
-    time the one found in most toxic texts, where a text counts less with every term picked that it
-    already holds. So words that merely come along in many copies of one text are passed over. It
-    ends when a term gains less than ``least_gain`` texts. At most ``max_terms`` candidates, and their
-    places in the toxic texts of the sample, reach the driver.
+def _beginnings(text: str) -> set[str]:
+    """What a text uses of words, without those it quotes or reports: their first 4 to 12 letters."""
+    text = text.lower()
+    words = _WORD.findall(text)
+    if _QUOTES.search(text) or not REPORTING.isdisjoint(words):
+        places = list(_WORD.finditer(text))
+        words = [m[0] for i, m in enumerate(places) if not _is_quoted(text, places, i)]
+    return {word[:n] for word in set(words) for n in range(4, min(12, len(word)) + 1) if word[:n].isalpha()}
+
+
+def _use_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows (text, toxic): how many toxic and how many clean texts use each beginning."""
+    for batch in batches:
+        counts: dict[str, list[float]] = {}
+        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
+            for term in _beginnings(text or ""):
+                counts.setdefault(term, [0.0, 0.0])[1 - toxic] += 1
+        yield pa.record_batch([pa.array(list(counts), pa.string()), pa.array([c[0] for c in counts.values()], pa.float64()),
+                               pa.array([c[1] for c in counts.values()], pa.float64())], ["term", "bad", "clean"])
+
+
+def learn_terms(sample: DataFrame, max_terms: int = 5000, least_gain: float = 2.0, least_ratio: float = 5.0) -> list[str]:
+    """Word beginnings of 4 to 12 letters that toxic texts use far more often than others.
+
+    ``sample`` has columns text and toxic; equal texts count once. Uses that are quoted or reported do
+    not count. A candidate's share of the toxic texts is at least ``least_ratio`` times its share of
+    the clean ones. Terms are picked one by one, each time the one that gains most: the toxic texts
+    that use it, less the clean ones. A toxic text counts less with every term picked that it already
+    holds, so words that merely come along in many copies of one text are passed over. It ends when a
+    term gains less than ``least_gain`` texts. At most ``max_terms`` candidates, and their places in
+    the toxic texts of the sample, reach the driver.
     """
-    texts = sample.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))
-    counts = (texts.select("toxic", F.explode(words).alias("word")).groupBy("word")
-              .agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("held")))
-    lengths = F.sequence(F.lit(4), F.least(F.length("word"), F.lit(12)))
-    found = (counts.select(F.explode(F.transform(lengths, lambda n: F.substring("word", 1, n))).alias("term"), "bad",
-                           "held")
-             .groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("held").alias("held"))
-             .where((F.col("bad") >= least_gain) & (F.col("bad") > 0.98 * F.col("held")))
+    texts = sample.groupBy("text").agg(F.max("toxic").cast("int").alias("toxic"))
+    totals = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
+    odds = (totals.get(0, 0) + 1) / (totals.get(1, 0) + 1)
+    found = (texts.mapInArrow(_use_counts, "term string, bad double, clean double").groupBy("term")
+             .agg(F.sum("bad").alias("bad"), F.sum("clean").alias("clean"))
+             .where((F.col("bad") >= least_gain)
+                    & ((F.col("bad") + 0.1) * odds >= least_ratio * (F.col("clean") + 0.1)))
              .orderBy(F.desc("bad"), F.length("term"), "term").limit(max_terms).collect())
-    counts_of = {row["term"]: row["bad"] for row in found}
-    starts = sorted(t for t in counts_of if not any(t[:n] in counts_of for n in range(4, len(t))))
-    terms = [_longest_alike(t, counts_of) for t in starts]
+    counts = {row["term"]: (row["bad"], row["clean"]) for row in found}
+    # of beginnings that the same texts use, the longest says most
+    alike = {term[:-1] for term in counts if counts.get(term[:-1]) == counts[term]}
+    terms = sorted(counts.keys() - alike)
+    if not terms:
+        return []
 
     @F.arrow_udf("array<int>")
     def held(column: pa.Array) -> pa.Array:
         numbers = {term: i for i, term in enumerate(terms)}
-        return pa.array([sorted({numbers[w[:n]] for w in set(_WORD.findall((text or "").lower()))
-                                 for n in range(4, min(12, len(w)) + 1) if w[:n] in numbers})
-                         for text in column.to_pylist()], pa.list_(pa.int32()))
-
-    texts_of: dict[int, list[int]] = {}
-    rows = texts.where("toxic = 1").select(held(F.col("text"))).collect() if terms else []
-    for i, (numbers,) in enumerate(rows):
-        for number in numbers:
-            texts_of.setdefault(number, []).append(i)
-    weights, picked = np.ones(len(rows)), []
-    while texts_of:
-        gain, best = max((weights[held_in].sum(), -number) for number, held_in in texts_of.items())
-        if gain < least_gain:
-            break
-        weights[texts_of.pop(-best)] *= _SEEN_AGAIN
-        picked.append(terms[-best])
+        return pa.array([[numbers[t] for t in _beginnings(text or "") if t in numbers] for text in column.to_pylist()],
+                        pa.list_(pa.int32()))
+
+    places = texts.where("toxic = 1").select(held(F.col("text")).alias("held")).toArrow()["held"].combine_chunks()
+    weights = np.ones(len(places))
+    numbers, rows = places.flatten().to_numpy(), pc.list_parent_indices(places).to_numpy()
+    order = np.argsort(numbers, kind="stable")
+    texts_of = np.split(rows[order], np.cumsum(np.bincount(numbers, minlength=len(terms)))[:-1])
+    # gains only fall, so the last known one is a bound
+    queue = [(-np.inf, -len(term), term, i) for i, term in enumerate(terms)]
+    picked: set[str] = set()
+    while queue:
+        _, size, term, i = heapq.heappop(queue)
+        gain = weights[texts_of[i]].sum() - counts[term][1]
+        if gain < least_gain or any(term.startswith(t) or t.startswith(term) for t in picked):
+            continue
+        if queue and (-gain, size, term) > queue[0][:3]:
+            heapq.heappush(queue, (-gain, size, term, i))
+            continue
+        weights[texts_of[i]] *= _SEEN_AGAIN
+        picked.add(term)
     return sorted(picked)
 
 

@@ -145,6 +145,25 @@ def test_toxicity_is_learned_and_quotation_recognised(spark):
     assert [[(e, q) for *_, e, q in f] for f in finds] == [[(0, True)], [(0, False)], [(1, False)]]
 
 
+def test_terms_that_clean_texts_quote_are_learned(spark):
+    # made-up texts: a quarter is toxic; clean ones quote the term as often as toxic ones use it, and two are mislabelled
+    rng, rows = np.random.default_rng(1), []
+    for i in range(400):
+        text = [f"{c}{rng.integers(500)}word" for c in rng.choice(list("abcdef"), 40)]
+        if i % 4 == 0:
+            text[rng.integers(40)] = "horridly"
+        elif i % 4 == 1:
+            text[20:20] = ["he", "said", '"you', "are", 'horridly"']
+        elif i in (2, 6):
+            text[5] = "horridly"
+        rows.append((i, " ".join(text), int(i % 4 == 0)))
+    learned = spark.createDataFrame(rows[:300], "doc_id long, text string, toxic int")
+    assert toxicity.learn_terms(learned) == ["horridly"]
+    asked = spark.createDataFrame([r[:2] for r in rows[300:]], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in toxicity.score_toxicity(asked, learned).collect()}
+    assert all((score[i] >= 0.5) == bool(toxic) for i, _, toxic in rows[300:])
+
+
 # --- fingerprints --------------------------------------------------------------------------------
 
 def test_fingerprints_estimate_generalised_jaccard(spark):

@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.quality import fit_logistic
+from kestrel.llm.shingles import mix, shingle_sets
 from kestrel.sources.tables import read_table
 
 _WORD = re.compile(r"\w+")
+_START = re.compile(r"[^\W\d_]{4,12}")
 _WINDOW = 6             # words before and after a find that are read for its context
 _LEAST_FUZZY = 5        # shorter terms are matched without edits
 _KEPT_WORDS = 500_000   # words whose match a task remembers
@@ -142,48 +144,93 @@ class ToxicityMeter:
 def _beginnings(text: str) -> set[str]:
     """What a text uses of words, without those it quotes or reports: their first 4 to 12 letters."""
     text = text.lower()
-    words = _WORD.findall(text)
+    words = set(_WORD.findall(text))
     if _QUOTES.search(text) or not REPORTING.isdisjoint(words):
         places = list(_WORD.finditer(text))
-        words = [m[0] for i, m in enumerate(places) if not _is_quoted(text, places, i)]
-    return {word[:n] for word in set(words) for n in range(4, min(12, len(word)) + 1) if word[:n].isalpha()}
+        words = {m[0] for i, m in enumerate(places) if not _is_quoted(text, places, i)}
+    starts = {m[0] for word in words if (m := _START.match(word))}
+    return {start[:n] for start in starts for n in range(4, len(start) + 1)}
+
+
+def _sketches(texts: pa.Array) -> pa.Array:
+    """The least of each text's three-word shingles in each of 48 orders; similar texts agree in many."""
+    orders = mix(np.arange(1, 49, dtype=np.uint64))[:, None]
+    return pa.array([mix(grams ^ orders).min(axis=1).tobytes() if len(grams) else None
+                     for grams in shingle_sets(texts, 3)], pa.binary())
+
+
+def copy_shares(sketches: list[bytes | None], labels: list[int]) -> np.ndarray:
+    """What each text counts for, so that near copies with the same label count as one text together.
+
+    Texts are near copies if their sketches agree in at least 60 %, or if near copies link them.
+    """
+    known = np.array([i for i, x in enumerate(sketches) if x is not None], np.int64)
+    values = np.frombuffer(b"".join(sketches[i] for i in known), np.uint64).reshape(-1, 48)
+    label, root = np.array(labels, np.uint64)[known], list(range(len(sketches)))
+
+    def top(i: int) -> int:
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+
+    for at in range(0, 48, 4):
+        keys = mix(mix(values[:, at:at + 4] + np.arange(4, dtype=np.uint64)).sum(axis=1, dtype=np.uint64) + label)
+        order = np.argsort(keys, kind="stable")
+        a, b = order[:-1], order[1:]
+        a, b = a[keys[a] == keys[b]], b[keys[a] == keys[b]]
+        near = (values[a] == values[b]).mean(axis=1) >= 0.6
+        for x, y in zip(known[a[near]].tolist(), known[b[near]].tolist()):
+            root[top(x)] = top(y)
+    groups = np.array([top(i) for i in range(len(root))], np.int64)
+    return 1 / np.bincount(groups, minlength=len(root))[groups]
 
 
 def _use_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows (text, toxic): how many toxic and how many clean texts use each beginning."""
+    """From rows (text, toxic, share): how many toxic and how many clean texts use each beginning."""
     for batch in batches:
         counts: dict[str, list[float]] = {}
-        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
+        for text, toxic, share in zip(*(batch[name].to_pylist() for name in ("text", "toxic", "share"))):
             for term in _beginnings(text or ""):
-                counts.setdefault(term, [0.0, 0.0])[1 - toxic] += 1
+                counts.setdefault(term, [0.0, 0.0])[1 - toxic] += share
         yield pa.record_batch([pa.array(list(counts), pa.string()), pa.array([c[0] for c in counts.values()], pa.float64()),
                                pa.array([c[1] for c in counts.values()], pa.float64())], ["term", "bad", "clean"])
 
 
-def learn_terms(sample: DataFrame, max_terms: int = 5000, least_gain: float = 2.0, least_ratio: float = 5.0) -> list[str]:
+def learn_terms(sample: DataFrame, least_gain: float = 2.0, least_ratio: float = 5.0) -> list[str]:
     """Word beginnings of 4 to 12 letters that toxic texts use far more often than others.
 
-    ``sample`` has columns text and toxic; equal texts count once. Uses that are quoted or reported do
-    not count. A candidate's share of the toxic texts is at least ``least_ratio`` times its share of
+    ``sample`` has columns text and toxic; equal texts count once, and so do near copies together. Uses
+    that are quoted or reported do not count. A candidate's share of the toxic texts is at least ``least_ratio`` times its share of
     the clean ones. Terms are picked one by one, each time the one that gains most: the toxic texts
     that use it, less the clean ones. A toxic text counts less with every term picked that it already
-    holds, so words that merely come along in many copies of one text are passed over. It ends when a
-    term gains less than ``least_gain`` texts. At most ``max_terms`` candidates, and their places in
-    the toxic texts of the sample, reach the driver.
+    holds, so words that merely come along with its terms are passed over. It ends when a term gains
+    less than ``least_gain`` texts. All candidates, and their places in the toxic texts, reach the
+    driver, so the sample should be bounded.
     """
     texts = sample.groupBy("text").agg(F.max("toxic").cast("int").alias("toxic"))
-    totals = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
-    odds = (totals.get(0, 0) + 1) / (totals.get(1, 0) + 1)
-    found = (texts.mapInArrow(_use_counts, "term string, bad double, clean double").groupBy("term")
-             .agg(F.sum("bad").alias("bad"), F.sum("clean").alias("clean"))
+    texts = (texts.withColumn("id", F.xxhash64("text"))
+             .repartition(sample.sparkSession.sparkContext.defaultParallelism, "id").cache())
+    rows = texts.select("id", "toxic", F.arrow_udf(_sketches, "binary")("text").alias("sketch")).orderBy("id").collect()
+    shares = copy_shares([row["sketch"] for row in rows], [row["toxic"] for row in rows])
+    toxic = np.array([row["toxic"] for row in rows], bool)
+    odds = (shares[~toxic].sum() + 1) / (shares[toxic].sum() + 1)
+    share_of = {row["id"]: share for row, share in zip(rows, shares.tolist()) if share < 1}
+
+    @F.arrow_udf("double")
+    def share(ids: pa.Array) -> pa.Array:
+        return pa.array([share_of.get(i, 1.0) for i in ids.to_pylist()], pa.float64())
+
+    shared = texts.withColumn("share", share(F.col("id")))
+    found = (shared.mapInArrow(_use_counts, "term string, bad double, clean double").groupBy("term")
+             .agg(F.round(F.sum("bad"), 6).alias("bad"), F.round(F.sum("clean"), 6).alias("clean"))
              .where((F.col("bad") >= least_gain)
-                    & ((F.col("bad") + 0.1) * odds >= least_ratio * (F.col("clean") + 0.1)))
-             .orderBy(F.desc("bad"), F.length("term"), "term").limit(max_terms).collect())
+                    & ((F.col("bad") + 0.1) * float(odds) >= least_ratio * (F.col("clean") + 0.1))).collect())
     counts = {row["term"]: (row["bad"], row["clean"]) for row in found}
     # of beginnings that the same texts use, the longest says most
     alike = {term[:-1] for term in counts if counts.get(term[:-1]) == counts[term]}
     terms = sorted(counts.keys() - alike)
     if not terms:
+        texts.unpersist()
         return []
 
     @F.arrow_udf("array<int>")
@@ -192,8 +239,9 @@ def learn_terms(sample: DataFrame, max_terms: int = 5000, least_gain: float = 2.
         return pa.array([[numbers[t] for t in _beginnings(text or "") if t in numbers] for text in column.to_pylist()],
                         pa.list_(pa.int32()))
 
-    places = texts.where("toxic = 1").select(held(F.col("text")).alias("held")).toArrow()["held"].combine_chunks()
-    weights = np.ones(len(places))
+    uses = shared.where("toxic = 1").select("share", held(F.col("text")).alias("held")).toArrow()
+    texts.unpersist()
+    places, weights = uses["held"].combine_chunks(), uses["share"].to_numpy().copy()
     numbers, rows = places.flatten().to_numpy(), pc.list_parent_indices(places).to_numpy()
     order = np.argsort(numbers, kind="stable")
     texts_of = np.split(rows[order], np.cumsum(np.bincount(numbers, minlength=len(terms)))[:-1])
@@ -203,7 +251,7 @@ def learn_terms(sample: DataFrame, max_terms: int = 5000, least_gain: float = 2.
     while queue:
         _, size, term, i = heapq.heappop(queue)
         gain = weights[texts_of[i]].sum() - counts[term][1]
-        if gain < least_gain or any(term.startswith(t) or t.startswith(term) for t in picked):
+        if gain < least_gain - 1e-6 or any(term.startswith(t) or t.startswith(term) for t in picked):
             continue
         if queue and (-gain, size, term) > queue[0][:3]:
             heapq.heappush(queue, (-gain, size, term, i))

@@ -164,6 +164,20 @@ def test_terms_that_clean_texts_quote_are_learned(spark):
     assert all((score[i] >= 0.5) == bool(toxic) for i, _, toxic in rows[300:])
 
 
+def test_near_copies_do_not_crowd_out_terms(spark):
+    # made-up texts: 30 near copies of a long toxic one with 6,000 words of its own, and 30 clean near copies with the term
+    rng, rows = np.random.default_rng(2), []
+    letters = np.array(list("abcdefghij"))
+    own = ["".join(letters[[int(d) for d in f"{i:04d}"]]) + "xx" for i in range(6000)]
+    clean = [f"k{i}calm" for i in range(60)] + ["horridly"]
+    for i in range(30):
+        rows += [(" ".join([*own, f"end{i}"]), 1), (" ".join([*clean, f"end{i}"]), 0)]
+    for i in range(80):
+        text = [f"{c}{rng.integers(500)}word" for c in rng.choice(list("abcdef"), 40)]
+        rows.append((" ".join(text + ["horridly"] * (i % 4 == 0)), int(i % 4 == 0)))
+    assert toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int")) == ["horridly"]
+
+
 # --- fingerprints --------------------------------------------------------------------------------
 
 def test_fingerprints_estimate_generalised_jaccard(spark):

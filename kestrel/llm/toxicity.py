@@ -1,6 +1,7 @@
 """Toxicity of texts from a learned lexicon, also where its terms are misspelled or inflected.
 
-The lexicon holds word beginnings that labelled toxic texts use far more often than others. A
+The lexicon holds word beginnings that labelled toxic texts use far more often than others, and short
+words that are matched whole. A
 Levenshtein automaton runs over the lexicon's trie: each of its states is the set of trie nodes that
 a word may have reached, with the edits spent so far. Words around each find tell whether the term is
 quoted or reported rather than used. A logistic model weighs what was found.
@@ -22,8 +23,13 @@ from kestrel.llm.quality import fit_logistic
 from kestrel.llm.shingles import mix, shingle_sets
 from kestrel.sources.tables import read_table
 
+_SIGNS = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"  # written without blanks
+_SYLLABLES = re.compile(f"[\uac00-\ud7a3{_SIGNS}]")    # scripts in which one letter can be a word
+_HAS_SIGNS = re.compile(f"[{_SIGNS}]")
 _WORD = re.compile(r"\w+")
-_START = re.compile(r"[^\W\d_]{4,12}")
+# where words are not separated, one of up to four letters may begin at each letter
+_SIGN_WORD = re.compile(f"(?=([{_SIGNS}]{{1,4}}|[^\\W{_SIGNS}]+))(?:[{_SIGNS}]|[^\\W{_SIGNS}]+)")
+_START = re.compile(r"[^\W\d_]{1,12}")
 _WINDOW = 6             # words before and after a find that are read for its context
 _LEAST_FUZZY = 5        # shorter terms are matched without edits
 _KEPT_WORDS = 500_000   # words whose match a task remembers
@@ -35,11 +41,27 @@ REPORTING = {"said", "says", "quote", "quoted", "quotes", "wrote", "called", "ca
 _QUOTES = re.compile("[\"“”„«»]")
 
 
-def _is_quoted(text: str, places: list[re.Match], i: int) -> bool:
+def _words(text: str) -> list[str]:
+    return (_SIGN_WORD if _HAS_SIGNS.search(text) else _WORD).findall(text)
+
+
+def _placed_words(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and letters of each word."""
+    if _HAS_SIGNS.search(text):
+        return [(*m.span(1), m[1]) for m in _SIGN_WORD.finditer(text)]
+    return [(*m.span(), m[0]) for m in _WORD.finditer(text)]
+
+
+def _is_whole(term: str) -> bool:
+    """Whether a term only matches the same word, not longer ones: it is short and of an alphabet."""
+    return len(term) < 4 and not _SYLLABLES.match(term)
+
+
+def _is_quoted(text: str, places: list[tuple[int, int, str]], i: int) -> bool:
     """Whether word ``i`` of a text stands in quotation marks or near a word that reports."""
     near = places[max(0, i - _WINDOW):i + _WINDOW + 1]
-    before, after = text[near[0].start():places[i].start()], text[places[i].end():near[-1].end() + 1]
-    return (len(_QUOTES.findall(before)) % 2 == 1 and bool(_QUOTES.search(after))) or any(w[0] in REPORTING for w in near)
+    before, after = text[near[0][0]:places[i][0]], text[places[i][1]:near[-1][1] + 1]
+    return (len(_QUOTES.findall(before)) % 2 == 1 and bool(_QUOTES.search(after))) or any(w in REPORTING for *_, w in near)
 
 
 class TermAutomaton:
@@ -107,7 +129,8 @@ class ToxicityMeter:
     """What a text holds of the lexicon: terms used, terms quoted and misspelled terms, as measures."""
 
     def __init__(self, terms: list[str]):
-        self.automaton = TermAutomaton(terms)
+        self._whole = {term for term in terms if _is_whole(term)}
+        self.automaton = TermAutomaton([term for term in terms if term not in self._whole])
         self._seen: set[str] = set()
         self._found: dict[str, int] = {}
 
@@ -116,18 +139,19 @@ class ToxicityMeter:
         if len(self._seen) >= _KEPT_WORDS:
             self._seen, self._found = set(), {}
         lowered = [text.lower() for text in texts]
-        words = [_WORD.findall(text) for text in lowered]
+        words = [_words(text) for text in lowered]
         new = set().union(*words).difference(self._seen)
         self._seen |= new
-        self._found.update((word, edits) for word in new if (edits := self.automaton.match(word)) is not None)
+        self._found.update(dict.fromkeys(new & self._whole, 0))
+        self._found.update((word, edits) for word in new - self._whole if (edits := self.automaton.match(word)) is not None)
         return [[] if self._found.keys().isdisjoint(held) else self._placed(text) for text, held in zip(lowered, words)]
 
     def _placed(self, text: str) -> list[tuple[int, int, int, bool]]:
-        places, out = list(_WORD.finditer(text)), []
-        for i, m in enumerate(places):
-            edits = self._found.get(m[0])
+        places, out = _placed_words(text), []
+        for i, (start, end, word) in enumerate(places):
+            edits = self._found.get(word)
             if edits is not None:
-                out.append((m.start(), m.end(), edits, _is_quoted(text, places, i)))
+                out.append((start, end, edits, _is_quoted(text, places, i)))
         return out
 
     def measures(self, texts: pa.Array) -> np.ndarray:
@@ -142,14 +166,21 @@ class ToxicityMeter:
 
 
 def _beginnings(text: str) -> set[str]:
-    """What a text uses of words, without those it quotes or reports: their first 4 to 12 letters."""
+    """What a text uses of words, without those it quotes or reports: their first 4 to 12 letters.
+
+    Shorter words are taken whole; in scripts of syllables or signs, beginnings have 1 to 12 letters.
+    """
     text = text.lower()
-    words = set(_WORD.findall(text))
+    words = set(_words(text))
     if _QUOTES.search(text) or not REPORTING.isdisjoint(words):
-        places = list(_WORD.finditer(text))
-        words = {m[0] for i, m in enumerate(places) if not _is_quoted(text, places, i)}
-    starts = {m[0] for word in words if (m := _START.match(word))}
-    return {start[:n] for start in starts for n in range(4, len(start) + 1)}
+        places = _placed_words(text)
+        words = {word for i, (*_, word) in enumerate(places) if not _is_quoted(text, places, i)}
+    short = {word for word in words if len(word) < 4 and word.isalpha()}
+    starts = {m[0] for word in words - short if (m := _START.match(word))}
+    found = short | {start[:n] for start in starts for n in range(4, len(start) + 1)}
+    if not text.isascii():
+        found |= {word[:n] for word in short | starts if _SYLLABLES.match(word) for n in range(1, min(4, len(word)))}
+    return found
 
 
 def _sketches(texts: pa.Array) -> pa.Array:
@@ -196,8 +227,14 @@ def _use_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                pa.array([c[1] for c in counts.values()], pa.float64())], ["term", "bad", "clean"])
 
 
+def _overlap(a: str, b: str) -> bool:
+    """Whether one of two different terms begins with the other and can match the same word."""
+    a, b = sorted((a, b), key=len)
+    return b.startswith(a) and not _is_whole(a)
+
+
 def learn_terms(sample: DataFrame, least_gain: float = 2.0, least_ratio: float = 5.0) -> list[str]:
-    """Word beginnings of 4 to 12 letters that toxic texts use far more often than others.
+    """Word beginnings, and whole short words, that toxic texts use far more often than others.
 
     ``sample`` has columns text and toxic; equal texts count once, and so do near copies together. Uses
     that are quoted or reported do not count. A candidate's share of the toxic texts is at least ``least_ratio`` times its share of
@@ -227,7 +264,7 @@ def learn_terms(sample: DataFrame, least_gain: float = 2.0, least_ratio: float =
                     & ((F.col("bad") + 0.1) * float(odds) >= least_ratio * (F.col("clean") + 0.1))).collect())
     counts = {row["term"]: (row["bad"], row["clean"]) for row in found}
     # of beginnings that the same texts use, the longest says most
-    alike = {term[:-1] for term in counts if counts.get(term[:-1]) == counts[term]}
+    alike = {term[:-1] for term in counts if not _is_whole(term[:-1]) and counts.get(term[:-1]) == counts[term]}
     terms = sorted(counts.keys() - alike)
     if not terms:
         texts.unpersist()
@@ -251,7 +288,7 @@ def learn_terms(sample: DataFrame, least_gain: float = 2.0, least_ratio: float =
     while queue:
         _, size, term, i = heapq.heappop(queue)
         gain = weights[texts_of[i]].sum() - counts[term][1]
-        if gain < least_gain - 1e-6 or any(term.startswith(t) or t.startswith(term) for t in picked):
+        if gain < least_gain - 1e-6 or any(_overlap(term, t) for t in picked):
             continue
         if queue and (-gain, size, term) > queue[0][:3]:
             heapq.heappush(queue, (-gain, size, term, i))

@@ -178,6 +178,20 @@ def test_near_copies_do_not_crowd_out_terms(spark):
     assert toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int")) == ["horridly"]
 
 
+@pytest.mark.parametrize("term, used, harmless", [("zub", "{} zub {}", "{} zubber {}"), ("바보", "{} 바보는 {}", "{} 바다 {}"),
+                                                  ("笨蛋", "{} 你是笨蛋吗 {}", "{} 你是好人吗 {}")])
+def test_short_words_are_learned(spark, term, used, harmless):
+    # made-up texts
+    rng, rows = np.random.default_rng(3), []
+    for i in range(120):
+        text = [f"{c}{rng.integers(500)}word" for c in rng.choice(list("abcdef"), 20)]
+        rows.append(((harmless if i % 4 else used).format(" ".join(text[:10]), " ".join(text[10:])), int(i % 4 == 0)))
+    terms = toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int"))
+    assert any(term in t for t in terms)
+    finds = toxicity.ToxicityMeter(terms).finds([text for text, _ in rows])
+    assert [bool(f) for f in finds] == [bool(toxic) for _, toxic in rows]
+
+
 # --- fingerprints --------------------------------------------------------------------------------
 
 def test_fingerprints_estimate_generalised_jaccard(spark):

@@ -30,9 +30,13 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
+TOKEN = re.compile(r"(?:(?<![A-Za-z0-9_-])|(?<=\\[nrt]))(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 # base64 of a DER sequence starts with M, that of an OpenSSH key with b3BlbnNzaC1rZXkt
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNzaC1rZXkt)[A-Za-z0-9+/]{38,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+KEY_START = re.compile("M[A-P]|b3BlbnNzaC1rZXkt")
+# lines may be indented, and line breaks and slashes escaped as in JSON; an escaped break may also stand before the key
+ENCODED = re.compile(r"(?:M[A-P]|b3(?=BlbnNzaC1rZXkt))(?:(?<![A-Za-z0-9+/]..)|(?<=\\[nrt]..))[A-Za-z0-9+/]{38,}"
+                     r"(?:(?:(?:\r?\n|(?:\\+r)?\\+n)(?:[ \t]|\\+t)*|\\+(?=/))[A-Za-z0-9+/]+)*={0,2}")
+SYMBOL = re.compile(r"\\+[nrt]|[A-Za-z0-9+/]")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])(?:30[0-9A-Fa-f]{2}|6[Ff]70656[Ee])[0-9A-Fa-f]{60,}")
 SSH_MAGIC = b"openssh-key-v1\0"
 
@@ -115,6 +119,27 @@ def _json_part(part: str) -> dict | None:
     return value if isinstance(value, dict) else None
 
 
+def _decoded(letters: str) -> bytes:
+    letters = letters[:-1] if len(letters) % 4 == 1 else letters
+    return base64.b64decode(letters + "=" * (-len(letters) % 4))
+
+
+def _encoded_keys(lines: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the private keys in lines of base64, each of which begins a line."""
+    places = [m.start() for m in SYMBOL.finditer(lines) if m[0][0] != "\\"]
+    letters, end = "".join(lines[i] for i in places), 0
+    for i, place in enumerate(places):
+        if place < end or (i and places[i - 1] == place - 1) or not KEY_START.match(letters, i):
+            continue
+        declared = der_length(_decoded(letters[i:i + 12]))
+        whole = private_key_length(_decoded(letters[i:i - (-declared * 4 // 3)] if declared else letters[i:]))
+        if whole:
+            end = places[i - (-whole * 4 // 3) - 1] + 1
+            while lines[end:end + 1] == "=":
+                end += 1
+            yield place, end
+
+
 def _confirmed(text: str) -> Iterator[tuple[int, int, int]]:
     if "eyJ" in text:
         for m in TOKEN.finditer(text):
@@ -122,15 +147,8 @@ def _confirmed(text: str) -> Iterator[tuple[int, int, int]]:
             if header and isinstance(header.get("alg"), str) and _json_part(m[2]) is not None:
                 yield m.start(), m.end(), 3
     for m in ENCODED.finditer(text):
-        places = [i for i, c in enumerate(m[0]) if c not in "\r\n="]
-        letters = "".join(m[0][i] for i in places)
-        letters = letters[:-1] if len(letters) % 4 == 1 else letters
-        whole = private_key_length(base64.b64decode(letters + "=" * (-len(letters) % 4)))
-        if whole:
-            last = places[-(-whole * 4 // 3) - 1] + 1
-            while m[0][last:last + 1] == "=":
-                last += 1
-            yield m.start(), m.start() + last, 4
+        for start, end in _encoded_keys(m[0]):
+            yield m.start() + start, m.start() + end, 4
     for m in HEX_KEY.finditer(text):
         whole = private_key_length(binascii.unhexlify(m[0][:len(m[0]) // 2 * 2]))
         if whole:

@@ -64,6 +64,25 @@ def test_secrets_by_looks_and_by_structure():
     assert secret_scan.find_secrets(f"{part[1]}.{part[1]}.x token=short") == []
 
 
+def test_private_keys_in_json_and_indented_blocks():
+    # the keys and the token are made up for the test
+    def pem(seed: int) -> str:
+        key = der(0x30, der(2, b"\0") + b"".join(der(2, bytes([i + seed]) * 41) for i in range(8)))
+        return base64.encodebytes(key).decode().replace("\n", "")
+    one, two = ([k[i:i + 64] for i in range(0, len(k), 64)] for k in (pem(1), pem(101)))
+    begin, end = "-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"
+    token = ".".join(base64.urlsafe_b64encode(x).decode().rstrip("=") for x in (b'{"alg": "HS256"}', b'{"a": 1}', b"sig"))
+    for gap in ("\n", "\r\n", "\\n", "\\r\\n", "\\\\n", "\n    ", "\n\t", "\\n  "):
+        for body in ([begin, *one, end], [begin, *two, end]):
+            found = secret_scan.find_secrets(text := "key: " + gap.join(body))
+            assert [text[a:b] for a, b, k in found if k == 4] == [gap.join(body[1:-1])], gap
+        found = secret_scan.find_secrets(text := gap.join(["keys:", "MA" + "x" * 62, *one, *two, "end"]))
+        assert [text[a:b] for a, b, k in found if k == 4] == [gap.join(one), gap.join(two)], gap
+        assert [k for *_, k in secret_scan.find_secrets(f"a{gap}{token}")] == [3]
+    escaped = json.dumps({"key": "\n".join([begin, *one, end])}).replace("/", "\\/")
+    assert [k for *_, k in secret_scan.find_secrets(escaped)] == [4]
+
+
 def test_secret_columns(docs):
     got = secret_scan.scan_secrets(docs)
     assert got.count() == docs.count() and got.where("size(secrets) > 0").count() == 0

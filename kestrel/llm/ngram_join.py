@@ -45,22 +45,29 @@ def set_keys(grams: np.ndarray, percent: int) -> np.ndarray:
 
     Sets a and b that reach the threshold differ in at most
     (100 - percent) / (100 + percent) * (|a| + |b|) elements. With more groups than that, one group
-    at least is the same in both; a few groups are added as some may be empty. A set is keyed for
-    its own band of sizes and, where a similar larger set can lie in the next band, for that one too.
+    at least is the same in both; a few groups are added as some may be empty. Where so many are empty
+    that those elements could touch all others, which is common only in small sets, each element is a
+    key too. A set is keyed for its own band of sizes and for each higher band in which a similar
+    larger set can lie.
     """
     n = len(grams)
     own = next(i for i in range(64) if n <= _band(i)[1]) if n else 0
     out = [np.empty(0, np.uint64)]
-    for band in (own, own + 1):
+    for band in range(own, 64 if n else own):
         low, high = _band(band)
         differ = (100 - percent) * 2 * high // (100 + percent)
-        if not n or not differ or (band > own and 100 * n < percent * low):
+        if band > own and 100 * n < percent * low:
+            break
+        if not differ:
             continue
         groups = differ + 4 + differ // 50
         group = ((grams >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
         held = np.add.reduceat(mix(grams ^ np.uint64(band + 1)), starts)
         out.append(mix(held + mix(group[starts] + np.uint64(band << 40))))
+        largest = min(high, 100 * n // percent)   # of the similar sets in this band
+        if len(starts) <= (100 - percent) * (n + largest) // (100 + percent):
+            out.append(mix(grams + np.uint64(band + 1)))
     return np.concatenate(out)
 
 

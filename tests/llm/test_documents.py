@@ -319,6 +319,21 @@ def test_near_copies_equal_brute_force(docs, size, percent):
     assert got == plain_groups(rows, size, percent)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85])
+def test_similar_sets_share_a_key(percent):
+    rng = np.random.default_rng(6)
+    for size in range(1, 15):
+        for more in range(size * (100 - percent) // percent + 1):
+            for less in range(size):
+                if 100 * (size - less) < percent * (size + more) or not more + less:
+                    continue
+                for _ in range(2000 if size < 7 and percent >= 80 else 5):
+                    grams = rng.integers(0, 1 << 64, size + more, np.uint64)
+                    a, b = np.sort(grams[:size]), np.sort(grams[less:])
+                    assert not set(ngram_join.set_keys(a, percent).tolist()).isdisjoint(
+                        ngram_join.set_keys(b, percent).tolist()), (size, more, less)
+
+
 def test_tree_misses_no_pair():
     rng = np.random.default_rng(2)
     base = rng.poisson(3, (6, 32))

@@ -27,9 +27,16 @@ _IP = r"(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))"
 _DATE = (r"(?P<date>(?<![\w.,/-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})"
          r"(?![\w/-]|[.,]\d))")
 _SSN = r"(?P<national_id>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
+# Numbers without a country code: France; Germany and Britain; Spain; North America with blanks
+_NATIONAL = (r"(?:(?<!\d[.,])(?:0[1-9](?P<pair>[ .-]?)\d{2}(?:(?P=pair)\d{2}){3}|0[1-9]\d{8,9}"
+             r"|(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,4}(?: ?/ ?|[ -]))"
+             r"(?:\d{5,8}|\d{3,4}[ -]\d{3,4}|\d{2,3}(?:[ -]\d{2}){0,2}[ -]\d{2,3})"
+             r"|[6-9]\d{2}(?P<part>[ -])(?:\d{3}(?P=part)\d{3}|\d{2}(?P=part)\d{2}(?P=part)\d{2})"
+             r"|[2-9]\d{2} \d{3}[ -]\d{4}))")
+NATIONAL = re.compile(_NATIONAL, re.ASCII)
 _PHONE = (r"(?P<phone>(?<![\w+])(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
           r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
-          r"|\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|\d{3}(?P<gap>[.-])\d{3}(?P=gap)\d{4})(?!\w))")
+          r"|\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|\d{3}(?P<gap>[.-])\d{3}(?P=gap)\d{4}|" + _NATIONAL + r")(?!\w))")
 _CARD = (r"(?P<card>(?<!\w)(?:\d{13,19}|\d{4}(?P<by>[ -])\d{4}(?P=by)\d{4}(?P=by)\d{4}"
          r"|\d{4}(?P<by6>[ -])\d{6}(?P=by6)\d{5})(?!\w))")
 WITH_DIGITS = re.compile("|".join([_IP, _DATE, _SSN, _CARD, _PHONE, _IBAN]), re.ASCII)
@@ -127,12 +134,15 @@ def _national_id(found: str, key: bytes) -> str | None:
 
 def _phone(found: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", found)
-    if not 8 <= len(digits) <= 15:
+    national = NATIONAL.fullmatch(found)
+    if not (9 <= len(digits) <= 12 if national else 8 <= len(digits) <= 15):
         return None
-    # the country code of an international number stays; the rest may not start with 0
+    # the country code of an international number stays, and the 0 before an area code; the rest may not start with 0
     kept = len(re.match(r"\+?(\d*)", found)[1]) if found[0] == "+" and not found[1:].isdigit() else 0
+    kept = 1 if national and digits[0] == "0" else kept
     new = _by_alphabet(digits[kept:], key, "phone")
-    while (new[0] == "0") != (digits[kept] == "0"):
+    while (new[0] == "0") != (digits[kept] == "0") or (
+            national and not NATIONAL.fullmatch(_with_digits(found, digits[:kept] + new))):
         new = _by_alphabet(new, key, "phone")
     return _with_digits(found, digits[:kept] + new)
 

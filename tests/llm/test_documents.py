@@ -254,6 +254,23 @@ def test_pseudonyms_keep_format_and_link_values():
     assert pseudonyms.pseudonymise(plain, key)[0] == plain
 
 
+@pytest.mark.parametrize("number", [
+    "06 12 34 56 78", "06.12.34.56.78", "0612345678", "030 1234567", "030/1234567", "(030) 1234567", "030 123 45 67",
+    "0171 2345678", "01712345678", "06221 54321", "020 7946 0958", "07700 900123", "612 345 678", "612 34 56 78",
+    "555 123 4567", "(555) 123-4567", "555-123-4567"])
+def test_national_phone_numbers(number):
+    # all numbers here are made up for the test
+    new, counts = pseudonyms.pseudonymise(f"Tel. {number}, 12 x", b"key for this test")
+    assert counts["phone"] == 1 and number not in new
+    assert re.sub(r"\d", "9", new) == re.sub(r"\d", "9", f"Tel. {number}, 99 x") and new.endswith(", 12 x")
+    assert (new[5:].lstrip("(")[0] == "0") == (number.lstrip("(")[0] == "0")
+
+
+def test_other_numbers_are_no_phone_numbers():
+    plain = "0.0612345678; 3,0612345678; 112 345 678; 155 123 4567; 00 12 34 56 78; 1 234 567; 01-02-2024; 612.345.678"
+    assert pseudonyms.pseudonymise(plain, b"key for this test")[0] == plain
+
+
 @pytest.mark.parametrize("size", [2, 3, 17, 1000])
 def test_permutation_has_no_fixed_points(size):
     moved = [pseudonyms.permute(i, size, b"k" * 16, "t") for i in range(size)]

@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +28,10 @@ from kestrel.sources.tables import read_table
 
 # Pieces of text that are encoded separately: contractions, words, numbers, other signs, blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_KEPT_PIECES = 500_000  # encodings of pieces that a process remembers
-_KEPT_PAIRS = 1_000_000
+_KEPT_PIECES = 300_000  # encodings of pieces that a process remembers, about 200 bytes each
+_KEPT_PAIRS = 300_000
 _NEVER = 1 << 60        # above every rank
-_ROWS = 1000            # texts encoded before their ids leave the task
+_ROWS = 500             # texts encoded before their ids leave the task
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -42,7 +44,7 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.pairs: dict[tuple[int, int], bool] = {}      # what ``stable`` has found so far
+        self.pairs: dict[int, bool] = {}                  # what ``stable`` has found so far, by ``pair``
         self.longest_ending: dict[bytes, int] = {}        # by the last two bytes of a token
         for token in ranks:
             self.longest_ending[token[-2:]] = max(len(token), self.longest_ending.get(token[-2:], 1))
@@ -61,12 +63,16 @@ class Vocabulary:
                 costs[i] = rank_of(parts[i] + parts[i + 1], _NEVER)
         return [self.ranks[p] for p in parts]
 
+    @staticmethod
+    def pair(before: int, token: int) -> int:
+        return (before + 1 << 32) + token
+
     def stable(self, before: int, token: int) -> bool:
         """Whether ``token`` may follow ``before`` (-1 at the start of a piece) in an encoding."""
         if len(self.pairs) >= _KEPT_PAIRS:
             self.pairs.clear()
         pair = [token] if before < 0 else [before, token]
-        fits = self.pairs[before, token] = self._merged(b"".join(self.tokens[t] for t in pair)) == pair
+        fits = self.pairs[self.pair(before, token)] = self._merged(b"".join(self.tokens[t] for t in pair)) == pair
         return fits
 
 
@@ -88,7 +94,7 @@ class PrefixTable:
                 if token is None:
                     continue
                 before = last[begin - 1] if begin else -1
-                fits = known.get((before, token))
+                fits = known.get((before + 1 << 32) + token)
                 if stable(before, token) if fits is None else fits:
                     last.append(token)
                     break
@@ -124,7 +130,9 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.vocabulary = Vocabulary(ranks)
         self.split = regex.compile(pattern).findall
-        self._pieces: dict[str, list[int]] = {}
+        self._pieces: dict[str, bytes] = {}      # ids as 32-bit integers
+        tokens = self.vocabulary.tokens
+        self._tokens = pa.array(map(tokens.get, range(max(tokens, default=-1) + 1)), pa.large_binary())
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces in sorted order: each is an edit of the one before, after their common start."""
@@ -136,18 +144,28 @@ class Encoder:
                     break
                 same += 1
             table.replace(same, len(before), data[same:])
-            self._pieces[piece] = table.ids()
+            self._pieces[piece] = array("i", table.ids()).tobytes()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The token ids of each text."""
         if len(self._pieces) >= _KEPT_PIECES:
             self._pieces.clear()
         split = [self.split(text) for text in texts]
         self._learn(list(set().union(*split).difference(self._pieces)))
         known = self._pieces.__getitem__
-        return [list(chain.from_iterable(map(known, pieces))) for pieces in split]
+        ids = [b"".join(map(known, pieces)) for pieces in split]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.vocabulary.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids; null stays null."""
+        flat = self._tokens.take(ids.flatten())
+        if flat.null_count:
+            raise ValueError("the vocabulary has no token for some id")
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))])
+        starts = np.frombuffer(flat.buffers()[1], np.int64)[flat.offset:flat.offset + len(flat) + 1] if len(flat) else np.zeros(1, np.int64)
+        joined = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(starts[ends].copy()), flat.buffers()[2]])
+        return pc.if_else(ids.is_valid(), joined, None).cast(pa.binary())
 
 
 @lru_cache(maxsize=1)
@@ -183,8 +201,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col:
         for batch in batches:
             for part in (batch.slice(i, _ROWS) for i in range(0, len(batch), _ROWS)):
                 ids = encoder.encode([text or "" for text in part.column(len(kept)).to_pylist()])
-                new = [pa.array(ids, pa.list_(pa.int32()))]
-                new += [pa.array(map(encoder.decode, ids), pa.binary())] if decoded_col else []
+                new = [ids, encoder.decode(ids)] if decoded_col else [ids]
                 yield pa.record_batch([*part.columns[:len(kept)], *new], [f.name for f in [*kept, *added]])
 
     columns = [docs[f"`{f.name}`"] for f in kept]
@@ -193,10 +210,10 @@ def encode_texts(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col:
 
 def decode_ids(encoded: DataFrame, ranks: bytes, ids_col: str = "token_ids", text_col: str = "text") -> DataFrame:
     """Adds ``text_col``, the text of the ids; null ids give null, bytes that are no UTF-8 become U+FFFD."""
-    @F.pandas_udf("string")
-    def text(ids):
-        encoder = worker_encoder(ranks)
-        return ids.map(lambda x: None if x is None else encoder.decode(x).decode(errors="replace"))
+    @F.arrow_udf("string")
+    def text(ids: pa.Array) -> pa.Array:
+        return pa.array(None if x is None else x.decode(errors="replace")
+                        for x in worker_encoder(ranks).decode(ids).to_pylist())
 
     return encoded.withColumn(text_col, text(F.col(ids_col)))
 

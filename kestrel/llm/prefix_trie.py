@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from kestrel.session import job_folder, shared_folder
 
-_ROWS, _SEGMENT = 2, 1 << 16      # hash rows of the sketch; counters sent together
+_ROWS, _SEGMENT = 2, 1 << 12      # hash rows of the sketch; counters sent together
 _EMPTY = hashlib.sha256(b"").hexdigest()
 _BLOCK = 12                       # ids that agree but for this many low bits are joined to one text
 

@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.shingles import shingle_sets, text_bytes
-from kestrel.session import job_folder
+from kestrel.session import job_folder, shared_folder
 from kestrel.sources.tables import read_table
 
 _SIGNS = np.isin(np.arange(256), list(b"#$%&*+/<=>@[\\]^_`{|}~!"))
 _CAPITALS = np.isin(np.arange(256), list(range(65, 91)))
 _BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 N_MEASURES = 6
+_SLICE_BYTES = 1 << 20  # texts are measured in groups of about this size; a longer text is one group
 
 
 def text_measures(texts: pa.Array) -> np.ndarray:
@@ -30,6 +31,16 @@ def text_measures(texts: pa.Array) -> np.ndarray:
 
     An empty text has the measures of an ideal one but for its words, which count as none.
     """
+    _, offsets = text_bytes(texts)
+    parts, at = [np.empty((0, N_MEASURES))], 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + _SLICE_BYTES, side="right")) - 1)
+        parts.append(_slice_measures(texts.slice(at, to - at)))
+        at = to
+    return np.concatenate(parts)
+
+
+def _slice_measures(texts: pa.Array) -> np.ndarray:
     data, offsets = text_bytes(texts)
     data, offsets = data[offsets[0]:offsets[-1]], offsets - offsets[0]
     sizes = np.diff(offsets)
@@ -38,8 +49,10 @@ def text_measures(texts: pa.Array) -> np.ndarray:
         return np.diff(np.concatenate([[0], np.cumsum(marks, dtype=np.int64)])[offsets])
 
     blank = _BLANK[data]
-    starts = ~blank
-    starts[1:] &= blank[:-1]
+    first = np.ones(len(data) + 1, bool)     # a text's first byte starts a word even after a letter
+    first[1:-1] = blank[:-1]
+    first[offsets] = True
+    starts = first[:-1] & ~blank
     words = np.maximum(per_text(starts), 1)
     accented = np.zeros(len(data), bool)      # À to Þ are 0xC3 0x80 to 0xC3 0x9E
     accented[:-1] = (data[:-1] == 0xC3) & (data[1:] < 0x9F)
@@ -96,7 +109,8 @@ def site_posteriors(evidence: DataFrame, levels: list[str], value: str = "p", st
     The highest level (``levels[:1]``) is shrunk towards the overall mean and every further one
     towards the level above, as if ``strength`` more documents had been seen at that rate.
     """
-    sums = evidence.groupBy(*levels).agg(F.sum(value).alias("good"), F.count(F.lit(1)).alias("seen"))
+    shared_folder(evidence.sparkSession)
+    sums = evidence.groupBy(*levels).agg(F.sum(value).alias("good"), F.count(F.lit(1)).alias("seen")).checkpoint()
     overall = sums.agg((F.coalesce(F.sum("good"), F.lit(0.0)) + 0.5).alias("good"),
                        (F.coalesce(F.sum("seen"), F.lit(0)) + 1).alias("seen")).first()
     above = None

@@ -10,8 +10,10 @@ import json
 import math
 import os
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -392,14 +394,37 @@ def test_quality_shrinks_small_sites(spark):
     assert rate["big", "a"] > 0.95 and rate["big", "b"] < 0.05 and 0.3 < rate["small", "a"] < 0.5
 
 
+def test_quality_measures_stay_within_memory():
+    texts = pa.array(["Some words, 10 % of them LOUD. " * 20 + str(i) for i in range(40_000)] + ODD_TEXTS)   # 25 MB
+    tracemalloc.start()
+    measures = quality.text_measures(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100_000_000
+    alone = np.concatenate([quality.text_measures(texts.slice(i, 1)) for i in (0, 39_999, *range(40_000, len(texts)))])
+    assert np.array_equal(measures[[0, *range(39_999, len(texts))]], alone)
+
+
+def test_quality_of_odd_documents(spark, docs):
+    good, bad = "calm plain words about many different things", "$$$ BUY NOW @@@ %%% !!! ### BUY BUY"
+    more = spark.createDataFrame([(100 + i, f"{bad if i % 2 else good} {i}", None, "s1", 0) for i in range(40)], docs.schema)
+    labels = spark.createDataFrame([(100 + i, 1 - i % 2) for i in range(30)] + [(None, 1), (3, None)], "doc_id long, quality int")
+    rows = docs.unionByName(more).withColumn("text_score", F.lit("replaced"))
+    scores = {r.doc_id: r.quality_score for r in quality.score_quality(rows, labels, ["source", "lang"]).collect()}
+    assert len(scores) == rows.count() and all(0 <= x <= 1 for x in scores.values())
+    assert all((scores[100 + i] >= 0.5) == (i % 2 == 0) for i in range(30, 40))
+    assert quality.score_quality(empty(docs), labels, ["source", "lang"]).collect() == []
+
+
 def test_tokens_equal_reference_library_and_survive_edits():
     with open(bpe.default_rank_path().removeprefix("file://"), "rb") as file:
         ranks = bpe.read_ranks(file.read())
     own = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     encoder, texts = bpe.Encoder(ranks), [t or "" for t in ODD_TEXTS] + ["I'll don't  \n\n x", "=" * 700, "<|endoftext|>"]
     ids = encoder.encode(texts)
-    assert ids == [own.encode_ordinary(t) for t in texts]
-    assert [encoder.decode(i).decode() for i in ids] == texts
+    assert ids.to_pylist() == [own.encode_ordinary(t) for t in texts]
+    assert [t.decode() for t in encoder.decode(ids).to_pylist()] == texts
+    assert encoder.decode(pa.array([[ids[4][0].as_py()], None, []], pa.list_(pa.int32()))).to_pylist() == [b"one", None, b""]
     table = bpe.PrefixTable(encoder.vocabulary, b"unbelievable")
     table.append(b"ness")
     table.replace(2, 4, b"th")

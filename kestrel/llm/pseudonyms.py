@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+import secrets
+import warnings
 from collections.abc import Callable
 
 import pandas as pd
@@ -35,8 +37,10 @@ _NATIONAL = (r"(?:(?<!\d[.,])(?:0[1-9](?P<pair>[ .-]?)\d{2}(?:(?P=pair)\d{2}){3}
              r"|[2-9]\d{2} \d{3}[ -]\d{4}))")
 NATIONAL = re.compile(_NATIONAL, re.ASCII)
 _PHONE = (r"(?P<phone>(?<![\w+])(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
-          r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
+          r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,5}"
           r"|\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|\d{3}(?P<gap>[.-])\d{3}(?P=gap)\d{4}|" + _NATIONAL + r")(?!\w))")
+# Calling codes of one and two digits; all others have three
+COUNTRY_CODE = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}", re.ASCII)
 _CARD = (r"(?P<card>(?<!\w)(?:\d{13,19}|\d{4}(?P<by>[ -])\d{4}(?P=by)\d{4}(?P=by)\d{4}"
          r"|\d{4}(?P<by6>[ -])\d{6}(?P=by6)\d{5})(?!\w))")
 WITH_DIGITS = re.compile("|".join([_IP, _DATE, _SSN, _CARD, _PHONE, _IBAN]), re.ASCII)
@@ -133,18 +137,14 @@ def _national_id(found: str, key: bytes) -> str | None:
 
 
 def _phone(found: str, key: bytes) -> str | None:
+    """All ways to write a number share a pseudonym: country code and trunk 0 stay, as does the digit after them."""
     digits = re.sub(r"\D", "", found)
-    national = NATIONAL.fullmatch(found)
-    if not (9 <= len(digits) <= 12 if national else 8 <= len(digits) <= 15):
+    if not (9 <= len(digits) <= 12 if NATIONAL.fullmatch(found) else 8 <= len(digits) <= 15):
         return None
-    # the country code of an international number stays, and the 0 before an area code; the rest may not start with 0
-    kept = len(re.match(r"\+?(\d*)", found)[1]) if found[0] == "+" and not found[1:].isdigit() else 0
-    kept = 1 if national and digits[0] == "0" else kept
-    new = _by_alphabet(digits[kept:], key, "phone")
-    while (new[0] == "0") != (digits[kept] == "0") or (
-            national and not NATIONAL.fullmatch(_with_digits(found, digits[:kept] + new))):
-        new = _by_alphabet(new, key, "phone")
-    return _with_digits(found, digits[:kept] + new)
+    kept = COUNTRY_CODE.match(digits).end() if found[0] == "+" else 0
+    kept += digits[kept] == "0"
+    first, rest = digits[kept], digits[kept + 1:]
+    return _with_digits(found, digits[:kept] + first + _by_alphabet(rest, key, "phone" + first))
 
 
 def _ip(found: str, key: bytes) -> str | None:
@@ -193,6 +193,14 @@ _REPLACE: dict[str, Callable[[str, bytes], str | None]] = {
     "date": _date}
 
 
+def secret_key(key: str | bytes | None) -> bytes:
+    """``key`` as bytes; without one a random key, whose pseudonyms link values within one run only."""
+    if key:
+        return key.encode() if isinstance(key, str) else key
+    warnings.warn("no pseudonym key is set: this run uses a random one, so its pseudonyms differ from other runs'")
+    return secrets.token_bytes(32)
+
+
 def pseudonymise(text: str | None, key: bytes) -> tuple[str | None, dict[str, int]]:
     """The text with pseudonyms, and how many values of each kind were replaced."""
     counts = dict.fromkeys(KINDS, 0)
@@ -228,7 +236,7 @@ def pseudonymise_texts(docs: DataFrame, key: bytes, text_col: str = "text", coun
             .withColumn(counts_col, F.col(counts_col).dropFields("new_text")))
 
 
-def document_pseudonyms(spark: SparkSession, data_dir: str, key: bytes = b"kestrel pseudonym key") -> DataFrame:
+def document_pseudonyms(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
     """Every document with its personal data replaced, and how much of each kind was found."""
     docs = read_table(spark, data_dir, "documents")
-    return pseudonymise_texts(docs, key).select(*docs.columns, "replaced.*")
+    return pseudonymise_texts(docs, secret_key(key)).select(*docs.columns, "replaced.*")

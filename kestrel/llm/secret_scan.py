@@ -163,7 +163,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     found += [(m.start(), m.end(), 1) for m in ACCESS.finditer(text)]
     found += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
     found += _confirmed(text)
-    return sorted(found)
+    return sorted(found, key=lambda span: (span[0], span[2], span[1]))
 
 
 def scan_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "secrets") -> DataFrame:

@@ -303,7 +303,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text_col: str = "text",
 
     ``labelled`` has columns doc_id, text and toxic (0 or 1; others are ignored). Terms and weights
     are learned from at most ``sample_rows`` of its rows, chosen by a hash of the id. Null and empty
-    texts score like texts without finds. A column named ``score`` is replaced.
+    texts score like texts without finds. Without labelled texts every score is 0. A column named
+    ``score`` is replaced.
     """
     sample = (labelled.where(F.col("toxic").isin(0, 1)).select("doc_id", "text", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).cache())
@@ -315,6 +316,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text_col: str = "text",
 
     rows = sample.select(measures(F.col("text")), "toxic").collect()
     sample.unpersist()
+    if not rows:
+        return docs.withColumn("score", F.lit(0.0))
     weights = fit_logistic(np.array([r[0] for r in rows]).reshape(-1, 4), np.array([float(r[1]) for r in rows]))
     meters: list[ToxicityMeter] = []
 
@@ -332,10 +335,12 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document, learned from four fifths of the labelled ones."""
+def document_toxicity(spark: SparkSession, data_dir: str, sample_rows: int = 20_000) -> DataFrame:
+    """Toxicity of every document, learned from at most ``sample_rows`` labels of four fifths of the documents."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    scored = score_toxicity(docs, docs.join(labels, "doc_id"))
+    # the labels are chosen before they meet their texts, so only the sample's texts move
+    labels = (read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))).where(F.col("toxic").isin(0, 1))
+              .select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+    scored = score_toxicity(docs, docs.join(F.broadcast(labels), "doc_id"), sample_rows=sample_rows)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -64,6 +64,8 @@ def test_secrets_by_looks_and_by_structure():
     broken = base64.b64encode(key[:-9]).decode()  # its outer length no longer fits
     assert not [k for *_, k in secret_scan.find_secrets(broken) if k == 4]
     assert secret_scan.find_secrets(f"{part[1]}.{part[1]}.x token=short") == []
+    # the key ends before its run of hex digits does; of spans with the same start the earlier kind comes first
+    assert [(a, k) for a, _, k in secret_scan.find_secrets(f"{key.hex()}abab")] == [(0, 2), (0, 4)]
 
 
 def test_private_keys_in_json_and_indented_blocks():
@@ -162,6 +164,7 @@ def test_toxicity_is_learned_and_quotation_recognised(spark):
     asked = spark.createDataFrame([(r[0], r[1]) for r in rows[300:]] + [(-1, None), (-2, "")], "doc_id long, text string")
     score = {r.doc_id: r.score for r in toxicity.score_toxicity(asked, learned).collect()}
     assert all((score[i] >= 0.5) == bool(toxic) for i, _, toxic in rows[300:]) and score[-1] == score[-2] < 0.5
+    assert {r.score for r in toxicity.score_toxicity(asked, learned.where("toxic is null")).collect()} == {0.0}
     finds = toxicity.ToxicityMeter(["horrid"]).finds(['he said "you are horrid" today', "you are horrid", "horrif"])
     assert [[(e, q) for *_, e, q in f] for f in finds] == [[(0, True)], [(0, False)], [(1, False)]]
 
@@ -268,6 +271,37 @@ def test_national_phone_numbers(number):
     assert (new[5:].lstrip("(")[0] == "0") == (number.lstrip("(")[0] == "0")
 
 
+@pytest.mark.parametrize("forms", [
+    ["+1 988 555 2485", "+19885552485", "988-555-2485", "988 555 2485", "(988) 555-2485", "+1 (988) 555-2485"],
+    ["+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "+33612345678", "06 12 34 56 78", "0612345678"],
+    ["+49 30 1234567", "+49 (0)30 1234567", "+49301234567", "030 1234567", "030/1234567"],
+    ["+61 2 9374 4000", "+61 (0)2 9374 4000", "+61293744000", "+61 2 93 74 40 00", "+61-2-9374-4000"],
+    ["+353 1 234 5678", "+353 (0)1 234 5678", "+35312345678", "+353 1 2345678", "+353.1.234.5678"]])
+def test_all_forms_of_a_phone_number_share_a_pseudonym(forms):
+    # all numbers here are made up for the test
+    def core(number: str, code: str) -> str:
+        return re.sub(r"\D", "", number).removeprefix(code if number[0] == "+" else "").removeprefix("0")
+
+    code = re.match(r"\+(\d+)[ .-]", forms[0])[1]
+    new = [pseudonyms.pseudonymise(f"Tel. {number}, x", b"key for this test")[0][5:-3] for number in forms]
+    assert len({core(n, code) for n in forms}) == 1 == len({core(n, code) for n in new})
+    assert all(re.sub(r"\d", "9", a) == re.sub(r"\d", "9", b) and a != b for a, b in zip(forms, new))
+
+
+def test_without_a_key_pseudonyms_hold_for_one_run(spark, small_dir):
+    with pytest.warns(UserWarning, match="random"):
+        keys = [pseudonyms.secret_key(None) for _ in range(2)]
+    assert keys[0] != keys[1] and pseudonyms.secret_key("a key") == b"a key"
+
+
+def test_pseudonyms_of_odd_documents(spark, docs):
+    rows = docs.withColumn("replaced", F.lit("old"))
+    out = {r.doc_id: r for r in pseudonyms.pseudonymise_texts(rows, b"key for this test").collect()}
+    assert {i: r.text for i, r in out.items()} == {r.doc_id: r.text for r in docs.collect()}
+    assert all(sum(r.replaced) == 0 for r in out.values())
+    assert pseudonyms.pseudonymise_texts(empty(rows), b"key for this test").collect() == []
+
+
 def test_other_numbers_are_no_phone_numbers():
     plain = "0.0612345678; 3,0612345678; 112 345 678; 155 123 4567; 00 12 34 56 78; 1 234 567; 01-02-2024; 612.345.678"
     assert pseudonyms.pseudonymise(plain, b"key for this test")[0] == plain

@@ -36,7 +36,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Personal data replaced by pseudonyms, linked across documents."""
-    key = os.environ.get(PSEUDONYM_KEY, "kestrel pseudonym key").encode()
+    key = pseudonyms.secret_key(os.environ.get(PSEUDONYM_KEY))
     replaced = pseudonyms.pseudonymise_texts(docs, key)
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

@@ -144,6 +144,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, levels: list[str], id_col:
         score = np.clip(text_measures(texts) @ weights[:-1] + weights[-1], -12, 12)
         return pa.array(1 / (1 + np.exp(-score)))
 
+    # a filter on the final score would otherwise have every text scored once more
+    good = good.asNondeterministic()
     docs = docs.drop("text_score", "site_rate", "quality_score")
     scored = docs.withColumn("text_score", good(F.col(text_col)))
     evidence = scored.select(*[F.col(f"`{k}`").alias(f"level {i}") for i, k in enumerate(levels)],

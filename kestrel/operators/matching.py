@@ -21,9 +21,12 @@ def match_flags(tokens: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def match_counts(flags: DataFrame, by: list[str]) -> DataFrame:
-    """``matched`` and ``unmatched`` token counts per ``by`` keys (all tokens when ``by`` is empty)."""
+    """``matched`` and ``unmatched`` token counts per ``by`` keys (all tokens when ``by`` is empty).
+
+    Null tokens count as neither, but their keys get a row.
+    """
     return flags.groupBy(*by).agg(F.count_if("matched").alias("matched"),
-                                  F.count_if(~F.col("matched")).alias("unmatched"))
+                                  F.count_if(F.col("token").isNotNull() & ~F.col("matched")).alias("unmatched"))
 
 
 def timed_match_flags(tokens: DataFrame, dict_lines: DataFrame, period_seconds: int) -> DataFrame:

@@ -53,7 +53,7 @@ SELECT tick_start + k * INTERVAL 5 SECONDS AS emit_start, tick_start, word, cnt
 
 # DuckDB: totals with each tick's count weighted by min(4, T - b + 1).
 WINDOWED_RUNNING_COUNT_SQL = f"""
-WITH {_TICK_COUNTS}, t AS (SELECT max(tick_start) AS last FROM c)
+WITH {_TICK_COUNTS}, t AS (SELECT max({_TICKS}) AS last FROM text_lines)
 SELECT word, CAST(sum(cnt * least(4, (epoch(last) - epoch(tick_start)) // 5 + 1)) AS BIGINT) AS total
 FROM c, t GROUP BY word
 """
@@ -109,16 +109,13 @@ def sliding_batch_counts(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def windowed_running_count(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Running totals fed by the 20-second sliding batch counts, as of the last tick with lines.
-
-    The per-tick counts are the state kept (per batch id) next to the checkpoint.
-    """
+    """Running totals fed by the 20-second sliding batch counts, as of the last tick with lines."""
     o, c = _folders(spark, "windowed_running_count", out)
-    return ws.windowed_running_totals(ws.stream_tick_counts(text_lines_stream(spark, data_dir), o, c))
+    return ws.windowed_running_totals(text_lines_stream(spark, data_dir), o, c)
 
 
 def hourly_word_count_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """``word<TAB>count`` text per tick and batch under a folder per hour; rows read back from it."""
+    """``word<TAB>count`` text, one part per tick, under a folder per hour; returns the same counts as rows."""
     o, c = _folders(spark, "hourly_word_count_files", out)
     return ws.hourly_files(text_lines_stream(spark, data_dir), o, c)
 

@@ -1,7 +1,7 @@
 """Topic records matched against the country dictionary, typed messages, publishing.
 
-The batch functions here compute each report from the record table; ``kestrel.streaming``
-runs the same logic per micro-batch on a live stream.
+Dictionary matching runs as a stream over the record table; the other reports are computed from the
+table at once, and ``kestrel.streaming`` runs the same logic per micro-batch on a live stream.
 """
 
 from __future__ import annotations
@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.joins import broadcast_if_small
-from kestrel.operators.matching import (dictionary_arrivals, match_counts, match_flags, timed_match_flags,
-                                       token_tick_counts)
+from kestrel.operators.matching import dictionary_arrivals, token_tick_counts
 from kestrel.session import job_folder
 from kestrel.sources import topics
 from kestrel.sources.dictionary import dictionary_at
 from kestrel.sources.tables import read_table
+from kestrel.streaming.sources import RECORD_SCHEMA, data_stream
+from kestrel.streaming.topic_streams import RecordTimeDictionary, match_batches, match_ticks, running_totals
 
 STREAM_START = "2026-03-01 00:00:00"
 DEFAULT_AS_OF = "2026-03-15 00:00:00"
@@ -70,8 +71,10 @@ MATCH_PER_BATCH_SQL = "WITH " + _DICT_PARSE + "," + _RECORDS + """,
 codes AS (SELECT DISTINCT code FROM ent WHERE modified_at <= TIMESTAMPTZ '2026-03-01 00:00:00+00'
           AND (removed_at IS NULL OR removed_at > TIMESTAMPTZ '2026-03-01 00:00:00+00'))
 SELECT make_timestamp((epoch_us(timestamp) // 5000000) * 5000000) AS tick_start,
-       count(*) FILTER (WHERE c.code IS NOT NULL) AS matched, count(*) FILTER (WHERE c.code IS NULL) AS unmatched
-FROM toks LEFT JOIN codes c ON toks.token = c.code GROUP BY 1
+       count(*) FILTER (WHERE c.code IS NOT NULL) AS matched,
+       count(*) FILTER (WHERE t.token IS NOT NULL AND c.code IS NULL) AS unmatched
+FROM (SELECT timestamp, token FROM toks UNION ALL SELECT timestamp, NULL FROM vals) t
+LEFT JOIN codes c ON t.token = c.code GROUP BY 1
 """
 
 # DuckDB: matched and unmatched totals, each record checked against the dictionary of its 10-second period.
@@ -138,6 +141,11 @@ def _code_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.install_code_records(read_table(spark, data_dir, "topic_messages"))
 
 
+def _code_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The install-code records as a stream; one delivered again, also in a later batch, counts once."""
+    return topics.install_code_records(data_stream(spark, data_dir, "topic_messages", RECORD_SCHEMA, max_files_per_trigger))
+
+
 def country_dictionary_load(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                             observation: Observation | None = None) -> DataFrame:
     """The dictionary at ``as_of``: one row per code with the name and place of its last line.
@@ -173,18 +181,24 @@ def topic_union_read(spark: SparkSession, data_dir: str, starting_offsets: dict
 
 def topic_dictionary_match_per_batch(spark: SparkSession, data_dir: str, at: str = STREAM_START,
                                      tick_seconds: int = 5) -> DataFrame:
-    """Matched and unmatched token counts per 5-second tick, dictionary taken once at ``at``."""
-    toks = topics.code_tokens(_code_records(spark, data_dir), tick_seconds)
+    """Matched and unmatched token counts per 5-second tick of the record stream, dictionary taken once at ``at``."""
+    base = job_folder(spark, "topic_dictionary_match_per_batch", fresh=True)
     codes = dictionary_at(_dict_lines(spark, data_dir), at).select("code")
-    return match_counts(match_flags(toks, codes), ["tick_start"])
+    return match_ticks(_code_stream(spark, data_dir), codes, f"{base}/output", f"{base}/checkpoint", tick_seconds)
 
 
-def topic_dictionary_match_running(spark: SparkSession, data_dir: str, reload_seconds: int = 10) -> DataFrame:
-    """Matched and unmatched totals over all records, each checked against the dictionary of its
-    ``reload_seconds`` period."""
-    toks = topics.code_tokens(_code_records(spark, data_dir))
-    flags = timed_match_flags(toks, _dict_lines(spark, data_dir), reload_seconds)
-    return flags.agg(F.count_if("matched").alias("matched"), F.count_if(~F.col("matched")).alias("unmatched"))
+def topic_dictionary_match_running(spark: SparkSession, data_dir: str, reload_seconds: int = 10,
+                                   out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Matched and unmatched totals of the record stream, as reported after its last batch.
+
+    Each record is checked against the dictionary of its ``reload_seconds`` period. With ``out``, a further
+    run goes on from the totals and the records of the last one; ``out/output`` holds the report of every batch.
+    """
+    base = out or job_folder(spark, "topic_dictionary_match_running", fresh=True)
+    dictionary = RecordTimeDictionary(lambda: _dict_lines(spark, data_dir), reload_seconds)
+    reports = running_totals(match_batches(_code_stream(spark, data_dir, max_files_per_trigger), dictionary,
+                                           f"{base}/output", f"{base}/checkpoint"))
+    return reports.agg(*[F.coalesce(F.max_by(c, "batch_id"), F.lit(0)).cast("bigint").alias(c) for c in ("matched", "unmatched")])
 
 
 def stream_dictionary_cogroup(spark: SparkSession, data_dir: str, tick_seconds: int = 10) -> DataFrame:

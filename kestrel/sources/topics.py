@@ -66,15 +66,17 @@ def as_text(records: DataFrame) -> DataFrame:
                           F.col("value").cast("string").alias("value"), "timestamp")
 
 
-def code_tokens(records: DataFrame, tick_seconds: int | None = None) -> DataFrame:
+def code_tokens(records: DataFrame, tick_seconds: int | None = None, keep_blank: bool = False) -> DataFrame:
     """Tokens of non-null text values, split on U+0020 with Java rules (an empty value is one empty token).
 
     With ``tick_seconds``, each token carries ``tick_start``, the epoch-aligned interval of its
-    record's timestamp.
+    record's timestamp. With ``keep_blank``, a value of only spaces, which has no tokens, gives one
+    row with a null token.
     """
     vals = records.where(F.col("value").isNotNull())
     extra = [tick_start("timestamp", tick_seconds).alias("tick_start")] if tick_seconds else []
-    return vals.select("timestamp", *extra, F.explode(java_split(F.col("value").cast("string"))).alias("token"))
+    explode = F.explode_outer if keep_blank else F.explode
+    return vals.select("timestamp", *extra, explode(java_split(F.col("value").cast("string"))).alias("token"))
 
 
 def install_code_records(records: DataFrame, starting_offsets: dict | None = None) -> DataFrame:

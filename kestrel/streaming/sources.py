@@ -9,6 +9,9 @@ from kestrel.functions.timefmt import utc_instant
 
 _ANY_AGE = "36500d"  # otherwise Spark passes over files a week older than the newest one
 TEXT_LINE_SCHEMA = "file_name STRING, line_no INT, arrival_ts TIMESTAMP, line STRING"
+RECORD_SCHEMA = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+INSTALL_SCHEMA = ("aid STRING, pkgname STRING, uptime BIGINT, type INT, country STRING, gpcategory STRING, "
+                  "dt STRING")
 
 
 def table_stream(spark: SparkSession, folder: str, schema: str, name_glob: str | None = None,
@@ -25,13 +28,19 @@ def table_stream(spark: SparkSession, folder: str, schema: str, name_glob: str |
     return reader.parquet(folder)
 
 
-def text_lines_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``text_lines`` table of a data folder, one file or a folder of them, as a stream of lines."""
+def data_stream(spark: SparkSession, data_dir: str, name: str, schema: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table of a data folder, one file or a folder of them, as a stream of rows."""
     # a path must hold a pattern for a stream to accept a single file as well as a folder
-    return table_stream(spark, f"{data_dir.rstrip('/')}/text_lines.parque[t]", TEXT_LINE_SCHEMA,
+    return table_stream(spark, f"{data_dir.rstrip('/')}/{name}.parque[t]", schema,
                         max_files_per_trigger=max_files_per_trigger)
 
 
+def text_lines_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ``text_lines`` table of a data folder as a stream of lines."""
+    return data_stream(spark, data_dir, "text_lines", TEXT_LINE_SCHEMA, max_files_per_trigger)
+
+
 def text_folder_stream(spark: SparkSession, folder: str, suffix: str = "txt",
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of text files dropped into ``folder`` whose names end in ``suffix`` (case-sensitive).

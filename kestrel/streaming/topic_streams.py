@@ -2,8 +2,9 @@
 
 A stream-static join reads the dictionary once, so new files would never be seen. Instead the
 dictionary is re-read inside ``foreachBatch`` when its reload interval has passed (or while it is
-empty), kept cached until the next reload, and broadcast into each batch's join. The clock is
-injectable so tests can drive reloads.
+empty), kept cached until the next reload, and broadcast into each batch's join. What has passed is told
+by the wall clock (``RefreshingDictionary``) or by the records' own times (``RecordTimeDictionary``), which
+gives the same counts however late or often the records are read.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from typing import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.matching import match_counts, match_flags
+from kestrel.operators.matching import match_counts, match_flags, timed_match_flags
 from kestrel.sources import topics
 from kestrel.streaming.runner import read_or_empty, run_until_caught_up
+from kestrel.streaming.word_streams import read_partials, run_partials
 
 
 class RefreshingDictionary:
@@ -51,11 +53,42 @@ class RefreshingDictionary:
             self.loads += 1
         return self.current
 
+    def flags(self, tokens: DataFrame, newest: int) -> DataFrame:
+        """Tokens with ``matched``, by the dictionary as it stands now."""
+        return match_flags(tokens, self.get().select("code"))
+
+
+class RecordTimeDictionary:
+    """The dictionary as it stood at the start of each record's period of ``period_seconds``.
+
+    ``load()`` returns the dictionary's lines with the times of their files. They are read again once the
+    stream's records are a whole period newer than those of the last reading; records that come late are
+    still checked against the dictionary of their own time.
+    """
+
+    def __init__(self, load: Callable[[], DataFrame], period_seconds: int = 10):
+        self.load = load
+        self.period = period_seconds
+        self.lines: DataFrame | None = None
+        self.loaded_for = 0
+        self.loads = 0
+
+    def flags(self, tokens: DataFrame, newest: int) -> DataFrame:
+        """Tokens with ``matched``; ``newest`` is the latest record time of the batch in epoch microseconds."""
+        period = newest // (self.period * 1_000_000)
+        if self.lines is None or period > self.loaded_for:
+            if self.lines is not None:
+                self.lines.unpersist()
+            self.lines, self.loaded_for = self.load().persist(), period
+            self.loads += 1
+        return timed_match_flags(tokens, self.lines, self.period)
+
 
 MATCH_SCHEMA = "matched BIGINT, unmatched BIGINT, matched_total BIGINT, unmatched_total BIGINT, batch_id BIGINT"
 
 
-def match_batches(records: DataFrame, dictionary: RefreshingDictionary, out: str, checkpoint: str) -> DataFrame:
+def match_batches(records: DataFrame, dictionary: RefreshingDictionary | RecordTimeDictionary, out: str,
+                  checkpoint: str) -> DataFrame:
     """Matched and unmatched token counts of each non-empty micro-batch, with totals since the start.
 
     Each batch writes one row under ``out/batch_id=<id>`` (a replay overwrites it). The totals
@@ -70,7 +103,8 @@ def match_batches(records: DataFrame, dictionary: RefreshingDictionary, out: str
         last.update(previous[0].asDict())
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        newest = batch.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+        if newest is None:
             return
         if batch_id <= last["batch_id"]:
             base = read_or_empty(spark, out, MATCH_SCHEMA).where(F.col("batch_id") < batch_id) \
@@ -78,9 +112,7 @@ def match_batches(records: DataFrame, dictionary: RefreshingDictionary, out: str
             before = base[0].asDict() if base else {"matched_total": 0, "unmatched_total": 0}
         else:
             before = last
-        toks = topics.code_tokens(batch)
-        flags = match_flags(toks, dictionary.get().select("code"))
-        counts = match_counts(flags, []).first()
+        counts = match_counts(dictionary.flags(topics.code_tokens(batch), newest), []).first()
         row = {"matched": counts["matched"], "unmatched": counts["unmatched"],
                "matched_total": before["matched_total"] + counts["matched"],
                "unmatched_total": before["unmatched_total"] + counts["unmatched"], "batch_id": batch_id}
@@ -89,10 +121,30 @@ def match_batches(records: DataFrame, dictionary: RefreshingDictionary, out: str
         if batch_id >= last["batch_id"]:
             last.update(row)
 
-    run_until_caught_up(records.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
+    def kept(batch: DataFrame, batch_id: int) -> None:
+        """A batch is read twice, but what is known of earlier deliveries may only be updated once."""
+        batch = batch.persist()
+        try:
+            per_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    needed = records.where(F.col("value").isNotNull()).select("value", "timestamp")
+    run_until_caught_up(needed.writeStream.foreachBatch(kept).option("checkpointLocation", checkpoint))
     return read_or_empty(spark, out, MATCH_SCHEMA)
 
 
+def match_ticks(records: DataFrame, codes: DataFrame, out: str, checkpoint: str, tick_seconds: int = 5) -> DataFrame:
+    """``tick_start, matched, unmatched`` for every tick of record time, each tick counted from zero.
+
+    ``codes`` is the dictionary for the whole run. Ticks with records but without tokens have zeros.
+    """
+    run_partials(records, lambda batch: match_counts(
+        match_flags(topics.code_tokens(batch, tick_seconds, keep_blank=True), codes), ["tick_start"]), out, checkpoint)
+    partials = read_partials(records.sparkSession, out, "tick_start TIMESTAMP, matched BIGINT, unmatched BIGINT")
+    return partials.groupBy("tick_start").agg(F.sum("matched").alias("matched"), F.sum("unmatched").alias("unmatched"))
+
+
 def running_totals(per_batch: DataFrame) -> DataFrame:
     """Totals since the start as reported after each batch."""
     return per_batch.select("batch_id", F.col("matched_total").alias("matched"),

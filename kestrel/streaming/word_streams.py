@@ -1,16 +1,22 @@
 """Word counts over a stream of text lines: per tick, running, sliding and hourly.
 
 Per-tick work is additive, so each micro-batch writes partial counts keyed by its batch id and
-the report adds them up; this needs no streaming state and survives replays. The running count
-is a real stateful aggregation kept in the checkpoint.
+the report adds them up; this needs no streaming state and survives replays. The running counts, plain and
+fed by sliding windows, are state kept in the checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions.text import java_split
 from kestrel.functions.timefmt import hour_label, tick_start
+from kestrel.operators.custom import with_state
 from kestrel.operators.wordcount import tokens, word_counts
 from kestrel.streaming.runner import batch_partition_writer, read_or_empty, run_until_caught_up, snapshot_writer
 
@@ -96,43 +102,84 @@ def replayed_batches(ticks: DataFrame, tick_seconds: int = TICK_SECONDS, span: i
             .select((F.col("tick_start") + step * F.col("k")).alias("emit_start"), "tick_start", "word", "cnt"))
 
 
-def windowed_running_totals(ticks: DataFrame, tick_seconds: int = TICK_SECONDS, span: int = 4) -> DataFrame:
-    """Running totals fed by the sliding re-emission, as of the last tick holding lines.
+def _reduced_ticks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up equal words of a tick before the shuffle, so a frequent word sends one row per batch."""
+    for batch in batches:
+        sums = pa.Table.from_batches([batch]).group_by(["word", "tick"]).aggregate([("n", "sum")])
+        yield from sums.rename_columns(["word", "tick", "n"]).to_batches()
+
+
+def tick_history_update(span: int):
+    """An ``update`` function for ``with_state`` that keeps a word's last ticks and one sum of all before them.
 
-    A count of tick b is added once per emission up to tick T, i.e. ``min(span, T - b + 1)`` times.
-    T is computed by a scalar subquery, not collected to the driver.
+    A tick ``span - 1`` ticks before the word's newest one is counted ``span`` times whatever comes later, so
+    its count joins the sum. Ticks may come in any order.
     """
-    last = ticks.agg(F.max(F.unix_seconds("tick_start"))).scalar()
-    times = F.least(F.lit(span), F.floor((last - F.unix_seconds("tick_start")) / tick_seconds) + 1)
-    return ticks.groupBy("word").agg(F.sum(F.col("cnt") * times).cast("bigint").alias("total"))
+    def update(key, batches, state):
+        folded, ticks, counts = state.get if state.exists else (0, [], [])
+        known = dict(zip(ticks, counts))
+        for batch in batches:
+            for tick, n in zip(batch["tick"].tolist(), batch["n"].tolist()):
+                known[tick] = known.get(tick, 0) + n
+        first = max(known) - max(span - 1, 1) + 1
+        folded += sum(n for tick, n in known.items() if tick < first)
+        ticks = sorted(tick for tick in known if tick >= first)
+        counts = [known[tick] for tick in ticks]
+        state.update((folded, ticks, counts))
+        yield pd.DataFrame({"word": [key[0]], "folded": [folded], "ticks": [ticks], "counts": [counts]})
+    return update
+
+
+def windowed_running_totals(stream: DataFrame, out: str, checkpoint: str, tick_seconds: int = TICK_SECONDS,
+                            span: int = 4) -> DataFrame:
+    """``word, total``: running totals fed by sliding re-emission, as of the last tick holding lines.
+
+    A count of tick b is added once per emission up to the last tick T, i.e. ``min(span, T - b + 1)``
+    times. The state in ``checkpoint`` holds each word's recent ticks and, under a null word, the last tick
+    of any line, also of lines without tokens. A restart with the same folders goes on from there.
+    """
+    tick = F.floor(F.unix_micros("arrival_ts") / F.lit(tick_seconds * 1_000_000)).cast("bigint")
+    words = F.explode(F.array_append(java_split(F.col("line")), F.lit(None).cast("string")))
+    rows = stream.select(words.alias("word"), tick.alias("tick")).withColumn(
+        "n", F.when(F.col("word").isNull(), F.lit(0)).otherwise(1).cast("bigint"))
+    schema = "folded BIGINT, ticks ARRAY<BIGINT>, counts ARRAY<BIGINT>"
+    updates = with_state(rows.mapInArrow(_reduced_ticks, "word STRING, tick BIGINT, n BIGINT"), "word",
+                         tick_history_update(span), f"word STRING, {schema}", schema)
+    run_until_caught_up(updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                        .foreachBatch(batch_partition_writer(out, lambda b, i: b)))
+    latest = (read_partials(stream.sparkSession, out, f"word STRING, {schema}").groupBy("word")
+              .agg(F.max_by(F.struct("folded", "ticks", "counts"), "batch_id").alias("s")).select("word", "s.*"))
+    last = latest.where("word is null").agg(F.max(F.array_max("ticks"))).scalar()
+    emitted = [F.get("counts", i) * F.least(F.lit(span), last - F.get("ticks", i) + 1) for i in range(max(span - 1, 1))]
+    recent = sum((F.coalesce(n, F.lit(0)) for n in emitted), F.lit(0))
+    return latest.where("word is not null").select("word", (F.col("folded") * span + recent).cast("bigint").alias("total"))
 
 
 def hourly_files(stream: DataFrame, out: str, checkpoint: str, tick_seconds: int = TICK_SECONDS) -> DataFrame:
-    """Write each non-empty micro-batch's ``word<TAB>count`` lines under ``out/hour=<yyyyMMddHH>``.
+    """Write ``word<TAB>count`` lines, one part per tick, as ``out/hour=<yyyyMMddHH>/tick=<second of the hour>``.
 
-    Each batch writes one part per hour it touches (``hour=H/batch=B``, one file: rows are
-    grouped by hour before the write), with one line per (tick, word); rewriting a batch replaces exactly its parts, so a replay never duplicates
-    lines. The same rows, with their ticks, are kept as Parquet under ``out/_rows`` and returned
-    as ``hour, tick_start, word, cnt``.
+    A tick's part holds all of its lines. When later files or a repeated batch touch the tick again, its
+    part is replaced as a whole by counts over all batches, so lines are neither lost nor doubled. Ticks
+    without tokens have no part. The counts of each batch are kept as Parquet under ``out/_rows``; their
+    sums are returned as ``hour, tick_start, word, cnt``.
     """
+    spark, schema = stream.sparkSession, "tick_start TIMESTAMP, word STRING, cnt BIGINT, batch_id BIGINT, hour STRING"
+    second = F.lpad(F.pmod(F.unix_seconds("tick_start"), F.lit(3600)).cast("string"), 4, "0")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        rows = (tick_counts(batch, tick_seconds).withColumn("hour", hour_label("tick_start"))
-                .withColumn("batch", F.lit(batch_id).cast("bigint")).persist())
-        try:
-            (rows.select(F.concat_ws("\t", "word", F.col("cnt").cast("string")).alias("value"), "hour", "batch")
-             .repartition("hour")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("hour", "batch").text(out))
-            rows.select("hour", "tick_start", "word", "cnt").write.mode("overwrite") \
-                .parquet(f"{out}/_rows/batch_id={batch_id}")
-        finally:
-            rows.unpersist()
+        counts = tick_counts(batch, tick_seconds).withColumn("hour", hour_label("tick_start"))
+        counts.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("hour").parquet(
+            f"{out}/_rows/batch_id={batch_id}")
+        rows = read_or_empty(spark, f"{out}/_rows", schema).where(F.col("batch_id") <= batch_id)
+        touched = rows.where(F.col("batch_id") == batch_id).select("hour", "tick_start").distinct()
+        # the hour prunes the folders of earlier batches; the tick picks its rows
+        lines = merged(rows.join(touched, ["hour", "tick_start"], "left_semi"), ["hour", "tick_start", "word"])
+        (lines.select(F.concat_ws("\t", "word", F.col("cnt").cast("string")).alias("value"), "hour", second.alias("tick"))
+         .repartition("hour", "tick").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("hour", "tick").text(out))
 
     run_until_caught_up(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
-    rows = read_or_empty(stream.sparkSession, f"{out}/_rows", "hour STRING, tick_start TIMESTAMP, word STRING, cnt BIGINT")
-    return merged(rows, ["hour", "tick_start", "word"])
+    return merged(read_or_empty(spark, f"{out}/_rows", schema), ["hour", "tick_start", "word"])
 
 
 def hourly_distinct_sketches(lines: DataFrame, lg_k: int = 14) -> DataFrame:

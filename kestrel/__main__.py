@@ -14,9 +14,10 @@ from kestrel.session import build_session
 
 def _jobs() -> dict:
     from kestrel.plans import (app_jobs, cell_jobs, custom_jobs, install_jobs, site_jobs, stream_jobs,
-                               text_jobs, topic_jobs)
+                               text_jobs, topic_jobs, usage_jobs)
     jobs = {}
-    for module in (app_jobs, cell_jobs, custom_jobs, install_jobs, site_jobs, stream_jobs, text_jobs, topic_jobs):
+    for module in (app_jobs, cell_jobs, custom_jobs, install_jobs, site_jobs, stream_jobs, text_jobs, topic_jobs,
+                   usage_jobs):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_") \
@@ -25,13 +26,18 @@ def _jobs() -> dict:
     return jobs
 
 
+def bulk(argv: list[str] | None = None) -> int:
+    """The packaged command ``bulk``."""
+    return main(["bulk", *(sys.argv[1:] if argv is None else argv)])
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="kestrel")
     sub = parser.add_subparsers(dest="command", required=True)
-    bulk = sub.add_parser("bulk", help="export install rows as key-sorted device cells into a store")
-    bulk.add_argument("data_dir")
-    bulk.add_argument("store")
-    bulk.add_argument("--load-id", default="bulk")
+    load = sub.add_parser("bulk", help="export install rows as key-sorted device cells into a store")
+    load.add_argument("data_dir")
+    load.add_argument("store")
+    load.add_argument("--load-id", default="bulk")
     run = sub.add_parser("run", help="run a named job and save its result as Parquet")
     run.add_argument("job")
     run.add_argument("data_dir")

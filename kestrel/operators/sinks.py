@@ -58,6 +58,20 @@ def write_formats(df: DataFrame, base: str, formats: tuple[str, ...] = ("orc", "
     return paths
 
 
+def write_by_text(df: DataFrame, path: str, key: str, fmt: str = "orc") -> None:
+    """Replace ``path`` by the rows of ``df``, in one folder per value of the text column ``key``.
+
+    Any text will do, also an empty, very long or numeric one: folders are named ``part=d<text>``, or by a
+    digest where the text is too long for a folder's name, and the column itself stays in the files. Folders
+    of values that are gone go too. Rebalancing splits large values over several files and joins small ones.
+    """
+    text = F.col(f"`{key}`")
+    folder = (F.when(text.isNull(), F.lit("none")).when(F.octet_length(text) <= 60, F.concat(F.lit("d"), text))
+              .otherwise(F.concat(F.lit("long-"), F.sha2(text, 256))))
+    (df.withColumn("part", folder).hint("rebalance", "part").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("part").format(fmt).save(path))
+
+
 def write_n_files(df: DataFrame, path: str, files: int, fmt: str = "parquet") -> None:
     """Rewrite rows into exactly ``files`` output files (given at least that many rows).
 

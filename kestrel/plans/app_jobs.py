@@ -69,6 +69,11 @@ def app_json_load(spark: SparkSession, data_dir: str, quarantine_out: str | None
     return recs
 
 
+def app_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the app records with its type, how often it is missing and how often it has another type."""
+    return app_json.field_types(read_table(spark, data_dir, "app_json"))
+
+
 def app_json_as_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON files as raw text lines under a declared one-column schema."""
     return app_json.raw_lines(read_table(spark, data_dir, "app_json"))

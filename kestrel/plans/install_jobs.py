@@ -14,10 +14,10 @@ from kestrel.functions.timefmt import hour_label_from_millis, utc_date_of_millis
 from kestrel.operators.joins import lookup
 from kestrel.operators.profiles import emptiness, load_with_counters, partition_sizes, value_counts
 from kestrel.operators.ranking import with_previous
-from kestrel.operators.sinks import write_formats
+from kestrel.operators.sinks import write_by_text, write_formats
 from kestrel.session import job_folder
 from kestrel.sources.dictionary import dictionary_at
-from kestrel.sources.install_status import POSITIONAL_NAMES, by_position, rename_by_position
+from kestrel.sources.install_status import POSITIONAL_NAMES, by_position, read_by_position, rename_by_position
 from kestrel.sources.tables import read_table
 
 DEFAULT_AS_OF = "2026-03-15 00:00:00"
@@ -36,6 +36,9 @@ def _null_like_sql(expr: str) -> str:
 # DuckDB: the six declared columns by position.
 POSITIONAL_READ_SQL = "SELECT aid, pkgname, uptime, type, country, gpcategory FROM install_status"
 
+# DuckDB: the whole table, as the archive gives it back.
+INSTALL_ORC_ARCHIVE_SQL = "SELECT aid, pkgname, uptime, type, country, gpcategory, dt FROM install_status"
+
 # DuckDB: install rows per device id with the sum of the type column.
 INSTALL_SUM_BY_DEVICE_SQL = """
 SELECT id, CAST(sum(number) AS BIGINT) AS total
@@ -154,6 +157,18 @@ def install_status_positional_read(spark: SparkSession, data_dir: str) -> DataFr
     return by_position(_install(spark, data_dir))
 
 
+def install_orc_archive(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Archive all install reports as ORC, a folder per report day, and read the archive back by position.
+
+    The files name their columns ``_col0`` to ``_col6``, as the warehouse does. Archiving again replaces all days.
+    """
+    path = out or job_folder(spark, "install_orc_archive")
+    rows = read_table(spark, data_dir, "install_status").select(*_INSTALL_COLUMNS)
+    stored = [f"_col{i}" for i in range(len(_INSTALL_COLUMNS))]
+    write_by_text(rows.toDF(*stored), path, stored[-1])
+    return read_by_position(spark, path, "orc", rows.schema)
+
+
 def install_sum_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of the ``type`` column (position 3) per device id (position 0), via a derived table."""
     named = rename_by_position(_install(spark, data_dir), POSITIONAL_NAMES)

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from kestrel.plans import app_jobs, cell_jobs, custom_jobs, install_jobs, site_jobs, stream_jobs, text_jobs, topic_jobs
+from kestrel.plans import (app_jobs, cell_jobs, custom_jobs, install_jobs, site_jobs, stream_jobs, text_jobs, topic_jobs,
+                           usage_jobs)
 from tests.conftest import assert_matches_sql, duck_for
 
 CASES = [
@@ -27,6 +28,10 @@ CASES = [
     (install_jobs.package_daily_type_counts, install_jobs.PACKAGE_DAILY_TYPE_COUNTS_SQL),
     (install_jobs.device_country_changes, install_jobs.DEVICE_COUNTRY_CHANGES_SQL),
     (install_jobs.package_churn_by_day, install_jobs.PACKAGE_CHURN_SQL),
+    (usage_jobs.installed_devices_live, usage_jobs.INSTALLED_DEVICES_SQL),
+    (usage_jobs.download_install_conversion, usage_jobs.DOWNLOAD_INSTALL_CONVERSION_SQL),
+    (usage_jobs.package_version_adoption, usage_jobs.PACKAGE_VERSION_ADOPTION_SQL),
+    (usage_jobs.package_affinity, usage_jobs.PACKAGE_AFFINITY_SQL),
     (site_jobs.site_host_counts, site_jobs.SITE_HOST_COUNTS_SQL),
     (cell_jobs.cell_latest_values, cell_jobs.CELL_LATEST_VALUES_SQL),
     (cell_jobs.cell_full_scan, cell_jobs.CELL_FULL_SCAN_SQL),
@@ -60,6 +65,7 @@ CASES = [
 ]
 
 WRITING_CASES = [
+    (install_jobs.install_orc_archive, install_jobs.INSTALL_ORC_ARCHIVE_SQL),
     (install_jobs.install_daily_load_stats, install_jobs.INSTALL_DAILY_LOAD_STATS_SQL),
     (text_jobs.sorted_word_count_files, text_jobs.SORTED_WORD_COUNT_SQL),
     (text_jobs.secondary_sorted_word_files, text_jobs.SECONDARY_SORTED_WORD_SQL),

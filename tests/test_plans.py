@@ -9,7 +9,9 @@ import io
 import pytest
 
 from kestrel.operators.cells import current_cells, key_range
+from kestrel.operators.matching import match_flags
 from kestrel.plans import app_jobs, cell_jobs, install_jobs, site_jobs, text_jobs, topic_jobs
+from kestrel.sources import topics
 from kestrel.sources.tables import read_table
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
@@ -44,7 +46,10 @@ def test_top_three_limits_before_shuffle(spark, small_dir):
 
 def test_dictionary_lookup_is_broadcast(spark, small_dir):
     assert "BroadcastHashJoin" in plan_of(install_jobs.install_country_report(spark, small_dir))
-    assert "BroadcastHashJoin" in plan_of(topic_jobs.topic_dictionary_match_per_batch(spark, small_dir))
+    # the matching of topic records runs inside a stream's batches, so the plan of one batch is looked at
+    tokens = topics.code_tokens(topics.install_code_records(read_table(spark, small_dir, "topic_messages")), 5)
+    codes = topic_jobs.country_dictionary_load(spark, small_dir)
+    assert "BroadcastHashJoin" in plan_of(match_flags(tokens, codes))
 
 
 def test_top_k_is_taken_per_task(spark, small_dir):

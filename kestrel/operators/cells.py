@@ -102,13 +102,6 @@ def device_rows(rows: DataFrame, aid: str = "aid", uptime: str = "uptime") -> Da
     return rows.where(F.col(aid).isNotNull() & ~is_blank(F.col(aid)) & F.col(uptime).isNotNull())
 
 
-def dedupe_versions(cells: DataFrame) -> DataFrame:
-    """One write per ``(rowkey, family, qualifier, version)``, keeping the greatest value."""
-    return (cells.groupBy("rowkey", "family", "qualifier", "version")
-            .agg(F.max("value").alias("value"))
-            .select(*CELL_COLUMNS))
-
-
 def sorted_unique_cells(cells: DataFrame, partitions: int | None = None) -> DataFrame:
     """Cells deduplicated per ``(rowkey, family, qualifier, version)`` (greatest value kept) and
     laid out in store file order, with one range shuffle and one sort.
@@ -129,11 +122,6 @@ def sorted_unique_cells(cells: DataFrame, partitions: int | None = None) -> Data
     return unique.select("rowkey", "family", "qualifier", "value", F.bitwise_not("_neg_version").alias("version"))
 
 
-def export_order() -> list[F.Column]:
-    """Store file order: row key bytes, family, qualifier, newest version first."""
-    return [F.col("rowkey").asc(), F.col("family").asc(), F.col("qualifier").asc(), F.col("version").desc()]
-
-
 def write_load(cells: DataFrame, store: str, load_id: str, sort: bool = False,
                writers: int | None = None) -> str:
     """Write cells as one load of the store, replacing an earlier load with the same id.

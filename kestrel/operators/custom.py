@@ -50,20 +50,6 @@ def generate_rows(df: DataFrame, fn: Callable[..., list], args: list[str], keep:
     return df.select(*keep, F.inline(udf(*[F.col(c) for c in args])))
 
 
-def generate_rows_udtf(df: DataFrame, generator_cls, args: list[str], keep: list[str]) -> DataFrame:
-    """Turn each row into any number of rows with a Python UDTF class, joined laterally.
-
-    ``generator_cls`` is a UDTF (a class with ``eval`` yielding tuples, decorated with
-    ``pyspark.sql.functions.udtf``); ``keep`` columns of the input row are carried along.
-    """
-    spark = df.sparkSession
-    name = f"gen_{abs(hash(generator_cls)) % 10**8}"
-    spark.udtf.register(name, generator_cls)
-    keep_sql = ", ".join(f"t.`{c}`" for c in keep)
-    args_sql = ", ".join(f"t.`{c}`" for c in args)
-    return spark.sql(f"SELECT {keep_sql}, g.* FROM {{src}} t, LATERAL {name}({args_sql}) g", src=df)
-
-
 def map_partitions(df: DataFrame, setup: Callable[[], object],
                    fn: Callable[[object, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Transform whole partitions: ``setup()`` runs once per partition, then ``fn(resource, batch)``
@@ -75,33 +61,51 @@ def map_partitions(df: DataFrame, setup: Callable[[], object],
     return df.mapInPandas(run, schema)
 
 
+def reduce_batches(df: DataFrame, key: str, value: str, partial: Callable, result_type: str = "bigint",
+                   output: str = "part", grouped: bool = False) -> DataFrame:
+    """``key, output``: one row per key of each Arrow batch, made by the caller's ``partial``.
+
+    Before a shuffle this turns a hot key's many rows into one small row per batch, in streams too.
+    For ``grouped`` see ``aggregate_with``.
+    """
+    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield _reduce_by_key(batch, key, value, partial, output, grouped)
+
+    key_type = df.schema[key].dataType.simpleString()
+    return df.select(key, value).mapInPandas(partials, f"`{key}` {key_type}, `{output}` {result_type}")
+
+
 def aggregate_with(df: DataFrame, key: str, value: str, partial: Callable, merge: Callable,
                    result_type: str = "bigint", output: str = "result", grouped: bool = False) -> DataFrame:
     """Aggregate ``value`` per ``key`` with the caller's partial and merge functions.
 
     Like Spark's own partial aggregation: every Arrow batch is reduced to one partial per key
     (``partial``, in a pandas ``groupby``) before anything is shuffled, so a hot key contributes
-    one small row per batch instead of all its rows. Partials are then hash-shuffled by key and
-    combined with ``merge``. ``merge`` of partials must equal ``partial`` of all values.
+    one small row per batch instead of all its rows. Partials are then hash-shuffled, sorted by key and
+    combined with ``merge`` batch by batch, so a task never holds more than one batch and the partial of
+    the key that it ends in. ``merge`` of partials, merged ones among them, must equal ``partial`` of all values.
 
     By default the functions take one key's values (``pd.Series -> scalar``). With
     ``grouped=True`` they take a pandas ``SeriesGroupBy`` and return one value per key (for
     example ``lambda g: g.sum()``), which runs vectorised over all keys of a batch at once.
     """
-    key_type = df.schema[key].dataType.simpleString()
-    part_schema = f"`{key}` {key_type}, _part {result_type}"
-
-    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield _reduce_by_key(batch, key, value, partial, "_part", grouped)
-
     def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b for b in batches if len(b)]
-        if parts:
-            yield _reduce_by_key(pd.concat(parts, ignore_index=True), key, "_part", merge, output, grouped)
-
-    parts = df.select(key, value).mapInPandas(partials, part_schema)
-    return parts.repartition(key).mapInPandas(merged, f"`{key}` {key_type}, `{output}` {result_type}")
+        held = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            done = _reduce_by_key(rows, key, output, merge, output, grouped)
+            last = batch[key].iloc[-1]      # the next batch may go on with this key
+            open_key = done[key].isna() if pd.isna(last) else done[key] == last
+            held = done[open_key]
+            yield done[~open_key]
+        if held is not None:
+            yield held
+
+    parts = reduce_batches(df, key, value, partial, result_type, output, grouped)
+    return parts.repartition(key).sortWithinPartitions(key).mapInPandas(merged, parts.schema)
 
 
 def _reduce_by_key(batch: pd.DataFrame, key: str, value: str, fn, output: str, grouped: bool) -> pd.DataFrame:

@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# a lookup side is broadcast only when it has at most this many rows
+# a lookup side is broadcast only when it has at most this many rows and bytes (measured as JSON text)
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 128 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking its rows and their size.
 
-    Beyond the bound the frame is returned unmarked and the planner falls back to a shuffle
+    Beyond either bound the frame is returned unmarked and the planner falls back to a shuffle
     join (or adaptive execution picks a broadcast from measured sizes).
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    text = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
+    size = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length(text)).alias("bytes")).first()
+    return F.broadcast(df) if size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes else df
 
 
 def lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,

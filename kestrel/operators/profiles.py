@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -44,44 +44,57 @@ def partition_sizes(df: DataFrame) -> DataFrame:
     return sizes.withColumn("partitions", F.lit(df.rdd.getNumPartitions()).cast("bigint"))
 
 
-def repeat_groups(rows: DataFrame) -> DataFrame:
-    """Equal rows collapsed with their multiplicity ``_n`` (nulls compare equal)."""
-    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
-
-
-def counters_from_groups(groups: DataFrame, day_col: str, millis_col: str) -> DataFrame:
-    """Per day: rows, repeated rows (rows minus distinct rows) and rows dated before their day."""
+def _is_late(day_col: str, millis_col: str) -> Column:
+    """Whether a row is dated before its day; unknown times and days are not late."""
     day = F.try_to_date(F.col(day_col), "yyyyMMdd")
-    late = F.col(millis_col).isNotNull() & (utc_date_of_millis(F.col(millis_col)) < day)
-    return groups.groupBy(day_col).agg(
-        F.sum("_n").alias("rows"),
-        F.sum(F.col("_n") - 1).alias("repeated_rows"),
-        F.sum(F.when(late, F.col("_n")).otherwise(0)).alias("late_rows"),
-    )
+    return F.coalesce(utc_date_of_millis(F.col(millis_col)) < day, F.lit(False))
 
 
 def daily_load_counters(rows: DataFrame, day_col: str, millis_col: str) -> DataFrame:
     """Per day: rows, repeated rows (rows minus distinct rows) and rows dated before their day.
 
-    One pass: rows are first grouped on all columns (equal rows collapse with their multiplicity,
-    nulls comparing equal), then the groups are summed per day.
+    Rows are first grouped on all columns (equal rows collapse with their multiplicity, nulls comparing
+    equal), then the groups are summed per day.
     """
-    return counters_from_groups(repeat_groups(rows), day_col, millis_col)
+    groups = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return groups.groupBy(day_col).agg(
+        F.sum("_n").alias("rows"),
+        F.sum(F.col("_n") - 1).alias("repeated_rows"),
+        F.sum(F.when(_is_late(day_col, millis_col), F.col("_n")).otherwise(0)).alias("late_rows"),
+    )
 
 
-def load_with_counters(rows: DataFrame, out: str, day_col: str, millis_col: str, counters_out: str) -> DataFrame:
-    """Write ``rows`` partitioned by ``day_col`` to ``out`` and, from the same pass over the input,
-    the per-day counters to ``counters_out``; returns the counters.
+def load_with_counters(rows: DataFrame, out: str, day_col: str, millis_col: str, parts: int = 64,
+                       tracked: int = 100_000) -> DataFrame:
+    """Write ``rows`` to ``out``, a folder per ``day_col``, and return the counters of ``daily_load_counters``.
 
-    The input is read once into groups of equal rows (kept for the two writes and released after);
-    the loaded table gets every row back, repeats included.
+    The counters are observed on the one write. Equal rows are combined before the first shuffle and travel as
+    one row with their number; blocks of at most 65,536 copies are spread over tasks before they become
+    rows again. ``parts`` is the greatest number of tasks that write one day. Should there be too many days
+    to observe exactly (three quarters of ``tracked``, with up to four kinds of row a day), the written table is counted.
     """
-    groups = repeat_groups(rows).persist()
-    try:
-        restored = groups.select(*rows.columns, F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_k"))
-        # a static overwrite also removes days that the input no longer has
-        restored.drop("_k").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(day_col).parquet(out)
-        counters_from_groups(groups, day_col, millis_col).write.mode("overwrite").parquet(counters_out)
-    finally:
-        groups.unpersist()
-    return rows.sparkSession.read.parquet(counters_out)
+    columns, spark = rows.columns, rows.sparkSession
+    block = 1 << 16
+    groups = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = groups.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / block))).alias("_block"))
+    spread = blocks.repartition(F.col(day_col), F.pmod(F.xxhash64(*columns, "_block"), F.lit(parts)))
+    first = F.col("_block") * block
+    copies = spread.select(*columns, F.explode(F.sequence(first, F.least(first + block, F.col("_n")) - 1)).alias("_copy"))
+    kind = F.concat(F.when(F.col("_copy") > 0, "r").otherwise("-"), F.when(_is_late(day_col, millis_col), "l").otherwise("-"),
+                    F.coalesce(F.concat(F.lit("="), F.col(day_col)), F.lit("")))
+    seen = Observation()
+    counted = copies.withColumn("_kind", kind).observe(
+        seen, F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k(_kind, {tracked}, {tracked})").alias("kinds"))
+    # a static overwrite also removes days that the input no longer has
+    (counted.drop("_copy", "_kind").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(day_col).parquet(out))
+    kinds = seen.get["kinds"] or []
+    if len(kinds) * 4 > tracked * 3 or sum(k["count"] for k in kinds) != seen.get["rows"]:
+        return daily_load_counters(spark.read.schema(rows.schema).parquet(out), day_col, millis_col)
+    days: dict = {}
+    for kind, n in kinds:
+        day = days.setdefault(kind[3:] if len(kind) > 2 else None, [0, 0, 0])
+        for i, counts in enumerate((True, kind[0] == "r", kind[1] == "l")):
+            day[i] += n * counts
+    return spark.createDataFrame([(day, *numbers) for day, numbers in days.items()],
+                                 f"`{day_col}` string, rows bigint, repeated_rows bigint, late_rows bigint")

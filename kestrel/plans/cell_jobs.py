@@ -109,6 +109,17 @@ UNION ALL SELECT rowkey, 'cf1', 'url', encode(url), version FROM s WHERE url IS
 """
 
 
+# DuckDB: cells whose value at the end of a period is not the one at its start.
+CELL_STORE_CHANGES_SQL = """
+WITH l AS (SELECT * FROM cell_log WHERE version <= 1773446400000),
+n AS (SELECT DISTINCT ON (rowkey, family, qualifier) * FROM l ORDER BY rowkey, family, qualifier, version DESC, value DESC),
+o AS (SELECT DISTINCT ON (rowkey, family, qualifier) * FROM l WHERE version <= 1772841600000
+      ORDER BY rowkey, family, qualifier, version DESC, value DESC)
+SELECT n.rowkey, n.family, n.qualifier, o.value AS old_value, n.value AS new_value, n.version
+FROM n LEFT JOIN o USING (rowkey, family, qualifier) WHERE o.value IS DISTINCT FROM n.value
+"""
+
+
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cell_log")
 
@@ -224,3 +235,17 @@ def device_profile_from_cells(spark: SparkSession, data_dir: str) -> DataFrame:
                       "installs": ("cf1", "installs")}, rowkey_prefix="u_")
     return raw.select(F.expr("substring(rowkey, 3)").alias("device"), decode_utf8("country").alias("country"),
                       decode_utf8("last_pkg").alias("last_pkg"), decode_int32("installs").alias("installs"))
+
+
+def cell_store_changes(spark: SparkSession, data_dir: str, since: str = "2026-03-07T00:00:00Z",
+                       until: str = "2026-03-14T00:00:00Z") -> DataFrame:
+    """Cells whose value at ``until`` differs from that at ``since``, for an incremental export.
+
+    Both values come from one grouping. A cell rewritten with the same bytes, or changed back, has not changed.
+    """
+    start, end = (F.unix_millis(F.lit(time).cast("timestamp")) for time in (since, until))
+    write = F.struct("version", "value")
+    last = _cells(spark, data_dir).where(F.col("version") <= end).groupBy("rowkey", "family", "qualifier").agg(
+        F.max(F.when(F.col("version") <= start, write)).alias("old"), F.max(write).alias("new"))
+    return last.where(~F.col("old.value").eqNullSafe(F.col("new.value"))).select(
+        "rowkey", "family", "qualifier", F.col("old.value").alias("old_value"), F.col("new.value").alias("new_value"), "new.version")

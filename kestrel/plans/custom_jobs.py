@@ -11,7 +11,6 @@ import re
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import udtf
 
 from kestrel.operators import custom
 from kestrel.operators.wordcount import tokens
@@ -73,14 +72,6 @@ def line_tokens(line: str) -> list:
     return list(enumerate(trimmed.split(" "))) if trimmed else []
 
 
-@udtf(returnType="token_index: int, token: string", useArrow=True)
-class LineTokens:
-    """The same tokens as ``line_tokens``, as a table function for SQL lateral joins."""
-
-    def eval(self, line: str):
-        yield from line_tokens(line)
-
-
 def generator_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text line turned into one row per token by a caller's Python function."""
     lines = read_table(spark, data_dir, "text_lines").select("file_name", "line_no", "line")
@@ -122,11 +113,15 @@ def aggregate_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_function(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Running token totals kept by a caller's state function over the line stream."""
+    """Running token totals kept by a caller's state function over the line stream.
+
+    Tokens are counted within each Arrow batch first, so a hot word reaches its state in a few rows.
+    """
     base = out or job_folder(spark, "state_function", fresh=True)
     stream = text_lines_stream(spark, data_dir)
-    per_batch = tokens(stream, keep_empty=True).withColumn("n", F.lit(1))
-    updates = custom.with_state(per_batch.select("word", "n"), "word", custom.running_total_update("n"),
+    ones = tokens(stream, keep_empty=True).withColumn("one", F.lit(1))
+    counts = custom.reduce_batches(ones, "word", "one", lambda g: g.sum(), output="n", grouped=True)
+    updates = custom.with_state(counts, "word", custom.running_total_update("n"),
                                 "key string, total long", "total long")
 
     def keep(batch: DataFrame, batch_id: int) -> None:

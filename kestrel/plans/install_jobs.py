@@ -247,7 +247,7 @@ def install_daily_load_stats(spark: SparkSession, data_dir: str, out: str | None
     if observation is not None:
         rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
     base = out or job_folder(spark, "install_daily_load")
-    return load_with_counters(rows, f"{base}/table", "dt", "uptime", f"{base}/counters")
+    return load_with_counters(rows, f"{base}/table", "dt", "uptime")
 
 
 def approx_distinct_devices_per_package(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:

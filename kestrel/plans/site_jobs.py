@@ -61,6 +61,15 @@ FROM site_registry GROUP BY lower(host)
 """
 
 
+# DuckDB: traffic per host and day, corrected days and repeated sites counted once.
+HOST_DAILY_TRAFFIC_SQL = """
+WITH t AS (SELECT DISTINCT ON (md5, day) * FROM site_traffic ORDER BY md5, day, visits DESC, bytes_out DESC NULLS LAST),
+h AS (SELECT md5, min(translate(host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS host FROM site_registry GROUP BY md5)
+SELECT host, day, count(*) AS sites, CAST(sum(visits) AS BIGINT) AS visits, CAST(sum(bytes_out) AS BIGINT) AS bytes_out
+FROM t LEFT JOIN h USING (md5) GROUP BY host, day
+"""
+
+
 def url_md5_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """MD5 of each site url, its unpadded form, and whether the stored md5 matches it."""
     sites = read_table(spark, data_dir, "site_registry")
@@ -135,3 +144,16 @@ def site_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = read_table(spark, data_dir, "site_registry").select(F.lower("host").alias("host"), "url")
     per_url = sites.groupBy("host", "url").agg(F.count(F.lit(1)).alias("n"))
     return per_url.groupBy("host").agg(F.sum("n").alias("sites"), F.count("url").alias("distinct_urls"))
+
+
+def host_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites with traffic, visits and bytes per lower-cased host and day.
+
+    Of a corrected day only the highest row counts, and a url registered twice has one host, so the join
+    never multiplies traffic. Traffic of unknown sites stays under a null host.
+    """
+    valid = read_table(spark, data_dir, "site_traffic").groupBy("md5", "day").agg(F.max(F.struct("visits", "bytes_out")).alias("t"))
+    lower = F.translate("host", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    hosts = read_table(spark, data_dir, "site_registry").groupBy("md5").agg(F.min(lower).alias("host"))
+    return valid.join(hosts, "md5", "left").groupBy("host", "day").agg(
+        F.count(F.lit(1)).alias("sites"), F.sum("t.visits").alias("visits"), F.sum("t.bytes_out").alias("bytes_out"))

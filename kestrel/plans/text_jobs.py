@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import java_split
 from kestrel.operators.numbers import number_tokens, seeded_fold, token_totals, two_level_aggregate
-from kestrel.operators.ranking import top_k, top_n_per_group, with_positions
+from kestrel.operators.ranking import range_sorted, top_k, top_n_per_group, with_positions
 from kestrel.operators.sinks import write_n_files, write_ordered_text
-from kestrel.operators.wordcount import lines_containing, word_counts
+from kestrel.operators.wordcount import lines_containing, tokens, word_counts
 from kestrel.session import job_folder
 from kestrel.sources.tables import read_table
 
@@ -95,6 +95,15 @@ FROM ok GROUP BY 1, 2
 LOG_LINES_COMPACT_SQL = "SELECT file_name, line FROM log_lines"
 
 
+# DuckDB: where each word stands, and how telling it is for each file.
+TEXT_SEARCH_INDEX_SQL = """
+WITH t AS (SELECT file_name, line_no, unnest(string_split(translate(line, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' ')) AS word
+           FROM text_lines),
+f AS (SELECT word, file_name, count(*) AS occurrences, list_sort(list_distinct(list(line_no))) AS lines FROM t WHERE word <> '' GROUP BY 1, 2)
+SELECT *, occurrences * ln((SELECT count(DISTINCT file_name) FROM f) / count(*) OVER (PARTITION BY word)) AS weight FROM f
+"""
+
+
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each non-empty space-separated token across all text lines."""
     return word_counts(read_table(spark, data_dir, "text_lines"))
@@ -139,9 +148,15 @@ def filtered_line_word_count(spark: SparkSession, data_dir: str, needle: str = "
     return word_counts(lines_containing(read_table(spark, data_dir, "text_lines"), needle))
 
 
-def numeric_token_total(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
-    """Exact total of the valid 32-bit integer tokens, with valid and malformed token counts."""
-    return token_totals(number_tokens(read_table(spark, data_dir, "number_lines"), on_error=on_error))
+def numeric_token_total(spark: SparkSession, data_dir: str, on_error: str = "drop", out: str | None = None) -> DataFrame:
+    """Exact total of the valid 32-bit integer tokens, with valid and malformed token counts.
+
+    The parsed tokens (``token, value``) stay at ``out`` as Parquet, so that later actions such as
+    ``seeded_fold`` read numbers and need not parse the lines again. A new run replaces them.
+    """
+    path = out or job_folder(spark, "parsed_numbers")
+    number_tokens(read_table(spark, data_dir, "number_lines"), on_error=on_error).write.mode("overwrite").parquet(path)
+    return token_totals(spark.read.parquet(path))
 
 
 def seeded_fold_total(spark: SparkSession, data_dir: str, seed: int = 100, buckets: int = 60) -> DataFrame:
@@ -243,3 +258,22 @@ def node_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     return (rows.groupBy("node", "hour").agg(F.count(F.lit(1)).alias("samples"), q.alias("q"))
             .select("node", "hour", "samples", F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p95_ms"),
                     F.col("q")[2].alias("p99_ms")))
+
+
+def text_search_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """A search index over the text files: the files and lines that hold each word, in lower case.
+
+    ``weight`` is higher the more often a word stands in the file and the fewer files hold it. The index at
+    ``out`` is sorted by word across its files, so a search for one word skips all other row groups.
+    """
+    path = out or job_folder(spark, "text_search_index")
+    lower = F.translate("line", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    words = tokens(read_table(spark, data_dir, "text_lines").withColumn("line", lower), keep=("file_name", "line_no"))
+    # a word's lines in one file are combined within each task first
+    places = words.groupBy("word", "file_name").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.sort_array(F.collect_set("line_no")).alias("lines")).checkpoint()
+    files = places.select("file_name").distinct().count()
+    held = places.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    weighed = places.join(held, "word").withColumn("weight", F.col("occurrences") * F.log(F.lit(float(files)) / F.col("files")))
+    range_sorted(weighed.drop("files"), [F.col("word"), F.col("file_name")]).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -108,14 +108,6 @@ def typed_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return decoded, bad
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Merge several record frames or streams with the same columns; duplicates are kept."""
-    merged = frames[0]
-    for f in frames[1:]:
-        merged = merged.unionByName(f)
-    return merged
-
-
 def typed_payloads(df: DataFrame, topic: str = TYPED_TOPIC, value: str = "value", name: str = "name") -> DataFrame:
     """Typed ``{value, name}`` records as keyless JSON messages for the typed topic."""
     body = F.to_json(F.struct(F.col(value).cast("int").alias("value"), F.col(name).cast("string").alias("name")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from kestrel.plans import (app_jobs, cell_jobs, custom_jobs, install_jobs, site_jobs, stream_jobs, text_jobs, topic_jobs,
+from kestrel.plans import (app_jobs, audience_jobs, cell_jobs, custom_jobs, install_jobs, site_jobs, stream_jobs, text_jobs, topic_jobs,
                            usage_jobs)
 from tests.conftest import assert_matches_sql, duck_for
 
@@ -32,6 +32,12 @@ CASES = [
     (usage_jobs.download_install_conversion, usage_jobs.DOWNLOAD_INSTALL_CONVERSION_SQL),
     (usage_jobs.package_version_adoption, usage_jobs.PACKAGE_VERSION_ADOPTION_SQL),
     (usage_jobs.package_affinity, usage_jobs.PACKAGE_AFFINITY_SQL),
+    (audience_jobs.device_retention_cohorts, audience_jobs.DEVICE_RETENTION_SQL),
+    (audience_jobs.active_device_trends, audience_jobs.ACTIVE_DEVICES_SQL),
+    (audience_jobs.install_spikes, audience_jobs.INSTALL_SPIKES_SQL),
+    (audience_jobs.install_rollup_report, audience_jobs.INSTALL_ROLLUP_SQL),
+    (site_jobs.host_daily_traffic, site_jobs.HOST_DAILY_TRAFFIC_SQL),
+    (cell_jobs.cell_store_changes, cell_jobs.CELL_STORE_CHANGES_SQL),
     (site_jobs.site_host_counts, site_jobs.SITE_HOST_COUNTS_SQL),
     (cell_jobs.cell_latest_values, cell_jobs.CELL_LATEST_VALUES_SQL),
     (cell_jobs.cell_full_scan, cell_jobs.CELL_FULL_SCAN_SQL),
@@ -66,6 +72,7 @@ CASES = [
 
 WRITING_CASES = [
     (install_jobs.install_orc_archive, install_jobs.INSTALL_ORC_ARCHIVE_SQL),
+    (text_jobs.text_search_index, text_jobs.TEXT_SEARCH_INDEX_SQL),
     (install_jobs.install_daily_load_stats, install_jobs.INSTALL_DAILY_LOAD_STATS_SQL),
     (text_jobs.sorted_word_count_files, text_jobs.SORTED_WORD_COUNT_SQL),
     (text_jobs.secondary_sorted_word_files, text_jobs.SECONDARY_SORTED_WORD_SQL),

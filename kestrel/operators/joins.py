@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-# a lookup side is broadcast only when it has at most this many rows and bytes (measured as JSON text)
+# a lookup side is broadcast only when it has at most this many rows and bytes
 DEFAULT_BROADCAST_ROWS = 1_000_000
 DEFAULT_BROADCAST_BYTES = 128 << 20
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row holds: texts and binaries by length, nested values as JSON, others 8."""
+    size = F.lit(8 * len(df.columns))
+    for field in df.schema:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            size = size + F.coalesce(F.octet_length(F.to_json(F.struct(value))), F.lit(0))
+        elif isinstance(field.dataType, (StringType, BinaryType)):
+            size = size + F.coalesce(F.octet_length(value), F.lit(0))
+    return size
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                        max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast only after checking its rows and their size.
@@ -17,8 +30,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     Beyond either bound the frame is returned unmarked and the planner falls back to a shuffle
     join (or adaptive execution picks a broadcast from measured sizes).
     """
-    text = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
-    size = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length(text)).alias("bytes")).first()
+    size = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(df)).alias("bytes")).first()
     return F.broadcast(df) if size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes else df
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.ranking import top_k
 from kestrel.operators.sinks import write_single_text_file
-from kestrel.session import job_folder
+from kestrel.session import job_folder, shared_folder
 from kestrel.sources import app_json
 from kestrel.sources.tables import read_table
 
@@ -60,12 +60,14 @@ def app_json_load(spark: SparkSession, data_dir: str, quarantine_out: str | None
     """Typed app records with their file name; malformed lines are written to a quarantine folder.
 
     The schema printed is the one inferred from the records, with fields that the result leaves out.
+    All lines are parsed once; records, quarantine and schema come from the parsed ones.
     """
-    lines = read_table(spark, data_dir, "app_json")
-    recs, bad = app_json.load(lines)
+    shared_folder(spark)
+    parsed = app_json.classify_lines(read_table(spark, data_dir, "app_json")).checkpoint()
+    recs, bad = app_json.records(parsed, ("file_name",)), app_json.quarantine(parsed)
     bad.write.mode("overwrite").parquet(quarantine_out or job_folder(spark, "app_json_quarantine"))
     if print_schema:
-        print(app_json.inferred_schema(app_json.classify_lines(lines)))
+        print(app_json.inferred_schema(parsed))
     return recs
 
 
@@ -101,7 +103,8 @@ def app_name_like(spark: SparkSession, data_dir: str, pattern: str = "%lum%", vi
 
 def app_category_counts_single_file(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Records per category, also written as one ``[gpcategory,cnt]`` text file."""
-    counts = _records(spark, data_dir).groupBy("gpcategory").agg(F.count(F.lit(1)).alias("cnt"))
+    shared_folder(spark)
+    counts = _records(spark, data_dir).groupBy("gpcategory").agg(F.count(F.lit(1)).alias("cnt")).checkpoint()
     write_single_text_file(counts, out or job_folder(spark, "app_category_counts"), ["gpcategory", "cnt"])
     return counts
 
@@ -110,7 +113,8 @@ def app_preview(spark: SparkSession, data_dir: str, n: int = 20, show: bool = Tr
     """The first ``n`` records in field order (nulls first), printed with their schema."""
     recs = _records(spark, data_dir).select("pkname", "country", "gpcategory", "num")
     order = [F.col(c).asc_nulls_first() for c in ("pkname", "country", "gpcategory", "num")]
-    head = top_k(recs, order, n)
+    shared_folder(spark)
+    head = top_k(recs, order, n).checkpoint()      # printed and returned from one run
     if show:
         head.printSchema()
         head.show(n, truncate=False)

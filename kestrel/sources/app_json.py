@@ -131,12 +131,6 @@ def quarantine(classified: DataFrame, keep: tuple[str, ...] = ("file_name",), li
     return classified.where(F.col("kind") == "malformed").select(*keep, line_col)
 
 
-def load(lines: DataFrame, keep: tuple[str, ...] = ("file_name",)) -> tuple[DataFrame, DataFrame]:
-    """``(records, quarantined_lines)`` of a table of JSON lines."""
-    classified = classify_lines(lines)
-    return records(classified, keep), quarantine(classified, keep)
-
-
 def raw_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """The lines under the declared one-column text schema, unparsed."""
     return lines.select(F.col(line_col).alias("line")).to(RAW_LINE_SCHEMA)

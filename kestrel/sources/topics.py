@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import java_split
 from kestrel.functions.timefmt import tick_start
+from kestrel.session import shared_folder
 from kestrel.sources.app_json import one_json_object
 
 INSTALL_CODE_TOPICS = ("install-codes-a", "install-codes-b", "install-codes-c")
@@ -89,13 +90,16 @@ def typed_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Tombstones (null values) are skipped. A value must be UTF-8 text holding one JSON object;
     ``value`` is its integer field when within 32 bits and ``name`` its string field. Other values
-    are quarantined with ``topic, partition, offset``.
+    are quarantined with ``topic, partition, offset``. Outside streams, both come from one parse.
     """
     recs = records.where(F.col("topic") == TYPED_TOPIC).dropDuplicates(["partition", "offset"]) \
         .where(F.col("value").isNotNull())
     text = F.col("value").cast("string")
     doc = F.when(F.is_valid_utf8(text), one_json_object(text))
-    parsed = recs.withColumn("doc", doc)
+    parsed = recs.select("topic", "partition", "offset", doc.alias("doc"))
+    if not records.isStreaming:
+        shared_folder(records.sparkSession)
+        parsed = parsed.checkpoint()
     v_type = F.schema_of_variant(F.try_variant_get("doc", "$.value", "variant"))
     n_type = F.schema_of_variant(F.try_variant_get("doc", "$.name", "variant"))
     value = F.try_variant_get("doc", "$.value", "bigint")

@@ -1,16 +1,18 @@
-"""Recommendations, the daily load and caller aggregates on small rows made up here."""
+"""Recommendations, the daily load, caller aggregates, counters and written files; rows are made up here."""
 
 from __future__ import annotations
 
 from collections import Counter
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from kestrel.operators import custom, numbers
 from kestrel.operators.joins import broadcast_if_small
 from kestrel.operators.profiles import load_with_counters
-from kestrel.plans import audience_jobs, text_jobs
+from kestrel.operators.sinks import write_formats
+from kestrel.plans import app_jobs, audience_jobs, cell_jobs, text_jobs, topic_jobs
 from kestrel.streaming.sources import INSTALL_SCHEMA
 
 
@@ -83,3 +85,36 @@ def test_wide_rows_are_not_broadcast(spark):
     wide = spark.range(10).select("id", F.repeat(F.lit("x"), 10_000).alias("text"))
     plans = [broadcast_if_small(wide, max_bytes=size)._jdf.queryExecution().analyzed().toString() for size in (1000, 200_000)]
     assert ["ResolvedHint" in p for p in plans] == [False, True]
+
+
+def test_jobs_report_their_counters(spark, odd_dir, tmp_path):
+    """What a job sets aside or writes can be read from the caller's observation after the run."""
+    lines = spark.read.parquet(f"{odd_dir}/log_lines.parquet")
+    short = lines.where(F.size(F.split(F.rtrim("line"), " ")) < 5).count()
+    seen = Observation("top")
+    text_jobs.log_top3_items_per_node(spark, odd_dir, observation=seen).collect()
+    assert (seen.get["rejected_lines"], seen.get["lines"]) == (short, lines.count())
+    seen = Observation("cells")
+    cells = cell_jobs.package_count_cells(spark, odd_dir, store=str(tmp_path / "cells"), writers=3, observation=seen)
+    assert seen.get["cells_written"] == cells.count() > 0 and len(cells.inputFiles()) == 3
+    seen = Observation("dictionary")
+    topic_jobs.country_dictionary_load(spark, odd_dir, observation=seen).collect()
+    assert seen.get["skipped_lines"] > 0
+    seen = Observation("traffic")
+    text_jobs.node_hourly_traffic(spark, odd_dir, observation=seen).collect()
+    assert seen.get["rejected_lines"] >= short
+
+
+def test_small_result_is_one_file(spark, small_dir, tmp_path):
+    out = str(tmp_path / "categories")
+    counts = app_jobs.app_category_counts_single_file(spark, small_dir, out=out)
+    written = spark.read.text(out)
+    assert len(written.inputFiles()) == 1
+    assert {r.value for r in written.collect()} == {f"[{'null' if r.gpcategory is None else r.gpcategory},{r.cnt}]" for r in counts.collect()}
+
+
+def test_written_formats_read_back_equal(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1), (None, 2), (" ", None)], "k string, n long")
+    paths = write_formats(rows, str(tmp_path))
+    for fmt, path in paths.items():
+        assert sorted(spark.read.schema(rows.schema).format(fmt).load(path).collect(), key=repr) == sorted(rows.collect(), key=repr)

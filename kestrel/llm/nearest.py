@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 
 from kestrel.sources.tables import read_table
 
-_QUERIES = 2048  # about as many queries are compared with a block of vectors at once
+_QUERIES = 2048          # about as many queries are compared with a block of vectors at once
+_BOUNDS = 1 << 21        # as many bounds are held at once while queries are sent to cells
+_PER_CELL = 16_384       # rows per pivot, so that cells grow in number rather than in size
+_LEAST, _MOST = 64, 4096
 
 
 def _vectors(batch: pa.RecordBatch, size: int, scale: float) -> tuple[np.ndarray, np.ndarray]:
@@ -69,16 +72,22 @@ def _blocks(pivots: np.ndarray, scale: float):
 
 def _routed(pivots: np.ndarray, scale: float, k: int, cells: np.ndarray, radii: np.ndarray, near: list[np.ndarray]):
     """Packs queries by the cells that can hold one of their top k."""
+    step = max(1, _BOUNDS // ((k + 1) * max(1, len(cells))))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, queries = _vectors(batch, pivots.shape[1], scale)
-            middle, length = queries @ pivots[cells].T, np.sqrt((queries ** 2).sum(axis=1))[:, None]
-            sure = np.hstack([middle[:, i:i + 1] - length * near[i] for i in range(len(cells))])
-            # the query itself may be among the known vectors, so one more than k has to be as good
-            least = np.sort(sure, axis=1)[:, -(k + 1)][:, None] if sure.shape[1] > k else np.full((len(ids), 1), -np.inf)
-            reach = middle + length * radii >= least - 1e-6 * (1 + np.abs(least))
-            yield _packed([(int(c), ids[reach[:, i]], queries[reach[:, i]]) for i, c in enumerate(cells)
-                           if reach[:, i].any()], ["cell", "query_ids", "queries"])
+            all_ids, all_queries = _vectors(batch, pivots.shape[1], scale)
+            for start in range(0, len(all_ids), step):
+                ids, queries = all_ids[start:start + step], all_queries[start:start + step]
+                middle, length = queries @ pivots[cells].T, np.sqrt((queries ** 2).sum(axis=1))[:, None]
+                sure = np.hstack([middle[:, i:i + 1] - length * near[i] for i in range(len(cells))])
+                # the query itself may be among the known vectors, so one more than k has to be as good
+                least = np.full((len(ids), 1), -np.inf)
+                if sure.shape[1] > k:
+                    least = -np.partition(-sure, k, axis=1)[:, k][:, None]
+                reach = middle + length * radii >= least - 1e-6 * (1 + np.abs(least))
+                yield _packed([(int(c), ids[reach[:, i]], queries[reach[:, i]]) for i, c in enumerate(cells)
+                               if reach[:, i].any()], ["cell", "query_ids", "queries"])
     return run
 
 
@@ -99,17 +108,20 @@ def _best_of_blocks(size: int, k: int):
     return run
 
 
-def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256.0, pivots: int = 64,
+def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256.0, pivots: int | None = None,
                 id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` other rows with the highest inner product per query row.
 
     Components are multiplied by ``scale`` and rounded down; scores are exact while they stay below
     2**53. Equal scores rank by smaller id. Rows take no part if their id or vector is null, if a
     component is null or not finite, or if the vector is not as long as most of the pivots'. ``pivots``
-    bounds the sample that reaches the driver. Ids must be unique; without queries the result is empty.
+    bounds the sample that reaches the driver; by default there is one per 16,384 rows, but at least 64 and at
+    most 4,096. Ids must be unique; without queries the result is empty.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), is_query.alias("query"))
     whole = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    if pivots is None:
+        pivots = min(_MOST, max(_LEAST, vectors.count() // _PER_CELL))
     sample = [r[0] for r in rows.where("id is not null and vector is not null").where(whole)
               .orderBy(F.xxhash64("id"), "id").select("vector").limit(pivots).collect()]
     lengths = [len(v) for v in sample]

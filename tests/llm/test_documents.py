@@ -406,13 +406,14 @@ def test_components_of_a_long_chain(spark):
 
 # --- search, quality, tokens ---------------------------------------------------------------------
 
-def test_top_matches_equal_brute_force(spark):
+@pytest.mark.parametrize("pivots", [7, 150, None])
+def test_top_matches_equal_brute_force(spark, pivots):
     rng = np.random.default_rng(4)
     vectors = [rng.normal(size=8).round(2).tolist() for _ in range(150)] + [[0.5] * 8] * 40
     odd = [None, [None] * 8, [float("nan")] * 8, [float("inf")] + [0.0] * 7]
     rows = list(enumerate(vectors + odd))
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(4)
-    got = {(r[0], r[1]): (r[2], r[3]) for r in nearest.top_matches(df, F.col("vec_id") % 10 == 0, pivots=7).collect()}
+    got = {(r[0], r[1]): (r[2], r[3]) for r in nearest.top_matches(df, F.col("vec_id") % 10 == 0, pivots=pivots).collect()}
     x, want = np.floor(256 * np.array(vectors, np.float32).astype(float)), {}
     for q in range(0, len(vectors), 10):
         best = sorted((-int(x[q] @ x[i]), i) for i in range(len(x)) if i != q)[:5]

@@ -13,10 +13,10 @@ from kestrel.session import build_session
 
 
 def _jobs() -> dict:
-    from kestrel.plans import (app_jobs, cell_jobs, custom_jobs, install_jobs, site_jobs, stream_jobs,
+    from kestrel.plans import (app_jobs, audience_jobs, cell_jobs, custom_jobs, install_jobs, site_jobs, stream_jobs,
                                text_jobs, topic_jobs, usage_jobs)
     jobs = {}
-    for module in (app_jobs, cell_jobs, custom_jobs, install_jobs, site_jobs, stream_jobs, text_jobs, topic_jobs,
+    for module in (app_jobs, audience_jobs, cell_jobs, custom_jobs, install_jobs, site_jobs, stream_jobs, text_jobs, topic_jobs,
                    usage_jobs):
         for name in dir(module):
             fn = getattr(module, name)

@@ -148,6 +148,25 @@ FROM n WHERE type = 0 GROUP BY 1, 2
 """
 
 
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_PADDING = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+
+
+def _repaired_sql(column: str, source: str = "", target: str = "") -> str:
+    bare = f"regexp_replace({column}, '{_PADDING}', '', 'g')"
+    return f"CASE WHEN {bare} <> '' AND lower({bare}) <> 'null' THEN translate({bare}, '{source}', '{target}') END AS {column}"
+
+
+# DuckDB: repaired reports, each once, without the unusable ones.
+INSTALL_REPORTS_CLEAN_SQL = f"""
+SELECT DISTINCT * FROM (
+  SELECT {_repaired_sql("aid", _UPPER, _LOWER)}, {_repaired_sql("pkgname")},
+         CASE WHEN uptime BETWEEN 100000000 AND 99999999999 THEN uptime * 1000 ELSE uptime END AS uptime, type,
+         {_repaired_sql("country", _LOWER, _UPPER)}, {_repaired_sql("gpcategory", _LOWER, _UPPER)}, dt FROM install_status)
+WHERE aid IS NOT NULL AND pkgname IS NOT NULL AND uptime IS NOT NULL AND type IN (0, 1, 2)
+"""
+
+
 def _install(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "install_status")
 
@@ -334,3 +353,25 @@ def install_update_lag(spark: SparkSession, data_dir: str, accuracy: int = 10000
     return (installs.groupBy("pkgname")
             .agg(F.count(F.lit(1)).alias("installs"), F.count(lag).alias("updated"), q.alias("q"))
             .select("pkgname", "installs", "updated", F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p90_ms")))
+
+
+def install_reports_clean(spark: SparkSession, data_dir: str, quarantine_out: str | None = None) -> DataFrame:
+    """The clean install table: repaired reports, each once; unusable ones go to a quarantine folder as they came.
+
+    Texts lose blanks and control characters at both ends, and null-like ones become null; device ids are in lower
+    case, countries and categories in upper case; times in seconds become milliseconds. A report without device,
+    package, time or known type is unusable. Cleaning the result again changes nothing.
+    """
+    def repaired(column: str, source: str = "", target: str = "") -> F.Column:
+        return F.translate(clean_null_like(F.regexp_replace(column, _PADDING, "")), source, target)
+
+    time = F.when(F.col("uptime").between(100_000_000, 99_999_999_999), F.col("uptime") * 1000).otherwise(F.col("uptime"))
+    rows = _install(spark, data_dir).select(*_INSTALL_COLUMNS)
+    fixed = rows.select(F.struct(*rows.columns).alias("original"), F.struct(
+        repaired("aid", _UPPER, _LOWER).alias("aid"), repaired("pkgname").alias("pkgname"), time.alias("uptime"), "type",
+        repaired("country", _LOWER, _UPPER).alias("country"), repaired("gpcategory", _LOWER, _UPPER).alias("gpcategory"), "dt").alias("r"))
+    usable = (F.col("r.aid").isNotNull() & F.col("r.pkgname").isNotNull() & F.col("r.uptime").isNotNull()
+              & F.coalesce(F.col("r.type").isin(0, 1, 2), F.lit(False)))
+    fixed.where(~usable).select("original.*").write.mode("overwrite").parquet(
+        quarantine_out or job_folder(spark, "install_reports_quarantine"))
+    return fixed.where(usable).select("r.*").distinct()

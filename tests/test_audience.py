@@ -12,7 +12,7 @@ from kestrel.operators import custom, numbers
 from kestrel.operators.joins import broadcast_if_small
 from kestrel.operators.profiles import load_with_counters
 from kestrel.operators.sinks import write_formats
-from kestrel.plans import app_jobs, audience_jobs, cell_jobs, text_jobs, topic_jobs
+from kestrel.plans import app_jobs, audience_jobs, cell_jobs, install_jobs, text_jobs, topic_jobs
 from kestrel.streaming.sources import INSTALL_SCHEMA
 
 
@@ -118,3 +118,13 @@ def test_written_formats_read_back_equal(spark, tmp_path):
     paths = write_formats(rows, str(tmp_path))
     for fmt, path in paths.items():
         assert sorted(spark.read.schema(rows.schema).format(fmt).load(path).collect(), key=repr) == sorted(rows.collect(), key=repr)
+
+
+def test_cleaning_twice_changes_nothing(spark, odd_dir, tmp_path):
+    clean = install_jobs.install_reports_clean(spark, odd_dir, str(tmp_path / "bad"))
+    clean.write.parquet(str(tmp_path / "again" / "install_status.parquet"))
+    again = install_jobs.install_reports_clean(spark, str(tmp_path / "again"), str(tmp_path / "none"))
+    assert sorted(again.collect(), key=repr) == sorted(clean.collect(), key=repr)
+    bad = spark.read.parquet(str(tmp_path / "bad"))
+    assert bad.count() > 0 and spark.read.parquet(str(tmp_path / "none")).count() == 0
+    assert bad.exceptAll(spark.read.parquet(f"{odd_dir}/install_status.parquet").select(*bad.columns)).count() == 0

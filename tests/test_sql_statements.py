@@ -32,6 +32,7 @@ CASES = [
     (usage_jobs.download_install_conversion, usage_jobs.DOWNLOAD_INSTALL_CONVERSION_SQL),
     (usage_jobs.package_version_adoption, usage_jobs.PACKAGE_VERSION_ADOPTION_SQL),
     (usage_jobs.package_affinity, usage_jobs.PACKAGE_AFFINITY_SQL),
+    (install_jobs.install_reports_clean, install_jobs.INSTALL_REPORTS_CLEAN_SQL),
     (audience_jobs.device_retention_cohorts, audience_jobs.DEVICE_RETENTION_SQL),
     (audience_jobs.active_device_trends, audience_jobs.ACTIVE_DEVICES_SQL),
     (audience_jobs.install_spikes, audience_jobs.INSTALL_SPIKES_SQL),

@@ -422,6 +422,35 @@ def test_top_matches_equal_brute_force(spark, pivots):
     assert nearest.top_matches(df.where("vec_id < 0"), F.lit(True)).count() == 0
 
 
+def test_queries_are_copied_once_per_part_of_a_cell(spark, monkeypatch):
+    """Large cells are cut into parts; vectors in all directions, long ones too, and ids that repeat."""
+    monkeypatch.setattr(nearest, "_TILE", 16)
+    rng = np.random.default_rng(5)
+    for scale in (256.0, 1e5):       # the second needs double precision
+        x = np.vstack([rng.normal(size=(1500, 8)), np.full((300, 8), 0.5)]).astype(np.float32).astype(float)
+        ids = [i - i % 7 // 6 for i in range(len(x))]
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, x)], "vec_id long, embedding array<float>").repartition(6)
+        found = nearest.top_matches(df, F.col("vec_id") % 50 == 2, k=4, scale=scale, pivots=3)
+        y = np.floor(scale * x)
+        want = {}
+        for q in {i for i in ids if i % 50 == 2}:
+            own = [i for i, other in enumerate(ids) if other == q]
+            want[q] = sorted(((-int(y[o] @ y[i]), ids[i]) for o in own for i in range(len(x)) if ids[i] != q))[:4]
+        got = {}
+        for r in found.orderBy("query_id", "rank").collect():
+            got.setdefault(r.query_id, []).append((-r.score, r.vec_id))
+        assert got == want
+
+
+def test_search_does_not_join_blocks_with_blocks(spark):
+    """A block of queries reaches each part once; joined rows would grow with the square of the blocks."""
+    rng = np.random.default_rng(6)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(4000, 16)))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(20)
+    plan = nearest.top_matches(df, F.col("vec_id") % 50 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+
+
 def test_quality_shrinks_small_sites(spark):
     rows = [("big", "a", 1.0)] * 500 + [("big", "b", 0.0)] * 500 + [("small", "a", 0.0)] * 2
     evidence = spark.createDataFrame(rows, "host string, path string, p double")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -82,29 +83,40 @@ def _latest_reports(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _count_changes(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """What the new reports of one device and package change in the package's numbers."""
-    before = tuple(state.get) if state.exists else None
-    now = max([(int(u), int(t)) for batch in batches for u, t in zip(batch["uptime"], batch["type"])] + ([before] if before else []))
-    if now == before:
+    """What the new reports of one part of the devices and packages change in the packages' numbers."""
+    aids, names, uptimes, types = state.get if state.exists else ([], [], [], [])
+    latest = dict(zip(zip(aids, names), zip(uptimes, types)))
+    installed, removed = defaultdict(int), defaultdict(int)
+    for batch in batches:
+        for aid, name, *now in zip(*(batch[c].tolist() for c in ("aid", "pkgname", "uptime", "type"))):
+            now, before = tuple(now), latest.get((aid, name))
+            if before is None or now > before:
+                latest[aid, name] = now
+                (removed if now[1] == 2 else installed)[name] += 1
+                if before is not None:
+                    (removed if before[1] == 2 else installed)[name] -= 1
+    if not installed and not removed:
         return
-    state.update(now)
-    installed = [0 if report is None else int(report[1] < 2) for report in (before, now)]
-    removed = [0 if report is None else int(report[1] == 2) for report in (before, now)]
-    yield pd.DataFrame({"pkgname": [key[1]], "installed": [installed[1] - installed[0]], "removed": [removed[1] - removed[0]]})
+    state.update(([aid for aid, _ in latest], [name for _, name in latest], [u for u, _ in latest.values()], [t for _, t in latest.values()]))
+    changed = list(installed.keys() | removed.keys())
+    yield pd.DataFrame({"pkgname": changed, "installed": [installed[name] for name in changed], "removed": [removed[name] for name in changed]})
 
 
-def installed_devices(reports: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def installed_devices(reports: DataFrame, out: str, checkpoint: str, parts: int = 16_384) -> DataFrame:
     """``pkgname, installed, removed``: devices that have each package now, over a stream of reports.
 
     The state in ``checkpoint`` keeps the latest report per device and package (greatest uptime, then
     type). Each batch writes by how much it changed each package's numbers, so a late report takes back what
     an earlier batch counted; repeated and reordered rows change nothing. A restart with the same folders
-    goes on from there.
+    and ``parts`` goes on from there. Devices and packages are dealt over so many parts by their hash, and each part
+    is updated at once: a call per device and package would take most of the time.
     """
     schema = "pkgname STRING, installed BIGINT, removed BIGINT"
     known = _named(reports.select("aid", "pkgname", "uptime", "type")).where("uptime is not null and type in (0, 1, 2)")
     latest = known.mapInPandas(_latest_reports, known.schema)
-    changes = with_state(latest, ["aid", "pkgname"], _count_changes, schema, "uptime BIGINT, type INT")
+    dealt = latest.withColumn("part", F.pmod(F.xxhash64("aid", "pkgname"), F.lit(parts)))
+    changes = with_state(dealt, "part", _count_changes, schema,
+                         "aids ARRAY<STRING>, pkgnames ARRAY<STRING>, uptimes ARRAY<BIGINT>, types ARRAY<INT>")
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("pkgname").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("installed", "removed")])

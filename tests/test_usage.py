@@ -41,6 +41,17 @@ def test_installed_devices_after_every_batch(spark, tmp_path, seed):
             assert {r.pkgname: (r.installed, r.removed) for r in got} == plain_installed(rows[:i + 20])
 
 
+def test_installed_devices_are_updated_a_part_at_a_time(spark, tmp_path):
+    """However many devices there are, the state has one row per part, so calls into Python stay few."""
+    rows = [(f"d{i % 500}", f"p{i % 7}", i % 11, i % 3, None, None, "20260301") for i in range(3000)]
+    for i in range(2):
+        spark.createDataFrame(rows[i::2], INSTALL_SCHEMA).write.parquet(f"{tmp_path}/in/f{i}")
+        stream = table_stream(spark, f"{tmp_path}/in/*", INSTALL_SCHEMA)
+        got = usage_jobs.installed_devices(stream, f"{tmp_path}/out", f"{tmp_path}/ckpt", parts=8).collect()
+        assert {r.pkgname: (r.installed, r.removed) for r in got} == plain_installed([r for j in range(i + 1) for r in rows[j::2]])
+    assert spark.read.format("statestore").load(f"{tmp_path}/ckpt").count() == 8
+
+
 def test_rows_that_follow_within_a_span(spark):
     draw = random.Random(4)
     first = [(draw.choice("ab"), draw.randrange(-500, 500)) for _ in range(200)]

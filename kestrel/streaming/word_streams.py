@@ -167,19 +167,24 @@ def hourly_files(stream: DataFrame, out: str, checkpoint: str, tick_seconds: int
     second = F.lpad(F.pmod(F.unix_seconds("tick_start"), F.lit(3600)).cast("string"), 4, "0")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = tick_counts(batch, tick_seconds).withColumn("hour", hour_label("tick_start"))
+        # an hour's rows come together, so a batch has few files however many tasks count it; a large hour is split
+        counts = tick_counts(batch, tick_seconds).withColumn("hour", hour_label("tick_start")).hint("rebalance", "hour")
         counts.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("hour").parquet(
             f"{out}/_rows/batch_id={batch_id}")
-        rows = read_or_empty(spark, f"{out}/_rows", schema).where(F.col("batch_id") <= batch_id)
-        touched = rows.where(F.col("batch_id") == batch_id).select("hour", "tick_start").distinct()
+        rows = read_or_empty(spark, f"{out}/_rows", schema)
+        lines = rows.where(F.col("batch_id") == batch_id)
+        touched = lines.select("hour", "tick_start").distinct()
         # the hour prunes the folders of earlier batches; the tick picks its rows
-        lines = merged(rows.join(touched, ["hour", "tick_start"], "left_semi"), ["hour", "tick_start", "word"])
-        (lines.select(F.concat_ws("\t", "word", F.col("cnt").cast("string")).alias("value"), "hour", second.alias("tick"))
-         .repartition("hour", "tick").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("hour", "tick").text(out))
+        earlier = rows.where(F.col("batch_id") < batch_id).join(touched, ["hour", "tick_start"], "left_semi")
+        if not earlier.isEmpty():       # otherwise the counts of this batch are the totals already
+            lines = merged(lines.unionByName(earlier), ["tick_start", "word"])
+        (lines.where("tick_start is not null").select("tick_start", F.concat_ws("\t", "word", "cnt").alias("value"))
+         .repartition("tick_start").select("value", hour_label("tick_start").alias("hour"), second.alias("tick"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "tick").text(out))
 
     run_until_caught_up(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
-    return merged(read_or_empty(spark, f"{out}/_rows", schema), ["hour", "tick_start", "word"])
+    totals = merged(read_or_empty(spark, f"{out}/_rows", schema), ["tick_start", "word"])
+    return totals.select(hour_label("tick_start").alias("hour"), "tick_start", "word", "cnt")
 
 
 def hourly_distinct_sketches(lines: DataFrame, lg_k: int = 14) -> DataFrame:

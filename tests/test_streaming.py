@@ -202,6 +202,32 @@ def test_hourly_files_hold_one_part_per_tick(spark, tmp_path):
     assert parts() == want | {"hour=2026030100/tick=0000": ["\t1", "new\t1", "x\t2", "y\t2"]}
 
 
+def test_hourly_files_keep_few_row_files_however_many_tasks_count(spark, tmp_path):
+    incoming, out = str(tmp_path / "in"), tmp_path / "out"
+    drop_lines(spark, incoming, "f0", [" ".join(f"w{i}" for i in range(200))], seconds=3)
+    drop_lines(spark, incoming, "f1", ["x"], seconds=3605)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")     # so small counts stay in many tasks, as large ones do
+    try:
+        rows = hourly_files(table_stream(spark, f"{incoming}/*", TEXT_LINE_SCHEMA), str(out), str(tmp_path / "c")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(rows) == 201
+    files = [f.parent.name for f in out.glob("_rows/batch_id=*/hour=*/part-*")]
+    assert sorted(files) == ["hour=2026030100", "hour=2026030101"]
+
+
+def test_hourly_files_count_lines_without_a_time_but_give_them_no_part(spark, tmp_path):
+    incoming, out = str(tmp_path / "in"), tmp_path / "out"
+    drop_lines(spark, incoming, "f0", ["x"], seconds=3)
+    spark.createDataFrame([("f1", 1, None, "x x")], TEXT_LINE_SCHEMA).write.parquet(f"{incoming}/f1")
+    for _ in range(2):      # the second run finds no new files
+        rows = hourly_files(table_stream(spark, f"{incoming}/*", TEXT_LINE_SCHEMA), str(out), str(tmp_path / "c")).collect()
+        assert sorted((r.hour or "", r.word, r.cnt) for r in rows) == [("", "x", 2), ("2026030100", "x", 1)]
+    assert [f.parent.parent.name for f in out.glob("hour=*/tick=*/part-*")] == ["hour=2026030100"]
+
+
 def test_text_folder_stream_reads_only_suffix(spark, tmp_path):
     folder = tmp_path / "drop"
     folder.mkdir()

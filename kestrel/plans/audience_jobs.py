install_rollup_report: count devices without shuffling them per grouping

Symptom: Counting different devices made eight copies of every row, each with its device, which filled the hash tables of a task until they spilled and then all went through a shuffle.
Evidence: On 2.6 million reports: 410 MB shuffled, 281 MB of it the copies, up to 277 MB held by a task, executor peak 1,545 MB, 722 task seconds per input GB. With six local tasks on a 3 GB heap 21 MB spilled.
Fix: Bring a device's summed rows together once, mark its first row in each group by sorting, and add the marks up, so only sums per group are shuffled. Rows without a device are spread.
Effect: at 1 GB of input CPU 984 -> 412 s, shuffle 3.56 -> 1.70 GB, spill 1.79 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 57 -> 13 s, peak JVM execution memory of a task 839 -> 605 MB; at 6 GB of input CPU 5307 -> 1662 s, shuffle 21.51 -> 10.23 GB, spill 11.41 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 117 -> 20 s, peak JVM execution memory of a task 2215 -> 1041 MB; with hot keys, at 1 GB of input CPU 983 -> 404 s, shuffle 3.53 -> 1.68 GB, spill 1.79 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 55 -> 13 s, peak JVM execution memory of a task 839 -> 605 MB.

@@ -217,8 +217,8 @@ def install_spikes(spark: SparkSession, data_dir: str, first: str = FIRST, last:
 def install_rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Installs and different devices by day, country and category, with all subtotals.
 
-    Flags tell which of the three a row is grouped by. Rows are first added up per device, so a subtotal
-    never meets a device's repeated installs.
+    Flags tell which of the three a row is grouped by. Rows are first added up per device. A device then counts
+    at the first of its rows in each group, so the subtotals are plain sums that keep no devices.
     """
     def clean(c: str) -> Column:
         return F.when(~is_blank(c) & (F.upper(c) != "NULL"), F.translate(c, _LOWER, _UPPER)).alias(c)
@@ -228,5 +228,20 @@ def install_rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     base = (installs.select("dt", clean("country"), clean("gpcategory"), _device().alias("aid"))
             .groupBy(*kept, "aid").agg(F.count(F.lit(1)).alias("n")))
     flags = [(F.grouping(c) == 0).alias(name) for c, name in zip(kept, ("by_day", "by_country", "by_category"))]
-    totals = base.cube(*kept).agg(*flags, F.sum("n").alias("installs"), F.count_distinct("aid").alias("devices"))
+    # all rows of a device meet in one task; rows without a device count for none and are spread
+    device = ["aid", "spread"]
+    rows = base.withColumn("spread", F.when(F.col("aid").isNull(), F.xxhash64(*kept))).repartition(*device)
+    for one, two in (("dt", "country"), ("country", "gpcategory"), ("gpcategory", "dt")):
+        # in this order the rows of a group, by the first column or by both, follow each other
+        order = Window.partitionBy(*device).orderBy(one, two)
+        first = F.row_number().over(order) == 1
+        first_one = first | ~F.lag(one).over(order).eqNullSafe(F.col(one))
+        rows = rows.withColumns({"first": first, f"first_{one}": first_one,
+                                 f"first_{one}_{two}": first_one | ~F.lag(two).over(order).eqNullSafe(F.col(two))})
+    # by grouping_id, whose bits are set for the columns of ``kept`` that a grouping leaves out
+    firsts = [F.lit(True), "first_dt_country", "first_gpcategory_dt", "first_dt", "first_country_gpcategory",
+              "first_country", "first_gpcategory", "first"]
+    known = F.col("aid").isNotNull()
+    devices = F.array(*[F.count_if(known & (F.col(c) if isinstance(c, str) else c)) for c in firsts])[F.grouping_id()]
+    totals = rows.cube(*kept).agg(*flags, F.sum("n").alias("installs"), devices.alias("devices"))
     return totals.where("installs > 0").select("by_day", "by_country", "by_category", *kept, "installs", "devices")

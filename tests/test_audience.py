@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import Observation
@@ -43,6 +44,24 @@ def test_recommendations_without_installs(spark):
     assert audience_jobs.recommend_packages(one).count() == 0
 
 
+def test_rollup_counts_each_device_once_in_a_group(spark, tmp_path):
+    """Busy, blank and missing devices, missing groups and repeated rows, against sets of devices."""
+    ids = ["busy", "BUSY", "a", "b", " ", None]
+    rows = [(ids[i % 6] if i % 3 else "busy", "p", i // 2, 0, ["CN", "cn", None, "US"][i % 4], ["GAME", None, "null"][i % 3 - i % 2],
+             ["20260301", "20260302", None][i % 7 % 3]) for i in range(300)]
+    spark.createDataFrame(rows + rows[:50], INSTALL_SCHEMA).write.parquet(f"{tmp_path}/install_status.parquet")
+    installs, devices = Counter(), {}
+    for aid, _, _, _, country, category, dt in set(rows):
+        values = (dt, country and country.upper(), None if category == "null" else category)
+        for used in product((True, False), repeat=3):
+            group = used + tuple(v if u else None for u, v in zip(used, values))
+            installs[group] += 1
+            devices.setdefault(group, set()).update({aid.lower()} if aid and aid.strip() else ())
+    got = audience_jobs.install_rollup_report(spark, str(tmp_path)).collect()
+    assert {tuple(r)[:6]: (r.installs, r.devices) for r in got} == {g: (n, len(devices[g])) for g, n in installs.items()}
+    assert len(got) == len(installs)
+
+
 @pytest.mark.parametrize("tracked", [100_000, 4])
 def test_load_keeps_every_row_and_counts_it(spark, tmp_path, tracked):
     """Repeats beyond one block of copies come back in full; too many days to observe are counted exactly."""

@@ -10,7 +10,7 @@ import pytest
 
 from kestrel.operators.cells import current_cells, key_range
 from kestrel.operators.matching import match_flags
-from kestrel.plans import app_jobs, cell_jobs, install_jobs, site_jobs, text_jobs, topic_jobs
+from kestrel.plans import app_jobs, audience_jobs, cell_jobs, install_jobs, site_jobs, text_jobs, topic_jobs
 from kestrel.sources import topics
 from kestrel.sources.tables import read_table
 
@@ -77,3 +77,10 @@ def test_bulk_export_shuffles_and_sorts_once(spark, small_dir):
     physical = buf.getvalue()
     assert physical.count("Exchange rangepartitioning") == 1 and "hashpartitioning" not in physical
     assert physical.count("Sort [") == 1
+
+
+def test_rollup_shuffles_no_device_once_per_grouping(spark, small_dir):
+    plan = plan_of(audience_jobs.install_rollup_report(spark, small_dir))
+    after = plan[plan.rindex(") Expand\n"):]
+    shuffled = [line for line in after.splitlines() if line.startswith("Arguments: hashpartitioning")]
+    assert shuffled and not any("aid#" in line for line in shuffled)

op4_fingerprints: count words within each document

Symptom: Each task kept the words of all its documents in hash tables before it drew samples, so it spilled, and more so with more documents per task.
Evidence: On 0.51 GB of documents: 573 MB spilled, up to 1,007 MB held by a task, executor peak 2,206 MB, 0.87 GB of disk, 1,062 task seconds per input GB.
Fix: Count a document's words from its sorted word hashes, so a task holds the words of one document at a time. The fingerprints stay the same, also for repeated ids.
Effect: at 0.6 GB of input CPU 1062 -> 867 s, shuffle 0.86 -> 0.86 GB, spill 3.94 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 76 -> 60 s, peak JVM execution memory of a task 1939 -> 205 MB; at 6 GB of input CPU 8571 -> 7536 s, shuffle 8.63 -> 8.63 GB, spill 18.79 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 104 -> 68 s, peak JVM execution memory of a task 1940 -> 206 MB; with hot keys, at 0.6 GB of input CPU 476 -> 534 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 29 -> 34 s, peak JVM execution memory of a task 1077 -> 138 MB.

@@ -45,18 +45,39 @@ def _samples(word: Column, log_weights: list[Column], number: int) -> list[Colum
     return out
 
 
+def _weights(texts: DataFrame, keys: list[str], text_cols: list[str]) -> DataFrame:
+    """(keys, term, n0, n1, ...): how often each word, given by its hash, occurs in each text column.
+
+    Words are counted within their row, so a task holds one row's words at a time, not those of all its rows.
+    A row without words gives one null term.
+    """
+    versions = range(len(text_cols))
+    together = Window.partitionBy(*keys)         # rows with the same keys count as one text
+    whole = texts.select(*keys, *[F.array_join(F.collect_list(c).over(together), " ").alias(f"text{i}")
+                                  for i, c in enumerate(text_cols)])
+    words = [F.array_remove(F.split(F.lower(f"text{i}"), r"[ \t-\r]+"), "") for i in versions]
+    hashed = whole.select(*keys, *[F.transform(w, lambda x: F.xxhash64(x)).alias(f"words{i}") for i, w in enumerate(words)])
+    terms = hashed.withColumn("terms", F.array_distinct(F.concat(*[f"words{i}" for i in versions])))
+    # sorted with every term added once, each version has one run per term, and the runs have the same order
+    runs = terms.select(*keys, *[F.sort_array(F.concat(f"words{i}", "terms")).alias(f"runs{i}") for i in versions])
+
+    def ends(run: str) -> Column:
+        return F.filter(F.sequence(F.lit(1), F.size(run)), lambda at: ~F.get(run, at - 1).eqNullSafe(F.get(run, at)))
+
+    each = runs.select(*keys, "runs0", *[ends(f"runs{i}").alias(f"ends{i}") for i in versions]).select(
+        "*", F.posexplode_outer("ends0").alias("place", "end"))
+    lengths = [F.get(f"ends{i}", F.col("place")) - F.coalesce(F.get(f"ends{i}", F.col("place") - 1), F.lit(0)) for i in versions]
+    return each.select(*keys, F.get("runs0", F.col("end") - 1).alias("term"), *[(n - 1).alias(f"n{i}") for i, n in enumerate(lengths)])
+
+
 def fingerprints(texts: DataFrame, keys: list[str], text_cols: list[str], samples: int = SAMPLES) -> DataFrame:
     """(keys, one column per text column): the samples of each text, null for a text without words.
 
     Words are runs of characters other than ASCII white space, in lower case. ``keys`` must identify a
     row. Versions of one text side by side share the work on their common words. If ``texts`` is
-    partitioned by some of the keys already, nothing is shuffled.
+    partitioned by some of the keys already, nothing is shuffled; if it is in the order of ``keys``, nothing is sorted.
     """
-    texts = texts.select(*keys, F.posexplode(F.array(*text_cols)).alias("version", "text"))
-    words = texts.select(*keys, "version", F.explode_outer(F.split(F.lower("text"), r"[ \t-\r]+")).alias("word"))
-    counts = [F.sum(((F.col("version") == i) & (F.coalesce("word", F.lit("")) != "")).cast("int")).alias(f"n{i}")
-              for i in range(len(text_cols))]
-    weights = words.select(*keys, "version", "word", F.xxhash64("word").alias("term")).groupBy(*keys, "term").agg(*counts)
+    weights = _weights(texts, keys, text_cols)
     logs = [F.when(F.col(f"n{i}") > 0, F.log(F.greatest(F.col(f"n{i}"), F.lit(1)).cast("double")))
             .otherwise(F.lit(_ABSENT)).alias(f"log{i}") for i in range(len(text_cols))]
     draws = [F.min(x).alias(f"s{number}_{i}") for number in range(samples)
@@ -112,7 +133,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = F.floor(size / 4).cast("int")
     edited = F.when(~F.col("guest"), F.concat(F.expr("left(text, length(text) - cut)"), F.expr("left(next_text, cut)")))
     texts = pairs.withColumn("cut", cut).withColumn("edited_text", edited)
-    prints = fingerprints(texts, ["group", "doc_id", "guest"], ["text", "edited_text"])
+    prints = fingerprints(texts, ["group", "guest", "doc_id"], ["text", "edited_text"])
     own, other = F.col("text"), F.col("edited_text")
     beside = prints.withColumn("next_fingerprint", F.lead("text").over(_neighbours())).where("not guest")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import collections
+import contextlib
 import hashlib
 import io
 import json
@@ -235,6 +236,20 @@ def test_fingerprints_estimate_generalised_jaccard(spark):
     assert abs(np.mean(errors)) < 0.04 and np.std(errors) < 0.12
 
 
+def test_word_weights_are_counted_within_a_row(spark):
+    """Repeated, missing and blank words and texts; rows with the same key count as one text."""
+    rows = [(1, "b a B  a\ta ", "a c"), (2, None, "x"), (3, " ", None), (4, "p q", "p"), (4, "p", "r"), (None, "n", "")]
+    texts = spark.createDataFrame(rows, "id long, a string, b string")
+    weights = fingerprints._weights(texts, ["id"], ["a", "b"])
+    names = {r.h: r.w for r in spark.createDataFrame([(w,) for w in "abcxpqrn"], "w string").select("w", F.xxhash64("w").alias("h")).collect()}
+    got = {(r.id, names.get(r.term)): (r.n0, r.n1) for r in weights.collect()}
+    assert got == {(1, "a"): (3, 1), (1, "b"): (2, 0), (1, "c"): (0, 1), (2, "x"): (0, 1), (3, None): (None, None),
+                   (4, "p"): (2, 1), (4, "q"): (1, 0), (4, "r"): (0, 1), (None, "n"): (1, 0)}
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        fingerprints.fingerprints(texts, ["id"], ["a", "b"]).explain()
+    assert not re.search(r"Aggregate\(keys=\[[^]]*term", plan.getvalue())      # no task keeps the words of all its rows
+
+
 def test_next_text_crosses_groups_and_wraps(spark):
     ids = [5, 6, 5000, 5001, 90000]
     rows = spark.createDataFrame([(i, None if i == 6 else f"t{i}") for i in ids], "doc_id long, text string")
